@@ -31,10 +31,12 @@ from adlake.operators.contract import (
 from adlake.operators.metrics import campaign_counts as campaign_counts_of
 from adlake.operators.metrics import cost_ratios as cost_ratios_of
 from adlake.operators.metrics import left_join_zero_fill as zero_fill
+from adlake.plans import attribution as A
 from adlake.plans import loads as L
+from adlake.plans import reports as P
 from adlake.plans import refresh as R
 from adlake.session import fresh_location
-from adlake.sources.raw import LOAD_SOURCES, read_export, read_exports, read_table
+from adlake.sources.raw import EXPORTS, LOAD_SOURCES, read_export, read_exports, read_table
 from adlake.sources.tables import TableStore
 
 log = logging.getLogger(__name__)
@@ -268,3 +270,121 @@ def stage_counts(spark: SparkSession, root: str) -> DataFrame:
 def full_refresh(spark: SparkSession, root: str, run_date=None, location: str | None = None) -> DataFrame:
     """Run all six loads into a target location; ``(table_name, rows_written)`` per target."""
     return R.full_refresh(spark, root, location or fresh_location(spark, "refresh"), run_date)
+
+
+# --- reports -------------------------------------------------------------------------------------------
+
+
+
+def _installs(spark: SparkSession, root: str) -> DataFrame:
+    return L.installs_rows(read_export(spark, root, "app_installs"))
+
+
+def _actions(spark: SparkSession, root: str) -> DataFrame:
+    return L.actions_rows(read_export(spark, root, "user_actions"))
+
+
+def _performance(spark: SparkSession, root: str) -> DataFrame:
+    campaigns = L.distinct_campaigns(read_export(spark, root, "ad_campaigns"))
+    return L.campaign_rows(L.campaign_metrics(campaigns, _fact(spark, root)))
+
+
+def campaign_daily_counts(spark: SparkSession, root: str) -> DataFrame:
+    return P.campaign_daily_counts(_fact(spark, root))
+
+
+def campaign_ctr(spark: SparkSession, root: str) -> DataFrame:
+    return P.campaign_ctr(_performance(spark, root))
+
+
+def placement_device_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    return P.placement_device_breakdown(_fact(spark, root))
+
+
+def geo_daily_counts(spark: SparkSession, root: str) -> DataFrame:
+    return P.geo_daily_counts(_fact(spark, root))
+
+
+def banner_performance(spark: SparkSession, root: str) -> DataFrame:
+    return P.banner_performance(_fact(spark, root), L.banner_rows(read_export(spark, root, "banner_catalog")))
+
+
+def creative_type_performance(spark: SparkSession, root: str) -> DataFrame:
+    return P.creative_type_performance(banner_performance(spark, root))
+
+
+def segment_performance(spark: SparkSession, root: str) -> DataFrame:
+    return P.segment_performance(_fact(spark, root), read_export(spark, root, "app_users"))
+
+
+def campaign_reach(spark: SparkSession, root: str) -> DataFrame:
+    return P.campaign_reach(_fact(spark, root))
+
+
+def frequency_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return P.frequency_distribution(_fact(spark, root))
+
+
+def top_banners_per_campaign(spark: SparkSession, root: str) -> DataFrame:
+    return P.top_banners_per_campaign(_fact(spark, root), 3)
+
+
+def active_subscribers_by_tariff(spark: SparkSession, root: str, as_of: str = "2024-05-31") -> DataFrame:
+    return P.active_subscribers_by_tariff(L.user_rows(read_export(spark, root, "app_users")), as_of)
+
+
+def repeated_rows_report(spark: SparkSession, root: str) -> DataFrame:
+    """Exact repeats in each of the eight raw exports."""
+    parts = [P.repeated_rows(read_table(spark, root, t), t) for t in EXPORTS]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def hourly_profile(spark: SparkSession, root: str) -> DataFrame:
+    return P.hourly_profile(_fact(spark, root))
+
+
+def unknown_campaign_impressions(spark: SparkSession, root: str) -> DataFrame:
+    return P.unknown_campaign_impressions(_fact(spark, root), read_export(spark, root, "ad_campaigns"))
+
+
+def orphan_banners(spark: SparkSession, root: str) -> DataFrame:
+    return P.orphan_banners(_fact(spark, root), read_export(spark, root, "banner_catalog"))
+
+
+def out_of_flight_impressions(spark: SparkSession, root: str) -> DataFrame:
+    return P.out_of_flight_impressions(_fact(spark, root), L.distinct_campaigns(read_export(spark, root, "ad_campaigns")))
+
+
+def install_sources_daily(spark: SparkSession, root: str) -> DataFrame:
+    return P.install_sources_daily(_installs(spark, root))
+
+
+def install_last_touch(spark: SparkSession, root: str) -> DataFrame:
+    return A.install_last_touch(_installs(spark, root), _fact(spark, root))
+
+
+def campaign_installs_attributed(spark: SparkSession, root: str) -> DataFrame:
+    return A.campaign_installs_attributed(install_last_touch(spark, root))
+
+
+def user_funnel(spark: SparkSession, root: str) -> DataFrame:
+    return A.user_funnel(_fact(spark, root), _installs(spark, root), _actions(spark, root))
+
+
+def action_item_counts(spark: SparkSession, root: str) -> DataFrame:
+    return A.action_item_counts(_actions(spark, root))
+
+
+def daily_active_users(spark: SparkSession, root: str) -> DataFrame:
+    return P.daily_active_users(_actions(spark, root))
+
+
+def campaign_funnel(spark: SparkSession, root: str) -> DataFrame:
+    return A.campaign_funnel(_fact(spark, root), _installs(spark, root), _actions(spark, root))
+
+
+def top_users_by_impressions(spark: SparkSession, root: str) -> DataFrame:
+    return P.top_users_by_impressions(_fact(spark, root), 20)

@@ -66,6 +66,9 @@ def best_row_per_key(
     ``count_as`` adds the number of input rows each survivor stands for.
     """
     payload = [c for c in df.columns if c not in keys]
+    if not payload:
+        counted = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_as)) if count_as else df.select(*keys).distinct()
+        return counted
     ranked = F.struct(
         *[o.rank().alias(f"r{i}") for i, o in enumerate(order)],
         F.struct(*[F.col(c) for c in payload]).alias("row"),
