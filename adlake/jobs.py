@@ -31,12 +31,18 @@ from adlake.operators.contract import (
 from adlake.operators.metrics import campaign_counts as campaign_counts_of
 from adlake.operators.metrics import cost_ratios as cost_ratios_of
 from adlake.operators.metrics import left_join_zero_fill as zero_fill
+from adlake.operators import asof as T
+from adlake.operators import ordered as O
+from adlake.operators import sketches as K
 from adlake.plans import attribution as A
+from adlake.plans import incremental as I
+from adlake.plans import quality as Q
 from adlake.plans import loads as L
 from adlake.plans import reports as P
 from adlake.plans import refresh as R
 from adlake.session import fresh_location
-from adlake.sources.raw import EXPORTS, LOAD_SOURCES, read_export, read_exports, read_table
+from adlake.sources.raw import EXPORTS, LOAD_SOURCES, read_export, read_exports, read_table, table_path
+from adlake.streaming import impressions as S
 from adlake.sources.tables import TableStore
 
 log = logging.getLogger(__name__)
@@ -388,3 +394,189 @@ def campaign_funnel(spark: SparkSession, root: str) -> DataFrame:
 
 def top_users_by_impressions(spark: SparkSession, root: str) -> DataFrame:
     return P.top_users_by_impressions(_fact(spark, root), 20)
+
+
+# --- streams -------------------------------------------------------------------------------------------
+
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    base = fresh_location(spark, name)
+    return f"{base}/sink", f"{base}/checkpoint"
+
+
+def _impressions_stream(spark: SparkSession, root: str, name: str, run_date=None):
+    sink_path, checkpoint = _stream_dirs(spark, name)
+    raw = S.raw_parquet_stream(spark, table_path(root, "banner_shows"), S.RAW_IMPRESSION_SCHEMA)
+    query, sink = S.run_impressions_stream(spark, raw, sink_path, checkpoint, run_date)
+    query.awaitTermination()
+    return sink
+
+
+def impressions_stream_dedup(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+    """The impressions fact kept current by a de-duplicating stream over the impressions export."""
+    return _impressions_stream(spark, root, "impressions-stream", run_date).fact(spark)
+
+
+def campaign_counters_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Running impressions and clicks per campaign, updated after every micro-batch."""
+    return _impressions_stream(spark, root, "counters-stream").campaign_counters(spark)
+
+
+def hourly_clicks_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly event-time windows of impressions and clicks per campaign, revised by late rows."""
+    return _impressions_stream(spark, root, "hourly-stream").hourly_windows(spark)
+
+
+def installs_stream(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+    """Cleaned installs appended to the installs fact as they arrive."""
+    sink_path, checkpoint = _stream_dirs(spark, "installs-stream")
+    raw = S.raw_parquet_stream(spark, table_path(root, "app_installs"), read_table(spark, root, "app_installs").schema.simpleString()[7:-1].replace(":", " "))
+    S.append_stream(raw, "app_installs", L.installs_rows, "installs", resolve_run_date(run_date), sink_path, checkpoint).awaitTermination()
+    return spark.read.parquet(sink_path)
+
+
+def actions_stream(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+    """Cleaned sessions appended to the actions fact as they arrive."""
+    sink_path, checkpoint = _stream_dirs(spark, "actions-stream")
+    raw = S.raw_parquet_stream(spark, table_path(root, "user_actions"), read_table(spark, root, "user_actions").schema.simpleString()[7:-1].replace(":", " "))
+    S.append_stream(raw, "user_actions", L.actions_rows, "fct_actions", resolve_run_date(run_date), sink_path, checkpoint).awaitTermination()
+    return spark.read.parquet(sink_path)
+
+
+# --- data quality ----------------------------------------------------------------------------------------
+
+
+def _cleaned_exports(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """Exports with cleaned (not renamed) headers, for reports that name raw columns."""
+    from adlake.operators.clean import normalize_headers as clean
+
+    return {t: clean(read_table(spark, root, t)) for t in Q.TYPED_COLUMNS}
+
+
+def quarantine_bad_values(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Present but unreadable raw values, counted per table, column and value.
+
+    The quarantined values themselves, with their reason, are written to a side table so the loads
+    can go on without them.
+    """
+    rows = Q.quarantined_rows(_cleaned_exports(spark, root))
+    side = f"{location or fresh_location(spark, 'quarantine')}/quarantined_values"
+    rows.write.mode("errorifexists").parquet(side)
+    return Q.quarantine_counts(spark.read.parquet(side))
+
+
+def parse_failure_summary(spark: SparkSession, root: str) -> DataFrame:
+    return Q.parse_failure_summary(_cleaned_exports(spark, root))
+
+
+# --- approximate reach and frequency ---------------------------------------------------------------------
+
+
+def campaign_reach_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct users per campaign from mergeable sketches."""
+    return K.reach_estimate(K.reach_sketches(_fact(spark, root), ["campaign_id"]), ["campaign_id"])
+
+
+def daily_reach_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct users shown any banner per UTC day."""
+    sketches = K.reach_sketches(_fact(spark, root), [F.to_date("event_timestamp").alias("event_date")])
+    return K.reach_estimate(sketches, ["event_date"])
+
+
+def impressions_per_user_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of impressions per user for each campaign."""
+    fact = _fact(spark, root).where(F.col("campaign_id").isNotNull())
+    per_user = fact.groupBy("campaign_id", "user_id").agg(F.count(F.lit(1)).alias("shows"))
+    return K.shows_quantiles(per_user, "campaign_id")
+
+
+# --- arrival order ------------------------------------------------------------------------------------------
+
+
+def late_impressions(spark: SparkSession, root: str) -> DataFrame:
+    """Impressions that arrived more than a day behind the newest event time seen before them."""
+    raw = O.with_positions(spark, table_path(root, "banner_shows"))
+    timed = raw.select("position", "banner_id", "user_id", parse_timestamp("timestamp").alias("event_timestamp"))
+    seen = O.running_max_before(timed.where(F.col("event_timestamp").isNotNull()), "position", "event_timestamp", "seen")
+    lag_hours = (T.micros("seen") - T.micros("event_timestamp")) / 3.6e9
+    return seen.where(F.col("event_timestamp") < F.col("seen") - F.expr("INTERVAL 24 HOURS")).select(
+        "position", "banner_id", "user_id", "event_timestamp", "seen", lag_hours.alias("lateness_hours")
+    )
+
+
+# --- storage -------------------------------------------------------------------------------------------------
+
+
+def table_reload(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Replace the rows of the file-backed fct_banners table, which holds stale rows of an earlier
+    load, with this load's rows; returns the table read back."""
+    store = TableStore(spark, location or fresh_location(spark, "reload"))
+    raw = read_export(spark, root, "banner_shows")
+    store.replace("fct_banners", L.impressions_fact(raw, dt.date(2024, 6, 1)), "earlier-load")
+    store.replace("fct_banners", L.impressions_fact(raw), "this-load")
+    return store.read("fct_banners")
+
+
+def layout_lookup(
+    spark: SparkSession,
+    root: str,
+    start: str = "2024-04-01",
+    end: str = "2024-04-07",
+    user_id: str | None = None,
+    campaign_id: str | None = "C000000001",
+    location: str | None = None,
+) -> DataFrame:
+    """Store the impressions fact laid out for lookups and answer one lookup from it."""
+    from adlake.sources.tables import lookup_fact, write_fact_layout
+
+    path = f"{location or fresh_location(spark, 'layout')}/fct_banners"
+    write_fact_layout(_fact(spark, root), path)
+    return lookup_fact(spark, path, start, end, user_id, campaign_id)
+
+
+def refresh_restart(spark: SparkSession, root: str, run_date=None, location: str | None = None) -> DataFrame:
+    """Run the full refresh again into the same location with the same inputs and date; targets
+    already written by an earlier (possibly stopped) run are recognised and not written twice."""
+    location = location or fresh_location(spark, "refresh")
+    day = resolve_run_date(run_date)
+    R.full_refresh(spark, root, location, day)
+    return R.full_refresh(spark, root, location, day)
+
+
+# --- incremental deliveries -----------------------------------------------------------------------------------
+
+
+FIRST_LOAD = dt.date(2024, 6, 1)
+NEXT_LOAD = dt.date(2024, 6, 8)
+
+
+def impressions_incremental_merge(spark: SparkSession, root: str, first_load=FIRST_LOAD, run_date=NEXT_LOAD, location: str | None = None) -> DataFrame:
+    """Load the impressions fact, then merge the next delivery into it by key, rewriting only the
+    event dates the delivery touches. Returns the merged fact."""
+    base = location or fresh_location(spark, "merge")
+    path = f"{base}/fct_banners"
+    I.write_fact_by_date(_fact(spark, root, first_load), path)
+    changes = I.merge_into_fact(spark, path, read_export(spark, root, "banner_shows_next"), f"{base}/staging", run_date)
+    for r in changes.collect():
+        log.info("merge: %s %s rows", r["_change"], r["rows"])
+    return spark.read.parquet(path).select(*I.FACT_COLUMNS)
+
+
+def campaign_upsert(spark: SparkSession, root: str, run_date=NEXT_LOAD) -> DataFrame:
+    """Upsert the later campaign export into the campaigns and recompute their metrics."""
+    current = L.distinct_campaigns(read_export(spark, root, "ad_campaigns"))
+    changes = L.distinct_campaigns(read_export(spark, root, "campaign_changes"))
+    rows, metrics = I.campaign_upsert_rows(current, changes, _fact(spark, root), run_date)
+    checks = violations(rows, TARGETS["cd_campaign"]).unionByName(L.campaign_amount_check(metrics))
+    return checked_write(spark, "cd_campaign", rows, checks)
+
+
+def incremental_refresh(spark: SparkSession, root: str, run_date=NEXT_LOAD) -> DataFrame:
+    """Apply both later deliveries: merge the impressions, upsert the campaigns and recompute every
+    campaign's metrics from the merged fact."""
+    merged = impressions_incremental_merge(spark, root, FIRST_LOAD, run_date)
+    current = L.distinct_campaigns(read_export(spark, root, "ad_campaigns"))
+    changes = L.distinct_campaigns(read_export(spark, root, "campaign_changes"))
+    rows, metrics = I.campaign_upsert_rows(current, changes, merged, run_date)
+    checks = violations(rows, TARGETS["cd_campaign"]).unionByName(L.campaign_amount_check(metrics))
+    return checked_write(spark, "cd_campaign", rows, checks)

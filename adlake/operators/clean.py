@@ -56,6 +56,7 @@ def best_row_per_key(
     keys: Sequence[str],
     order: Sequence[Order],
     count_as: str | None = None,
+    extra: Sequence[Column] = (),
 ) -> DataFrame:
     """Keep one row per ``keys`` value (NULL equal to NULL): the first by ``order``.
 
@@ -63,7 +64,8 @@ def best_row_per_key(
     fixed, so callers list every non-key column they care about. This is a grouped ``min`` over a
     struct of the sort terms and the payload, so Spark combines duplicates on the map side before the
     shuffle: a key holding a large share of the rows is reduced to one row per task early.
-    ``count_as`` adds the number of input rows each survivor stands for.
+    ``count_as`` adds the number of input rows each survivor stands for; ``extra`` adds further
+    aliased aggregates over each key's rows, computed in the same pass.
     """
     payload = [c for c in df.columns if c not in keys]
     if not payload:
@@ -76,8 +78,10 @@ def best_row_per_key(
     aggs = [F.min(ranked).alias("_best")]
     if count_as:
         aggs.append(F.count(F.lit(1)).alias(count_as))
+    aggs += list(extra)
     out = df.groupBy(*keys).agg(*aggs)
     cols = [F.col(k) for k in keys] + [F.col(f"_best.row.{c}").alias(c) for c in payload]
     if count_as:
         cols.append(F.col(count_as))
-    return out.select(*cols)
+    extra_names = [c for c in out.columns if c not in keys and c not in ("_best", count_as)]
+    return out.select(*cols, *extra_names)
