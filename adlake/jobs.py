@@ -580,3 +580,24 @@ def incremental_refresh(spark: SparkSession, root: str, run_date=NEXT_LOAD) -> D
     rows, metrics = I.campaign_upsert_rows(current, changes, merged, run_date)
     checks = violations(rows, TARGETS["cd_campaign"]).unionByName(L.campaign_amount_check(metrics))
     return checked_write(spark, "cd_campaign", rows, checks)
+
+
+# --- models ---------------------------------------------------------------------------------------------------
+
+
+def ctr_model(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Click probability of each impression of the last two weeks, from a model trained on the
+    earlier days; the fitted model is saved and its held-out area under the ROC curve logged."""
+    from adlake.plans.models import ctr_model as fit_and_score
+
+    model_path = f"{location or fresh_location(spark, 'ctr-model')}/model"
+    scored, auc = fit_and_score(_fact(spark, root), L.banner_rows(read_export(spark, root, "banner_catalog")), read_export(spark, root, "app_users"), model_path)
+    log.info("ctr model saved to %s, held-out AUC %s", model_path, auc)
+    return scored
+
+
+def user_behaviour_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Users grouped into behaviour segments by k-means over their activity."""
+    from adlake.plans.models import behaviour_clusters, user_behaviour
+
+    return behaviour_clusters(user_behaviour(_fact(spark, root), _installs(spark, root), _actions(spark, root)))
