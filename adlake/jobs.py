@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,14 +56,21 @@ def _empty(spark: SparkSession, target: str) -> DataFrame:
 
 
 def checked_write(spark: SparkSession, table: str, rows: DataFrame, checks: DataFrame, location: str | None = None) -> DataFrame:
-    """Check a load, then replace its target; a rejected load writes nothing and returns no rows."""
-    found = checks.limit(1000).collect()
-    if found:
-        log.error("%s rejected: %s", table, "; ".join(f"{r.check} {r.column_name}={r.detail!r} x{r.rows}" for r in found))
-        return _empty(spark, table)
-    store = TableStore(spark, location or fresh_location(spark, table))
-    store.replace(table, rows, f"{table}-load")
-    return store.read(table)
+    """Check a load, then replace its target; a rejected load writes nothing and returns no rows.
+
+    The rows are persisted first, so the checks and the write share one computation of the load.
+    """
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        found = checks.limit(1000).collect()
+        if found:
+            log.error("%s rejected: %s", table, "; ".join(f"{r.check} {r.column_name}={r.detail!r} x{r.rows}" for r in found))
+            return _empty(spark, table)
+        store = TableStore(spark, location or fresh_location(spark, table))
+        store.replace(table, rows, f"{table}-load")
+        return store.read(table)
+    finally:
+        rows.unpersist()
 
 
 def _fact(spark: SparkSession, root: str, run_date=None) -> DataFrame:
@@ -196,13 +204,22 @@ def banner_dimension(spark: SparkSession, root: str, run_date=None, location: st
     return checked_write(spark, "cd_banner", rows, violations(rows, TARGETS["cd_banner"]), location)
 
 
+def _checked_campaigns(spark: SparkSession, metrics: DataFrame, run_date, location: str | None) -> DataFrame:
+    """Check and write campaign rows; the unrounded metrics (one row per campaign) are persisted so
+    the amount check, the stored rows and the write share one pass over the impressions."""
+    metrics = metrics.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows = L.to_target(L.campaign_rows(metrics), TARGETS["cd_campaign"], run_date)
+        checks = violations(rows, TARGETS["cd_campaign"]).unionByName(L.campaign_amount_check(metrics))
+        return checked_write(spark, "cd_campaign", rows, checks, location)
+    finally:
+        metrics.unpersist()
+
+
 def campaign_performance(spark: SparkSession, root: str, run_date=None, location: str | None = None) -> DataFrame:
     """Flagship: per campaign, budget and dates with all-time impressions, clicks, CPM and CPC."""
     campaigns = L.distinct_campaigns(read_export(spark, root, "ad_campaigns"))
-    metrics = L.campaign_metrics(campaigns, _fact(spark, root, run_date))
-    rows = L.to_target(L.campaign_rows(metrics), TARGETS["cd_campaign"], run_date)
-    checks = violations(rows, TARGETS["cd_campaign"]).unionByName(L.campaign_amount_check(metrics))
-    return checked_write(spark, "cd_campaign", rows, checks, location)
+    return _checked_campaigns(spark, L.campaign_metrics(campaigns, _fact(spark, root, run_date)), run_date, location)
 
 
 def user_dimension(spark: SparkSession, root: str, run_date=None, location: str | None = None) -> DataFrame:
@@ -566,9 +583,7 @@ def campaign_upsert(spark: SparkSession, root: str, run_date=NEXT_LOAD) -> DataF
     """Upsert the later campaign export into the campaigns and recompute their metrics."""
     current = L.distinct_campaigns(read_export(spark, root, "ad_campaigns"))
     changes = L.distinct_campaigns(read_export(spark, root, "campaign_changes"))
-    rows, metrics = I.campaign_upsert_rows(current, changes, _fact(spark, root), run_date)
-    checks = violations(rows, TARGETS["cd_campaign"]).unionByName(L.campaign_amount_check(metrics))
-    return checked_write(spark, "cd_campaign", rows, checks)
+    return _checked_campaigns(spark, L.campaign_metrics(I.upsert_campaigns(current, changes), _fact(spark, root)), run_date, None)
 
 
 def incremental_refresh(spark: SparkSession, root: str, run_date=NEXT_LOAD) -> DataFrame:
@@ -577,9 +592,7 @@ def incremental_refresh(spark: SparkSession, root: str, run_date=NEXT_LOAD) -> D
     merged = impressions_incremental_merge(spark, root, FIRST_LOAD, run_date)
     current = L.distinct_campaigns(read_export(spark, root, "ad_campaigns"))
     changes = L.distinct_campaigns(read_export(spark, root, "campaign_changes"))
-    rows, metrics = I.campaign_upsert_rows(current, changes, merged, run_date)
-    checks = violations(rows, TARGETS["cd_campaign"]).unionByName(L.campaign_amount_check(metrics))
-    return checked_write(spark, "cd_campaign", rows, checks)
+    return _checked_campaigns(spark, L.campaign_metrics(I.upsert_campaigns(current, changes), merged), run_date, None)
 
 
 # --- models ---------------------------------------------------------------------------------------------------

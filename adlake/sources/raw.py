@@ -38,9 +38,19 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input read as fewer partitions than the cluster has cores (an unsplittable file)
+    over all cores, so parsing does not run in one task. Inputs of many files are left alone and
+    cost no extra shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_export(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A raw export with cleaned, canonical column names; values untouched (all strings)."""
-    return canonical_columns(read_table(spark, root, name), name)
+    return canonical_columns(spread(read_table(spark, root, name)), name)
 
 
 def read_exports(spark: SparkSession, root: str, names=None) -> dict[str, DataFrame]:
