@@ -16,7 +16,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from adlake.operators.clean import require_keys
 from adlake.operators.contract import (
     TARGETS,
     VIOLATION_SCHEMA,
@@ -25,15 +24,7 @@ from adlake.operators.contract import (
     align_plan,
     resolve_run_date,
 )
-from adlake.plans.loads import (
-    IMPRESSION_KEY,
-    IMPRESSION_ORDER,
-    banner_rows,
-    build_loads,
-    distinct_campaigns,
-    typed_impressions,
-)
-from adlake.operators.clean import best_row_per_key
+from adlake.plans.loads import IMPRESSION_KEY, build_loads, typed_impressions
 from adlake.sources.raw import LOAD_SOURCES, read_exports
 from adlake.sources.tables import TableStore
 
@@ -52,9 +43,6 @@ STAGES = {
     "cd_user": ["read", "with_user"],
 }
 
-_KEYED_BY_USER = {"fct_banners", "installs", "fct_actions", "cd_user"}
-
-
 def stage_counts(raw: dict[str, DataFrame]) -> DataFrame:
     """Row counts of every load at each cleaning stage, as one DataFrame.
 
@@ -68,7 +56,7 @@ def stage_counts(raw: dict[str, DataFrame]) -> DataFrame:
         df = raw[export]
         if table == "fct_banners":
             typed = typed_impressions(df).withColumn("_has_user", F.col("user_id").isNotNull())
-            groups = best_row_per_key(typed.select(*IMPRESSION_KEY, "_has_user", "is_clicked"), [*IMPRESSION_KEY, "_has_user"], IMPRESSION_ORDER[:1], count_as="_n")
+            groups = typed.groupBy(*IMPRESSION_KEY, "_has_user").agg(F.count(F.lit(1)).alias("_n"))
             agg = groups.agg(
                 F.sum("_n").alias("read"),
                 F.sum(F.when(F.col("_has_user"), F.col("_n")).otherwise(0)).alias("with_user"),
@@ -136,6 +124,17 @@ def full_refresh(
     raw = read_exports(spark, root)
     key = content_key(raw, day)
     store = TableStore(spark, location)
+    done = {t: c for t in TARGET_ORDER if (c := store.current_commit(t)) is not None and c.content_key == key}
+    if done:
+        # A commit with this run's key means these exact inputs already passed every check, so a
+        # restarted run only writes the targets the stopped run did not reach.
+        log.info("resuming refresh %s: %s already written", key, sorted(done))
+        loads = build_loads(raw, day)
+        written = []
+        for table in TARGET_ORDER:
+            commit = done.get(table) or store.replace(table, loads[table].rows, key)[0]
+            written.append((table, commit.rows))
+        return spark.createDataFrame(written, "table_name string, rows_written bigint")
 
     for table, export in LOAD_SOURCES.items():
         produced = list(raw[export].columns)
