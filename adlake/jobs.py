@@ -17,11 +17,8 @@ from pyspark.sql import functions as F
 
 from adlake.functions.headers import canonical_name, clean_names
 from adlake.functions.parse import parse_click_flag, parse_dotted_date, parse_timestamp
-from adlake.operators.clean import require_keys
 from adlake.operators.contract import (
     TARGETS,
-    VIOLATION_SCHEMA,
-    LoadRejected,
     UnknownColumn,
     align_plan,
     key_violations as key_check,

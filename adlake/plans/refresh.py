@@ -2,8 +2,8 @@
 
 Nothing is written until all six loads pass their checks, so a rejected refresh leaves every target
 with its previous rows. Each load's rows are materialised once (persisted) by the same action that
-evaluates its checks and stage counts; the write then reads the persisted rows instead of scanning
-the raw export again.
+evaluates its checks; the writes then read the persisted rows instead of scanning the raw exports
+again.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ import hashlib
 import logging
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlake.operators.contract import (
@@ -145,13 +145,6 @@ def full_refresh(
         except UnknownColumn as err:
             raise LoadRejected(str(err)) from err
 
-    observations: dict[str, Observation] = {}
-    for export in set(LOAD_SOURCES.values()):
-        obs = Observation(f"read_{export}")
-        cond = F.col("user_id").isNotNull() if "user_id" in raw[export].columns else F.lit(True)
-        raw[export] = raw[export].observe(obs, F.count(F.lit(1)).alias("read"), F.count_if(cond).alias("with_user"))
-        observations[export] = obs
-
     loads = build_loads(raw, day)
     persisted = {}
     for table in TARGET_ORDER:
@@ -163,7 +156,7 @@ def full_refresh(
         problems = checks if problems is None else problems.unionByName(checks)
     found = problems.limit(1000).collect()
     counts = {t: persisted[t].count() for t in TARGET_ORDER}
-    _log_stages(observations, counts)
+    _log_stages(raw, counts)
     if found:
         for df in persisted.values():
             df.unpersist()
@@ -193,10 +186,10 @@ def build_loads_over(loads, persisted):
     return out
 
 
-def _log_stages(observations: dict[str, Observation], counts: dict[str, int]) -> None:
+def _log_stages(raw: dict[str, DataFrame], counts: dict[str, int]) -> None:
+    """Log rows read, with a user, and written per target; one light aggregate per export."""
     for table, export in LOAD_SOURCES.items():
-        try:
-            got = observations[export].get
-        except Exception:
-            continue
-        log.info("%s: read %s, with user %s, written %s", table, got.get("read"), got.get("with_user"), counts[table])
+        df = raw[export]
+        with_user = F.count("user_id") if "user_id" in df.columns else F.lit(None)
+        got = df.agg(F.count(F.lit(1)).alias("read"), with_user.alias("with_user")).first()
+        log.info("%s: read %s, with user %s, written %s", table, got["read"], got["with_user"], counts[table])

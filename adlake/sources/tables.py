@@ -14,7 +14,7 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
@@ -95,12 +95,12 @@ class TableStore:
             self._append_commit(commit)
             return commit, False
         path = f"{self.location}/{table}/{content_key}-{uuid.uuid4().hex[:12]}"
-        obs = Observation(f"rows_{table}_{uuid.uuid4().hex[:8]}")
-        writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
+        writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        commit = Commit(table, content_key, path, int(obs.get["rows"]))
+        # Parquet footers hold row counts, so counting the written folder reads no data pages.
+        commit = Commit(table, content_key, path, self.spark.read.parquet(path).count())
         self._append_commit(commit)
         return commit, True
 
