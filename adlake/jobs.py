@@ -74,6 +74,14 @@ def _fact(spark: SparkSession, root: str, run_date=None) -> DataFrame:
     return L.impressions_fact(read_export(spark, root, "banner_shows"), run_date)
 
 
+def _facts(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """The fact columns a report needs, with the export read only as far as they require."""
+    return L.impressions_columns(read_export(spark, root, "banner_shows"), list(columns))
+
+
+_REACH = ("campaign_id", "user_id", "is_clicked")
+
+
 # --- headers ------------------------------------------------------------------------------------
 
 
@@ -165,17 +173,17 @@ def distinct_on_key(spark: SparkSession, root: str) -> DataFrame:
 
 
 def campaign_counts(spark: SparkSession, root: str) -> DataFrame:
-    return campaign_counts_of(_fact(spark, root))
+    return campaign_counts_of(_facts(spark, root, "campaign_id", "is_clicked"))
 
 
 def left_join_zero_fill(spark: SparkSession, root: str) -> DataFrame:
     campaigns = L.distinct_campaigns(read_export(spark, root, "ad_campaigns"))
-    return zero_fill(campaigns.select("campaign_id"), campaign_counts_of(_fact(spark, root)))
+    return zero_fill(campaigns.select("campaign_id"), campaign_counts_of(_facts(spark, root, "campaign_id", "is_clicked")))
 
 
 def cost_ratios(spark: SparkSession, root: str) -> DataFrame:
     campaigns = L.distinct_campaigns(read_export(spark, root, "ad_campaigns")).select("campaign_id", "daily_budget")
-    return cost_ratios_of(zero_fill(campaigns, campaign_counts_of(_fact(spark, root))))
+    return cost_ratios_of(zero_fill(campaigns, campaign_counts_of(_facts(spark, root, "campaign_id", "is_clicked"))))
 
 
 # --- the six loads -------------------------------------------------------------------------------------
@@ -216,7 +224,7 @@ def _checked_campaigns(spark: SparkSession, metrics: DataFrame, run_date, locati
 def campaign_performance(spark: SparkSession, root: str, run_date=None, location: str | None = None) -> DataFrame:
     """Flagship: per campaign, budget and dates with all-time impressions, clicks, CPM and CPC."""
     campaigns = L.distinct_campaigns(read_export(spark, root, "ad_campaigns"))
-    return _checked_campaigns(spark, L.campaign_metrics(campaigns, _fact(spark, root, run_date)), run_date, location)
+    return _checked_campaigns(spark, L.campaign_metrics(campaigns, _facts(spark, root, "campaign_id", "is_clicked")), run_date, location)
 
 
 def user_dimension(spark: SparkSession, root: str, run_date=None, location: str | None = None) -> DataFrame:
@@ -306,11 +314,11 @@ def _actions(spark: SparkSession, root: str) -> DataFrame:
 
 def _performance(spark: SparkSession, root: str) -> DataFrame:
     campaigns = L.distinct_campaigns(read_export(spark, root, "ad_campaigns"))
-    return L.campaign_rows(L.campaign_metrics(campaigns, _fact(spark, root)))
+    return L.campaign_rows(L.campaign_metrics(campaigns, _facts(spark, root, "campaign_id", "is_clicked")))
 
 
 def campaign_daily_counts(spark: SparkSession, root: str) -> DataFrame:
-    return P.campaign_daily_counts(_fact(spark, root))
+    return P.campaign_daily_counts(_facts(spark, root, "campaign_id", "user_id", "event_timestamp", "is_clicked"))
 
 
 def campaign_ctr(spark: SparkSession, root: str) -> DataFrame:
@@ -318,7 +326,7 @@ def campaign_ctr(spark: SparkSession, root: str) -> DataFrame:
 
 
 def placement_device_breakdown(spark: SparkSession, root: str) -> DataFrame:
-    return P.placement_device_breakdown(_fact(spark, root))
+    return P.placement_device_breakdown(_facts(spark, root, "campaign_id", "placement", "device_type", "is_clicked"))
 
 
 def geo_daily_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -326,7 +334,7 @@ def geo_daily_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def banner_performance(spark: SparkSession, root: str) -> DataFrame:
-    return P.banner_performance(_fact(spark, root), L.banner_rows(read_export(spark, root, "banner_catalog")))
+    return P.banner_performance(_facts(spark, root, "banner_id", "campaign_id", "is_clicked"), L.banner_rows(read_export(spark, root, "banner_catalog")))
 
 
 def creative_type_performance(spark: SparkSession, root: str) -> DataFrame:
@@ -334,19 +342,19 @@ def creative_type_performance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def segment_performance(spark: SparkSession, root: str) -> DataFrame:
-    return P.segment_performance(_fact(spark, root), read_export(spark, root, "app_users"))
+    return P.segment_performance(_facts(spark, root, "user_id", "is_clicked"), read_export(spark, root, "app_users"))
 
 
 def campaign_reach(spark: SparkSession, root: str) -> DataFrame:
-    return P.campaign_reach(_fact(spark, root))
+    return P.campaign_reach(_facts(spark, root, *_REACH))
 
 
 def frequency_distribution(spark: SparkSession, root: str) -> DataFrame:
-    return P.frequency_distribution(_fact(spark, root))
+    return P.frequency_distribution(_facts(spark, root, "campaign_id", "user_id"))
 
 
 def top_banners_per_campaign(spark: SparkSession, root: str) -> DataFrame:
-    return P.top_banners_per_campaign(_fact(spark, root), 3)
+    return P.top_banners_per_campaign(_facts(spark, root, "campaign_id", "banner_id", "is_clicked"), 3)
 
 
 def active_subscribers_by_tariff(spark: SparkSession, root: str, as_of: str = "2024-05-31") -> DataFrame:
@@ -363,19 +371,19 @@ def repeated_rows_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hourly_profile(spark: SparkSession, root: str) -> DataFrame:
-    return P.hourly_profile(_fact(spark, root))
+    return P.hourly_profile(_facts(spark, root, "event_timestamp", "device_type", "is_clicked"))
 
 
 def unknown_campaign_impressions(spark: SparkSession, root: str) -> DataFrame:
-    return P.unknown_campaign_impressions(_fact(spark, root), read_export(spark, root, "ad_campaigns"))
+    return P.unknown_campaign_impressions(_facts(spark, root, "campaign_id", "is_clicked"), read_export(spark, root, "ad_campaigns"))
 
 
 def orphan_banners(spark: SparkSession, root: str) -> DataFrame:
-    return P.orphan_banners(_fact(spark, root), read_export(spark, root, "banner_catalog"))
+    return P.orphan_banners(_facts(spark, root, "banner_id", "event_timestamp", "is_clicked"), read_export(spark, root, "banner_catalog"))
 
 
 def out_of_flight_impressions(spark: SparkSession, root: str) -> DataFrame:
-    return P.out_of_flight_impressions(_fact(spark, root), L.distinct_campaigns(read_export(spark, root, "ad_campaigns")))
+    return P.out_of_flight_impressions(_facts(spark, root, "campaign_id", "event_timestamp"), L.distinct_campaigns(read_export(spark, root, "ad_campaigns")))
 
 
 def install_sources_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -383,7 +391,7 @@ def install_sources_daily(spark: SparkSession, root: str) -> DataFrame:
 
 
 def install_last_touch(spark: SparkSession, root: str) -> DataFrame:
-    return A.install_last_touch(_installs(spark, root), _fact(spark, root))
+    return A.install_last_touch(_installs(spark, root), _facts(spark, root, "banner_id", "campaign_id", "user_id", "event_timestamp", "is_clicked"))
 
 
 def campaign_installs_attributed(spark: SparkSession, root: str) -> DataFrame:
@@ -391,7 +399,7 @@ def campaign_installs_attributed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def user_funnel(spark: SparkSession, root: str) -> DataFrame:
-    return A.user_funnel(_fact(spark, root), _installs(spark, root), _actions(spark, root))
+    return A.user_funnel(_facts(spark, root, "user_id", "event_timestamp", "is_clicked"), _installs(spark, root), _actions(spark, root))
 
 
 def action_item_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -403,11 +411,11 @@ def daily_active_users(spark: SparkSession, root: str) -> DataFrame:
 
 
 def campaign_funnel(spark: SparkSession, root: str) -> DataFrame:
-    return A.campaign_funnel(_fact(spark, root), _installs(spark, root), _actions(spark, root))
+    return A.campaign_funnel(_facts(spark, root, "campaign_id", "user_id", "event_timestamp", "is_clicked"), _installs(spark, root), _actions(spark, root))
 
 
 def top_users_by_impressions(spark: SparkSession, root: str) -> DataFrame:
-    return P.top_users_by_impressions(_fact(spark, root), 20)
+    return P.top_users_by_impressions(_facts(spark, root, *_REACH), 20)
 
 
 # --- streams -------------------------------------------------------------------------------------------
@@ -488,18 +496,18 @@ def parse_failure_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def campaign_reach_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct users per campaign from mergeable sketches."""
-    return K.reach_estimate(K.reach_sketches(_fact(spark, root), ["campaign_id"]), ["campaign_id"])
+    return K.reach_estimate(K.reach_sketches(_facts(spark, root, "campaign_id", "user_id"), ["campaign_id"]), ["campaign_id"])
 
 
 def daily_reach_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct users shown any banner per UTC day."""
-    sketches = K.reach_sketches(_fact(spark, root), [F.to_date("event_timestamp").alias("event_date")])
+    sketches = K.reach_sketches(_facts(spark, root, "user_id", "event_timestamp"), [F.to_date("event_timestamp").alias("event_date")])
     return K.reach_estimate(sketches, ["event_date"])
 
 
 def impressions_per_user_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of impressions per user for each campaign."""
-    fact = _fact(spark, root).where(F.col("campaign_id").isNotNull())
+    fact = _facts(spark, root, "campaign_id", "user_id").where(F.col("campaign_id").isNotNull())
     per_user = fact.groupBy("campaign_id", "user_id").agg(F.count(F.lit(1)).alias("shows"))
     return K.shows_quantiles(per_user, "campaign_id")
 
@@ -580,7 +588,7 @@ def campaign_upsert(spark: SparkSession, root: str, run_date=NEXT_LOAD) -> DataF
     """Upsert the later campaign export into the campaigns and recompute their metrics."""
     current = L.distinct_campaigns(read_export(spark, root, "ad_campaigns"))
     changes = L.distinct_campaigns(read_export(spark, root, "campaign_changes"))
-    return _checked_campaigns(spark, L.campaign_metrics(I.upsert_campaigns(current, changes), _fact(spark, root)), run_date, None)
+    return _checked_campaigns(spark, L.campaign_metrics(I.upsert_campaigns(current, changes), _facts(spark, root, "campaign_id", "is_clicked")), run_date, None)
 
 
 def incremental_refresh(spark: SparkSession, root: str, run_date=NEXT_LOAD) -> DataFrame:

@@ -161,6 +161,14 @@ def align_plan(target: Target, columns: list[str]) -> list[tuple[int, str, str]]
     return plan
 
 
+def stored_text(c, length: int):
+    """Text as a VARCHAR(length) column stores it: cut to the limit when only trailing spaces
+    exceed it. Longer text is left whole here and reported by :func:`length_violations`."""
+    c = F.col(c) if isinstance(c, str) else c
+    fits = F.length(F.rtrim(c)) <= length
+    return F.when(fits & (F.length(c) > length), F.substring(c, 1, length)).otherwise(c)
+
+
 def to_target(df: DataFrame, target: Target, run_date: dt.date | str | None) -> DataFrame:
     """Select a load's columns in target order with target types.
 
@@ -180,8 +188,7 @@ def to_target(df: DataFrame, target: Target, run_date: dt.date | str | None) ->
         else:
             expr = F.col(by_lower[name.lower()]).cast(spec.type)
             if spec.length is not None:
-                fits = F.length(F.rtrim(expr)) <= spec.length
-                expr = F.when(fits & (F.length(expr) > spec.length), F.substring(expr, 1, spec.length)).otherwise(expr)
+                expr = stored_text(expr, spec.length)
         cols.append(expr.alias(name))
     return df.select(*cols)
 

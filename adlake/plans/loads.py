@@ -22,7 +22,7 @@ from adlake.functions.parse import (
     parse_timestamp,
 )
 from adlake.operators.clean import asc, best_row_per_key, desc, require_keys
-from adlake.operators.contract import TARGETS, Target, amount_violations, to_target, violations
+from adlake.operators.contract import TARGETS, Target, amount_violations, stored_text, to_target, violations
 from adlake.operators.metrics import campaign_counts, cost_ratios, left_join_zero_fill
 
 IMPRESSION_KEY = ("banner_id", "user_id", "event_timestamp")
@@ -72,6 +72,23 @@ def impressions_fact(raw: DataFrame, run_date: dt.date | str | None = None) -> D
     return to_target(impressions_rows(raw), TARGETS["fct_banners"], run_date)
 
 
+def impressions_columns(raw: DataFrame, columns: list[str]) -> DataFrame:
+    """Only ``columns`` of the impressions fact rows, reading as little of the export as possible.
+
+    The survivor's value in an order column depends only on the order terms before it (a click
+    first, then campaign, placement, device, OS, region). So the key columns and the order terms up
+    to the last one ``columns`` needs are enough to pick the same survivors; the remaining context
+    columns are never read. Stored text is cut to its column limit as the fact table stores it.
+    """
+    order_cols = [o.column for o in IMPRESSION_ORDER]
+    depth = max([order_cols.index(c) + 1 for c in columns if c in order_cols], default=0)
+    order = IMPRESSION_ORDER[:depth]
+    typed = typed_impressions(raw).select(*IMPRESSION_KEY, *order_cols[:depth])
+    rows = best_row_per_key(require_keys(typed, "user_id"), IMPRESSION_KEY, order) if depth else require_keys(typed, "user_id").select(*IMPRESSION_KEY).distinct()
+    limits = {c.name: c.length for c in TARGETS["fct_banners"].columns if c.length}
+    return rows.select(*[stored_text(c, limits[c]).alias(c) if c in limits else F.col(c) for c in columns])
+
+
 # --- installs and actions ------------------------------------------------------------------------
 
 

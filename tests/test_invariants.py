@@ -174,3 +174,10 @@ def test_late_impressions_brute_force(spark, data_dir):
         seen = r.t if seen is None else max(seen, r.t)
     got = {(r.position, r.banner_id, r.lateness_hours) for r in jobs.late_impressions(spark, root).collect()}
     assert got == expected and got
+
+
+def test_pruned_fact_equals_projection(spark, data_dir):
+    raw = read_export(spark, str(data_dir / "odd"), "banner_shows")
+    full = L.impressions_fact(raw)
+    for cols in (["campaign_id", "is_clicked"], ["user_id", "event_timestamp"], ["campaign_id", "placement", "device_type", "is_clicked"], ["banner_id", "geo"]):
+        assert _bag(L.impressions_columns(raw, cols)) == _bag(full.select(*cols)), cols
