@@ -3,11 +3,12 @@
 Spark has no native as-of join. This one is built from windows and aggregates so that it stays
 linear and skew-tolerant:
 
-1. Right rows are reduced to one per (key, time) by the tie rule (a grouped ``min``, combined on the
-   map side), and restricted to keys that occur on the left (a semi-join).
+1. Right rows are restricted to keys that occur on the left (a semi-join).
 2. Times become microsecond numbers and are cut into fixed buckets. Inside each (key, bucket), one
-   window over right and left rows sorted by time finds the nearest right row within the bucket.
-3. Each (key, bucket) of right rows is summarised by its last row. A second window per key over
+   window over right and left rows sorted by time (same-time right rows by the tie rule) finds the
+   nearest right row within the bucket.
+3. Each (key, bucket) of right rows is summarised by its last row (a grouped ``min`` combined on
+   the map side). A second window per key over
    these summaries carries the nearest row of an earlier bucket forward. It holds at most one row
    per bucket that has activity, which is bounded by the time span, not by the data volume.
 
@@ -63,20 +64,28 @@ def asof_match(
         key, F.col(right_time).alias("_rt"), *payload
     )
     rrows = rrows.join(lkeys.select(key).distinct(), key, "left_semi")
-    rrows = best_row_per_key(rrows, [key, "_rt"], ties)
-    rrows = rrows.withColumn("_t", micros("_rt") * sign)
+    rrows = rrows.withColumn("_t", micros("_rt") * sign).withColumn("_b", F.floor(F.col("_t") / bucket_micros))
 
-    hit_fields = [F.col("_t"), F.col("_rt").alias("match_time"), *[F.col(c) for c in payload]]
-    hit = F.struct(*hit_fields)
-    right_side = rrows.select(key, "_t", F.lit(0).alias("_kind"), hit.alias("_hit"), F.lit(None).cast("timestamp_ntz").alias("_lt"))
+    hit = F.struct(F.col("_t"), F.col("_rt").alias("match_time"), *[F.col(c) for c in payload])
+    right_side = rrows.select(key, "_t", "_b", F.lit(0).alias("_kind"), hit.alias("_hit"), F.lit(None).cast("timestamp_ntz").alias("_lt"), *[o.column for o in ties if o.column not in (key,)])
     hit_type = right_side.schema["_hit"].dataType
-    left_side = lkeys.select(key, "_t", F.lit(1).alias("_kind"), F.lit(None).cast(hit_type).alias("_hit"), "_lt")
-    rows = right_side.unionByName(left_side).withColumn("_b", F.floor(F.col("_t") / bucket_micros))
+    left_side = lkeys.select(
+        key, "_t", F.floor(F.col("_t") / bucket_micros).alias("_b"), F.lit(1).alias("_kind"),
+        F.lit(None).cast(hit_type).alias("_hit"), "_lt",
+        *[F.lit(None).cast(right_side.schema[o.column].dataType).alias(o.column) for o in ties if o.column not in (key,)],
+    )
+    rows = right_side.unionByName(left_side)
 
-    upto_here = Window.partitionBy(key, "_b").orderBy("_t", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Same-time right rows sort so the preferred one comes last; left rows follow them.
+    prefer_last = [F.col(o.column).asc_nulls_first() if o.descending else F.col(o.column).desc_nulls_first() for o in ties]
+    upto_here = Window.partitionBy(key, "_b").orderBy("_t", "_kind", *prefer_last).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     near = rows.withColumn("_near", F.last("_hit", ignorenulls=True).over(upto_here)).where(F.col("_kind") == 1)
 
-    last_in_bucket = rrows.withColumn("_b", F.floor(F.col("_t") / bucket_micros)).groupBy(key, "_b").agg(F.max(hit).alias("_hit"))
+    # Last right row of each bucket: latest time, then the tie rule.
+    last_in_bucket = best_row_per_key(
+        rrows.select(key, "_b", F.col("_t").alias("_order_t"), *[o.column for o in ties], hit.alias("_hit")),
+        [key, "_b"], [Order("_order_t", descending=True), *ties],
+    ).select(key, "_b", "_hit")
     left_buckets = lkeys.select(key, F.floor(F.col("_t") / bucket_micros).alias("_b")).distinct()
     summaries = last_in_bucket.select(key, "_b", F.lit(1).alias("_kind"), "_hit").unionByName(
         left_buckets.select(key, "_b", F.lit(0).alias("_kind"), F.lit(None).cast(hit_type).alias("_hit"))
