@@ -64,8 +64,8 @@ def checked_write(spark: SparkSession, table: str, rows: DataFrame, checks: Data
             log.error("%s rejected: %s", table, "; ".join(f"{r.check} {r.column_name}={r.detail!r} x{r.rows}" for r in found))
             return _empty(spark, table)
         store = TableStore(spark, location or fresh_location(spark, table))
-        store.replace(table, rows, f"{table}-load")
-        return store.read(table)
+        commit, _ = store.replace(table, rows, f"{table}-load", resume=location is not None)
+        return spark.read.parquet(commit.path)
     finally:
         rows.unpersist()
 

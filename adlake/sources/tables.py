@@ -79,21 +79,25 @@ class TableStore:
         record = [(commit.table_name, commit.content_key, commit.path, commit.rows, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
         self.spark.createDataFrame(record, COMMIT_SCHEMA).coalesce(1).write.mode("append").json(self.commits_path)
 
-    def replace(self, table: str, df: DataFrame, content_key: str, partition_by: list[str] | None = None) -> tuple[Commit, bool]:
+    def replace(
+        self, table: str, df: DataFrame, content_key: str, partition_by: list[str] | None = None, resume: bool = True
+    ) -> tuple[Commit, bool]:
         """Make ``df`` the rows of ``table``. Returns the commit and whether rows were written now.
 
         Replacing with the same content key again only re-points the table at the folder written
-        before (when needed), so repeating a load changes nothing.
+        before (when needed), so repeating a load changes nothing. ``resume=False`` skips looking for
+        earlier writes, for a store the caller has just created.
         """
-        current = self.current_commit(table)
-        if current is not None and current.content_key == content_key:
-            return current, False
-        done = self._committed_attempt(table, content_key)
-        if done is not None:
-            rows = self.spark.read.parquet(done).count()
-            commit = Commit(table, content_key, done, rows)
-            self._append_commit(commit)
-            return commit, False
+        if resume:
+            current = self.current_commit(table)
+            if current is not None and current.content_key == content_key:
+                return current, False
+            done = self._committed_attempt(table, content_key)
+            if done is not None:
+                rows = self.spark.read.parquet(done).count()
+                commit = Commit(table, content_key, done, rows)
+                self._append_commit(commit)
+                return commit, False
         path = f"{self.location}/{table}/{content_key}-{uuid.uuid4().hex[:12]}"
         writer = df.write.mode("errorifexists")
         if partition_by:
