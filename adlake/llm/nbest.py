@@ -12,8 +12,10 @@ from __future__ import annotations
 import heapq
 import math
 import re
+from bisect import bisect
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -57,11 +59,13 @@ class Pieces:
 
     def _tables(self) -> None:
         """Pieces by fingerprint, for looking up many strings at once, and the filter that rules out most."""
-        names = sorted(self.ids)
+        names = sorted(self.ids, key=len)
+        letters = np.array(names, dtype=f"U{self.longest}").view(np.uint32).reshape(len(names), -1)
+        lengths = np.fromiter(map(len, names), np.int64, len(names))
         keys = np.zeros(len(names), np.uint64)
-        for i, name in enumerate(names):
-            for c in name:
-                keys[i] = _step(keys[i : i + 1], np.array([ord(c)], np.uint32))[0]
+        for at in range(self.longest):
+            more = np.searchsorted(lengths, at, side="right")
+            keys[more:] = _step(keys[more:], letters[more:, at])
         order = np.argsort(keys)
         self._keys = keys[order]
         self._key_scores = np.array([self.scores[n] for n in names], np.float32)[order]
@@ -182,34 +186,47 @@ def score_words(words: list[str], pieces: Pieces) -> tuple[np.ndarray, np.ndarra
     return best, best - second, ends
 
 
-class _Words(dict):
-    """Score, loss and best ids, as bytes, of words."""
+class _Words:
+    """What a task has learned about words: best score, loss of the second best, and best ids as bytes."""
 
     def __init__(self, pieces: Pieces):
-        super().__init__()
         self.pieces = pieces
+        self.scores: dict[str, float] = {}
+        self.losses: dict[str, float] = {}
+        self.ids: dict[str, bytes] = {}
+        self.id_bytes = {piece: np.int32(i).tobytes() for piece, i in pieces.ids.items()}
+        self.n_best = lru_cache(50_000)(pieces.n_best)
 
     def learn(self, words: set[str]) -> None:
         """Segment the words that are new, those of like length together."""
-        if len(self) > _REMEMBERED:
-            self.clear()
-        new = sorted((word for word in words if word not in self), key=len)
-        short = [word for word in new if len(word) <= _TOGETHER]
-        for word in new[len(short) :]:
+        if len(self.ids) > _REMEMBERED:
+            for known in (self.scores, self.losses, self.ids):
+                known.clear()
+        new = sorted(words.difference(self.ids), key=len)
+        short = bisect(new, _TOGETHER, key=len)
+        for word in new[short:]:
             (score, ids), *others = self.pieces.n_best(word, 2)
-            self[word] = score, score - others[0][0] if others else math.inf, np.array(ids, np.int32).tobytes()
-        for at in range(0, len(short), 8192):
-            some = short[at : at + 8192]
+            self.scores[word], self.losses[word] = score, score - others[0][0] if others else math.inf
+            self.ids[word] = np.array(ids, np.int32).tobytes()
+        for at in range(0, short, 8192):
+            some = new[at : min(at + 8192, short)]
             best, loss, ends = score_words(some, self.pieces)
+            self.scores.update(zip(some, best.tolist()))
+            self.losses.update(zip(some, loss.tolist()))
             of, cuts = np.nonzero(ends.T)
+            starts = np.where(np.append(-1, of[:-1]) == of, np.append(0, cuts[:-1]), 0)
+            found = [self._bytes(some[i][a:b]) for i, a, b in zip(of.tolist(), starts.tolist(), cuts.tolist())]
             bounds = np.searchsorted(of, np.arange(len(some) + 1)).tolist()
-            cuts = cuts.tolist()
-            for i, word in enumerate(some):
-                start, ids = 0, []
-                for end in cuts[bounds[i] : bounds[i + 1]]:
-                    ids.extend(self.pieces.ids_of(word[start:end]))
-                    start = end
-                self[word] = float(best[i]), float(loss[i]), np.array(ids, np.int32).tobytes()
+            self.ids.update((word, b"".join(found[a:b])) for word, a, b in zip(some, bounds, bounds[1:]))
+
+    def _bytes(self, piece: str) -> bytes:
+        return self.id_bytes.get(piece) or np.array(self.pieces.ids_of(piece), np.int32).tobytes()
+
+
+@lru_cache(1)
+def _words_of(model_path: str) -> _Words:
+    """Loaded once for all tasks that a worker runs."""
+    return _Words(Pieces(model_path))
 
 
 def split_words(text: str) -> list[str]:
@@ -217,16 +234,16 @@ def split_words(text: str) -> list[str]:
     return _WORDS.findall(SPACE + text.replace(" ", SPACE)) if text else []
 
 
-def alternatives(words: list[str], losses: np.ndarray, lengths: np.ndarray, pieces: Pieces, n: int) -> list[dict]:
+def alternatives(words: list[str], losses: np.ndarray, lengths: np.ndarray, known: _Words, n: int) -> list[dict]:
     """The second to ``n``-th best segmentation of a text, each as its loss and the replaced ranges of the best ids.
 
     A word outside the ``n - 1`` that lose least can't change in them, as each of those alone is better.
     """
-    few = np.argsort(losses, kind="stable")[: n - 1]
+    few = np.argpartition(losses, n - 1)[: n - 1] if len(losses) > n else np.arange(len(losses))
     starts = np.cumsum(lengths) - lengths
     ways: list[tuple[float, tuple]] = [(0.0, ())]
     for at in sorted(few.tolist()):
-        (top, _), *others = pieces.n_best(words[at], n)
+        (top, _), *others = known.n_best(words[at], n)
         options = [(0.0, ()), *((top - score, ((int(starts[at]), int(starts[at] + lengths[at]), ids),)) for score, ids in others)]
         ways = heapq.nsmallest(n, ((a + b, x + y) for a, x in ways for b, y in options), key=lambda way: way[0])
     return [{"loss": loss, "starts": [c[0] for c in way], "ends": [c[1] for c in way], "ids": [c[2] for c in way]} for loss, way in ways[1:]]
@@ -237,19 +254,19 @@ SCHEMA = "doc_id long, n_pieces int, score double, ids binary, alternatives arra
 
 
 def _segment(batches: Iterator[pa.RecordBatch], model_path: str, n: int) -> Iterator[pa.RecordBatch]:
-    pieces = Pieces(model_path)
-    known = _Words(pieces)
+    known = _words_of(model_path)
     for whole in batches:
         for at in range(0, whole.num_rows, 500):
             batch = whole.slice(at, 500)
             texts = [split_words(text or "") for text in batch.column(1).to_pylist()]
-            known.learn({word for text in texts for word in text})
+            known.learn(set(chain.from_iterable(texts)))
             rows = []
             for text in texts:
-                scores, losses, ids = zip(*map(known.__getitem__, text)) if text else ((), (), ())
+                ids = list(map(known.ids.__getitem__, text))
                 lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-                others = alternatives(text, np.array(losses), lengths, pieces, n) if text else []
-                rows.append((int(lengths.sum()), math.fsum(scores), b"".join(ids), others))
+                losses = np.fromiter(map(known.losses.__getitem__, text), np.float64, len(ids))
+                others = alternatives(text, losses, lengths, known, n)
+                rows.append((int(lengths.sum()), math.fsum(map(known.scores.__getitem__, text)), b"".join(ids), others))
             columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.float64(), pa.binary(), _ALTERNATIVES))]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "n_pieces", "score", "ids", "alternatives"])
 
