@@ -18,23 +18,26 @@ def _star(edges: DataFrame, name: str) -> DataFrame:
     return edges.join(least, "u")
 
 
+def _is_forest_of_stars(edges: DataFrame) -> bool:
+    """Whether every node has one link at most to a smaller node, and that one has none."""
+    below = edges.groupBy("u").agg((F.min("v") < F.max("v")).alias("several"))
+    ends = below.unionByName(edges.select(F.col("v").alias("u"), F.lit(None).cast("boolean").alias("several")))
+    odd = ends.groupBy("u").agg(F.max("several").alias("several"), F.count("several").alias("below"), F.count("*").alias("n"))
+    return odd.where("several OR (below > 0 AND n > below)").isEmpty()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of the undirected edges ``(u, v)``; the component is its smallest node.
 
     Edges with a null end and loops are ignored, repeated edges count once. An empty table gives no rows.
     """
     edges = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).where("u > v").distinct()
-    edges, before = stored(edges, "edges"), None
-    while True:
+    edges = stored(edges, "edges")
+    while not _is_forest_of_stars(edges):
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         large = _star(both, "large").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u > v").distinct()
-        large = stored(large, "large")
-        small = _star(large, "small")
+        small = _star(stored(large, "large"), "small")
         small = small.select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(small.select("u", F.col("m").alias("v")))
         edges = stored(small.where("u > v").distinct(), "small")
-        now = edges.agg(F.count("*"), F.countDistinct("u"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == before:
-            break
-        before = now
     roots = edges.select(F.col("v").alias("node")).distinct().withColumn("component", F.col("node"))
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(roots)

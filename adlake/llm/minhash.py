@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adlake.llm.common import stored
+from adlake.llm.common import likely_in, stored
 from adlake.llm.components import connected_components
 from adlake.llm.shingles import linked_groups, shingle_set
 
@@ -100,10 +100,10 @@ def near_duplicates(documents: DataFrame, percent: int = 80, block_bytes: int =
     shared = stored(banded.groupBy("band").agg(F.min("first_id").alias("v"), F.max("first_id").alias("last")).where("v < last").drop("last"), "shared-bands")
     near = stored(connected_components(banded.join(shared, "band").select(F.col("first_id").alias("u"), "v")), "neighbourhoods")
 
-    members = texts.withColumnRenamed("doc_id", "node").join(near, "node").withColumn("size", F.octet_length("text"))
+    members = likely_in(texts, near.select("node"), "doc_id").withColumnRenamed("doc_id", "node").join(near, "node").withColumn("size", F.octet_length("text"))
     members = stored(members, "members")
-    sizes = members.groupBy("component").agg(F.ceil(F.sum("size") / block_bytes).cast("int").alias("blocks"))
-    blocked = members.join(stored(sizes, "sizes"), "component").withColumn("own", F.pmod(F.hash("node"), "blocks"))
+    sizes = stored(members.groupBy("component").agg(F.ceil(F.sum("size") / block_bytes).cast("int").alias("blocks")), "sizes")
+    blocked = members.join(sizes, "component").withColumn("own", F.pmod(F.hash("node"), "blocks"))
     others = F.transform(
         F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: (b != F.col("own")) | (F.col("blocks") == 1)),
         lambda b: F.struct(F.least("own", b).alias("a"), F.greatest("own", b).alias("b")),

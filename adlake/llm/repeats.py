@@ -21,9 +21,11 @@ from pyspark.sql import functions as F
 from adlake.llm.common import stored
 from adlake.llm.words import Fingerprints
 
-#: Bytes of a trigger, one trigger in so many positions on average, and bytes of text after it that a
-#: phrase's strings share.
-TRIGGER, SPACING, AFTER = 16, 64, 100
+#: Bytes of a trigger, and one trigger in so many positions on average.
+TRIGGER, SPACING = 16, 64
+#: Bytes from the trigger on that a phrase's strings share, as shares of their length: those that start
+#: close before the trigger have more in common than those that start far from it.
+SHARED = (0.75, 0.125)
 #: Start positions handled at once, so that memory does not grow with the longest text.
 PIECE = 1 << 20
 
@@ -43,16 +45,20 @@ def _parse(data: np.ndarray, length: int) -> Iterator[tuple[int, Fingerprints, n
         prints = Fingerprints(piece, _VALUES)
         every = np.arange(len(piece) - TRIGGER + 1)
         triggers = np.flatnonzero(prints.of(every, every + TRIGGER) % np.uint64(SPACING) == 0)
-        triggers = triggers[triggers + AFTER <= len(piece)]
-        lows = np.maximum(np.concatenate([[0], triggers[:-1] + 1]) if len(triggers) else triggers, triggers + AFTER - length)
-        highs = np.minimum(triggers, n - 1)
-        some = lows <= highs
-        lows, highs, triggers = lows[some], highs[some], triggers[some]
+        before = np.concatenate([[-1], triggers[:-1]])[: len(triggers)]
+        found, reach = [], -1
+        for after in (max(TRIGGER, int(share * length)) for share in SHARED):
+            lows = np.maximum(before + 1, triggers + after - length)
+            highs = np.minimum(triggers - reach - 1, n - 1)
+            some = (lows <= highs) & (triggers + after <= len(piece))
+            found.append((lows[some], highs[some], prints.of(triggers[some], triggers[some] + after)))
+            reach = length - after
+        lows, highs, first = map(np.concatenate, zip(*found))
         near = np.zeros(n + 1, np.int8)
-        near[lows] += 1
-        near[highs + 1] -= 1
+        np.add.at(near, lows, 1)
+        np.add.at(near, highs + 1, -1)
         alone = np.flatnonzero(np.cumsum(near[:-1]) == 0)
-        first = np.concatenate([prints.of(triggers, triggers + AFTER), prints.of(alone, alone + length // 2)])
+        first = np.concatenate([first, prints.of(alone, alone + length // 2)])
         lows, highs = np.concatenate([lows, alone]), np.concatenate([highs, alone])
         yield at, prints, lows, highs, first, prints.of(lows, highs + length)
 
