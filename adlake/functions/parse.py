@@ -63,7 +63,7 @@ def parse_timestamp(c: Column | str) -> Column:
         (F.substring(suffix, 2, 2).try_cast("int") * 60 + offset_minutes)
         * F.when(F.substring(suffix, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1)),
     ).otherwise(F.lit(0))
-    valid = c.rlike(_TIMESTAMP_PATTERN) & (F.coalesce(offset_minutes, F.lit(0)) < 60)
+    valid = c.rlike(_TIMESTAMP_PATTERN) & (F.when(has_offset, offset_minutes).otherwise(0) < 60)
     shift = F.make_dt_interval(F.lit(0), F.lit(0), offset, F.lit(0))
     return F.when(valid, body.try_cast("timestamp_ntz") - shift)
 

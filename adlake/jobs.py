@@ -19,7 +19,6 @@ from adlake.functions.headers import canonical_name, clean_names
 from adlake.functions.parse import parse_click_flag, parse_dotted_date, parse_timestamp
 from adlake.operators.contract import (
     TARGETS,
-    UnknownColumn,
     align_plan,
     key_violations as key_check,
     length_violations as length_check,
@@ -59,12 +58,12 @@ def checked_write(spark: SparkSession, table: str, rows: DataFrame, checks: Data
     """
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        found = checks.limit(1000).collect()
+        found = R.report_violations(checks)
         if found:
-            log.error("%s rejected: %s", table, "; ".join(f"{r.check} {r.column_name}={r.detail!r} x{r.rows}" for r in found))
+            log.error("%s rejected: %s", table, found)
             return _empty(spark, table)
         store = TableStore(spark, location or fresh_location(spark, table))
-        commit, _ = store.replace(table, rows, f"{table}-load", resume=location is not None)
+        commit, _ = store.replace(table, rows, f"{table}-load", resume=False)
         return spark.read.parquet(commit.path)
     finally:
         rows.unpersist()
@@ -271,17 +270,13 @@ def key_violations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def align_columns(spark: SparkSession, root: str) -> DataFrame:
-    """Where each target column of each load comes from: input, default or missing."""
+    """Where each target column of each load comes from: input, default or missing; an unknown column raises."""
     rows = []
     for table, export in LOAD_SOURCES.items():
         produced = list(read_export(spark, root, export).columns)
         if table == "cd_campaign":
             produced += ["impressions", "clicks", "calculated_cpm", "calculated_cpc"]
-        try:
-            plan = align_plan(TARGETS[table], produced)
-        except UnknownColumn as err:
-            log.error("%s", err)
-            continue
+        plan = align_plan(TARGETS[table], produced)
         rows += [(table, pos, name, source) for pos, name, source in plan]
     return spark.createDataFrame(rows, "table_name string, position int, column_name string, source string")
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import logging
+from urllib.parse import unquote
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,7 @@ from adlake.operators.contract import (
     resolve_run_date,
 )
 from adlake.plans.loads import IMPRESSION_KEY, build_loads, typed_impressions
+from adlake.session import fresh_location
 from adlake.sources.raw import LOAD_SOURCES, read_exports
 from adlake.sources.tables import TableStore
 
@@ -91,21 +93,33 @@ def check_all(raw: dict[str, DataFrame], run_date=None) -> DataFrame:
         known = {c.lower() for c in TARGETS[table].column_names}
         column_rows += [(table, "column", c, c, 1) for c in produced if c.lower() not in known]
     checks = spark.createDataFrame(column_rows, VIOLATION_SCHEMA)
-    if column_rows:
-        return checks
     for load in build_loads(raw, run_date).values():
         checks = checks.unionByName(load.all_checks())
     return checks
 
 
 def content_key(raw: dict[str, DataFrame], run_date: dt.date) -> str:
-    """Names one refresh: its input files and load date. A rerun with the same inputs and date
-    gets the same key, which is how a restarted refresh recognises targets it already wrote."""
-    files = sorted(f for df in raw.values() for f in df.inputFiles())
+    """Names one refresh: its input files, with their sizes and times of change, and its load date.
+    A rerun with the same inputs and date gets the same key, which is how a restarted refresh
+    recognises targets it already wrote; a corrected file under the same name gives another key."""
+    paths = sorted({unquote(f) for df in raw.values() for f in df.inputFiles()})
+    spark = next(iter(raw.values())).sparkSession
+    found = spark.read.format("binaryFile").load(paths).select("path", "length", F.col("modificationTime").cast("double")).collect() if paths else []
+    files = sorted(f"{path} {size} {changed}" for path, size, changed in found)
     digest = hashlib.sha256("\n".join([run_date.isoformat(), *files]).encode()).hexdigest()[:16]
     return f"{run_date.isoformat()}-{digest}"
 
 
+def report_violations(problems: DataFrame) -> str:
+    """Write all violations to the shared folder; their counts for each table, column and check, and the
+    folder, as one line. Empty if there are none."""
+    path = fresh_location(problems.sparkSession, "violations")
+    problems.write.parquet(path)
+    stored = problems.sparkSession.read.schema(problems.schema).parquet(path)
+    counts = stored.groupBy("table_name", "column_name", "check").count().orderBy("table_name", "column_name", "check").collect()
+    return "; ".join(f"{r.table_name}.{r.column_name} {r.check} x{r['count']}" for r in counts) + f"; listed in {path}" if counts else ""
+
+
 def full_refresh(
     spark: SparkSession,
     root: str,
@@ -115,7 +129,7 @@ def full_refresh(
     """Run the six loads from the exports under ``root`` into targets under ``location``.
 
     Each export is read once. All loads are checked before the first write; any violation raises
-    :class:`LoadRejected` naming every violation, and no target changes. Otherwise each target's rows
+    :class:`LoadRejected` with their counts and the folder that lists each, and no target changes. Otherwise each target's rows
     are replaced in order. Returns ``(table_name, rows_written)`` per target. Rerunning with the same
     inputs and date (for instance after a stop part-way) completes the refresh without writing any
     target twice, so targets end as after one uninterrupted run.
@@ -154,14 +168,13 @@ def full_refresh(
     for table in TARGET_ORDER:
         checks = loads[table].all_checks()
         problems = checks if problems is None else problems.unionByName(checks)
-    found = problems.limit(1000).collect()
+    found = report_violations(problems)
     counts = {t: persisted[t].count() for t in TARGET_ORDER}
     _log_stages(raw, counts)
     if found:
         for df in persisted.values():
             df.unpersist()
-        detail = "; ".join(f"{r.table_name}.{r.column_name} {r.check} {r.detail!r} x{r.rows}" for r in found)
-        raise LoadRejected(f"refresh rejected, nothing written: {detail}")
+        raise LoadRejected(f"refresh rejected, nothing written: {found}")
 
     written = []
     for table in TARGET_ORDER:
