@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from adlake.functions.headers import canonical_name, clean_names
 from adlake.functions.parse import parse_click_flag, parse_dotted_date, parse_timestamp
+from adlake.operators.clean import require_keys
 from adlake.operators.contract import (
     TARGETS,
     align_plan,
@@ -348,6 +349,11 @@ def frequency_distribution(spark: SparkSession, root: str) -> DataFrame:
     return P.frequency_distribution(_facts(spark, root, "campaign_id", "user_id"))
 
 
+def frequency_capped_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Users and impressions of each campaign under frequency caps of one to ten."""
+    return P.frequency_capped_reach(_facts(spark, root, "campaign_id", "user_id"))
+
+
 def top_banners_per_campaign(spark: SparkSession, root: str) -> DataFrame:
     return P.top_banners_per_campaign(_facts(spark, root, "campaign_id", "banner_id", "is_clicked"), 3)
 
@@ -496,7 +502,9 @@ def campaign_reach_approx(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_reach_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct users shown any banner per UTC day."""
-    sketches = K.reach_sketches(_facts(spark, root, "user_id", "event_timestamp"), [F.to_date("event_timestamp").alias("event_date")])
+    # User and time are both part of an impression's key, so repeated rows change no day's set of users.
+    shown = require_keys(L.typed_impressions(read_export(spark, root, "banner_shows")), "user_id")
+    sketches = K.reach_sketches(shown, [F.to_date("event_timestamp").alias("event_date")])
     return K.reach_estimate(sketches, ["event_date"])
 
 

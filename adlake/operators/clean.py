@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from adlake.functions.headers import canonical_names, clean_names
 
@@ -41,6 +42,11 @@ class Order:
         value = -c.cast("long") if self.descending else c
         return F.struct(c.isNull().alias("n"), value.alias("v"))
 
+    def restored(self, rank: str, df: DataFrame) -> Column:
+        """The column's value, read back from its ``rank``."""
+        value = F.col(f"{rank}.v")
+        return (-value).cast(df.schema[self.column].dataType) if self.descending else value
+
 
 def asc(column: str) -> Order:
     return Order(column)
@@ -62,8 +68,9 @@ def best_row_per_key(
 
     Rows that tie on every ``order`` term must be equal in their other columns for the result to be
     fixed, so callers list every non-key column they care about. This is a grouped ``min`` over a
-    struct of the sort terms and the payload, so Spark combines duplicates on the map side before the
-    shuffle: a key holding a large share of the rows is reduced to one row per task early.
+    struct of the sort terms and the other columns, so Spark combines duplicates on the map side before
+    the shuffle: a key holding a large share of the rows is reduced to one row per task early. Columns
+    that rank rows are read back from their rank, so the shuffle carries each column once.
     ``count_as`` adds the number of input rows each survivor stands for; ``extra`` adds further
     aliased aggregates over each key's rows, computed in the same pass.
     """
@@ -71,16 +78,20 @@ def best_row_per_key(
     if not payload:
         counted = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_as)) if count_as else df.select(*keys).distinct()
         return counted
-    ranked = F.struct(
-        *[o.rank().alias(f"r{i}") for i, o in enumerate(order)],
-        F.struct(*[F.col(c) for c in payload]).alias("row"),
-    )
+    values = {
+        o.column: o.restored(f"_best.r{i}", df)
+        for i, o in enumerate(order)
+        if o.column in payload and (not o.descending or isinstance(df.schema[o.column].dataType, IntegralType))
+    }
+    others = [c for c in payload if c not in values]
+    ranked = F.struct(*[o.rank().alias(f"r{i}") for i, o in enumerate(order)], *[F.col(c).alias(f"c{i}") for i, c in enumerate(others)])
+    values |= {c: F.col(f"_best.c{i}") for i, c in enumerate(others)}
     aggs = [F.min(ranked).alias("_best")]
     if count_as:
         aggs.append(F.count(F.lit(1)).alias(count_as))
     aggs += list(extra)
     out = df.groupBy(*keys).agg(*aggs)
-    cols = [F.col(k) for k in keys] + [F.col(f"_best.row.{c}").alias(c) for c in payload]
+    cols = [F.col(k) for k in keys] + [values[c].alias(c) for c in payload]
     if count_as:
         cols.append(F.col(count_as))
     extra_names = [c for c in out.columns if c not in keys and c not in ("_best", count_as)]

@@ -78,7 +78,7 @@ def action_item_counts(actions: DataFrame) -> DataFrame:
     """
     items = actions.select("user_id", F.array_sort(action_items("actions")).alias("items"))
     exploded = items.select("user_id", "items", F.posexplode("items").alias("pos", "item"))
-    first = (F.col("pos") == 0) | (F.element_at("items", F.col("pos")) != F.col("item"))
+    first = (F.col("pos") == 0) | (F.get("items", F.col("pos") - 1) != F.col("item"))
     return exploded.groupBy("item").agg(
         F.count_if(first).alias("sessions"),
         F.count(F.lit(1)).alias("occurrences"),

@@ -386,5 +386,3 @@ WHERE NOT EXISTS (SELECT 1 FROM ({_USER_ROWS}) d GROUP BY user_id HAVING count(*
   AND NOT EXISTS (SELECT 1 FROM ({_USER_ROWS}) d
                   WHERE length(rtrim(user_id)) > 50 OR length(rtrim(segment)) > 50 OR length(rtrim(tariff)) > 50)
 """
-
-TYPED_IMPRESSIONS_ROWS = TYPED_IMPRESSIONS

@@ -163,12 +163,6 @@ def campaign_rows(metrics: DataFrame) -> DataFrame:
     )
 
 
-def campaign_performance(raw_campaigns: DataFrame, fact: DataFrame, run_date: dt.date | str | None = None) -> DataFrame:
-    """Per campaign: budget and dates with all-time impressions, clicks, CPM and CPC."""
-    metrics = campaign_metrics(distinct_campaigns(raw_campaigns), fact)
-    return to_target(campaign_rows(metrics), TARGETS["cd_campaign"], run_date)
-
-
 def campaign_amount_check(metrics: DataFrame) -> DataFrame:
     return amount_violations(metrics, "cd_campaign", "campaign_id", ["daily_budget", "cpm", "cpc"])
 

@@ -18,9 +18,3 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_location(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared folder, for one job run's outputs."""
     return f"{shared_dir(spark)}/adlake/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point ``SparkContext.checkpoint`` at the shared folder, so ``DataFrame.checkpoint`` cuts lineage there."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/adlake/rdd-checkpoints")

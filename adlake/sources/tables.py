@@ -64,17 +64,6 @@ class TableStore:
             raise LookupError(f"table {table!r} has no committed rows under {self.location}")
         return self.spark.read.parquet(commit.path)
 
-    def _committed_attempt(self, table: str, content_key: str) -> str | None:
-        """A finished write folder for this content key, if an earlier run left one."""
-        pattern = f"{self.location}/{table}/{content_key}-*/_SUCCESS"
-        try:
-            found = self.spark.read.format("binaryFile").load(pattern).select("path").orderBy("path").limit(1).collect()
-        except AnalysisException:
-            return None
-        if not found:
-            return None
-        return found[0].path.rsplit("/_SUCCESS", 1)[0]
-
     def _append_commit(self, commit: Commit) -> None:
         record = [(commit.table_name, commit.content_key, commit.path, commit.rows, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
         self.spark.createDataFrame(record, COMMIT_SCHEMA).coalesce(1).write.mode("append").json(self.commits_path)
@@ -84,20 +73,13 @@ class TableStore:
     ) -> tuple[Commit, bool]:
         """Make ``df`` the rows of ``table``. Returns the commit and whether rows were written now.
 
-        Replacing with the same content key again only re-points the table at the folder written
-        before (when needed), so repeating a load changes nothing. ``resume=False`` skips looking for
-        earlier writes, for a store the caller has just created.
+        If the table's rows were last written under the same content key, nothing is written again.
+        ``resume=False`` always writes.
         """
         if resume:
             current = self.current_commit(table)
             if current is not None and current.content_key == content_key:
                 return current, False
-            done = self._committed_attempt(table, content_key)
-            if done is not None:
-                rows = self.spark.read.parquet(done).count()
-                commit = Commit(table, content_key, done, rows)
-                self._append_commit(commit)
-                return commit, False
         path = f"{self.location}/{table}/{content_key}-{uuid.uuid4().hex[:12]}"
         writer = df.write.mode("errorifexists")
         if partition_by:
