@@ -36,6 +36,7 @@ from adlake.plans import attribution as A
 from adlake.plans import incremental as I
 from adlake.plans import quality as Q
 from adlake.plans import loads as L
+from adlake.plans import planning as N
 from adlake.plans import reports as P
 from adlake.plans import refresh as R
 from adlake.session import fresh_location
@@ -80,6 +81,8 @@ def _facts(spark: SparkSession, root: str, *columns: str) -> DataFrame:
 
 
 _REACH = ("campaign_id", "user_id", "is_clicked")
+#: First and last day of the exports, the default period of reports on one.
+PERIOD = (dt.date(2024, 3, 1), dt.date(2024, 5, 31))
 
 
 # --- headers ------------------------------------------------------------------------------------
@@ -349,9 +352,37 @@ def frequency_distribution(spark: SparkSession, root: str) -> DataFrame:
     return P.frequency_distribution(_facts(spark, root, "campaign_id", "user_id"))
 
 
+def _written(rows: DataFrame, name: str) -> DataFrame:
+    """Rows that a report reads several times, written once to the shared folder."""
+    path = fresh_location(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def frequency_capped_reach(spark: SparkSession, root: str) -> DataFrame:
-    """Users and impressions of each campaign under frequency caps of one to ten."""
-    return P.frequency_capped_reach(_facts(spark, root, "campaign_id", "user_id"))
+    """Users and impressions each campaign keeps if users are shown at most one to ten impressions in all."""
+    return N.frequency_capped_reach(_written(_facts(spark, root, "campaign_id", "user_id", "event_timestamp", "banner_id", "is_clicked"), "capped-reach"))
+
+
+def budget_pacing(spark: SparkSession, root: str, first: dt.date = PERIOD[0], last: dt.date = PERIOD[1]) -> DataFrame:
+    """Each campaign's impressions per day against its even share, to flag under- and over-delivery."""
+    return N.budget_pacing(L.distinct_campaigns(read_export(spark, root, "ad_campaigns")), _facts(spark, root, "campaign_id", "event_timestamp"), first, last)
+
+
+def invalid_traffic(spark: SparkSession, root: str) -> DataFrame:
+    """Per campaign, traffic of users who click far more often than chance allows."""
+    return N.invalid_traffic(_written(N.user_clicks(_facts(spark, root, *_REACH)), "user-clicks"))
+
+
+def acquisition_cost(spark: SparkSession, root: str, first: dt.date = PERIOD[0], last: dt.date = PERIOD[1]) -> DataFrame:
+    """Per campaign, what its budget paid for each first order that its impressions led to."""
+    campaigns = L.distinct_campaigns(read_export(spark, root, "ad_campaigns"))
+    return N.acquisition_cost(campaigns, _facts(spark, root, "campaign_id", "user_id", "event_timestamp"), _actions(spark, root), first, last)
+
+
+def install_retention(spark: SparkSession, root: str, last: dt.date = PERIOD[1]) -> DataFrame:
+    """Per install day, the share of new users who come back on each of the next thirty days."""
+    return N.install_retention(_installs(spark, root), _actions(spark, root), last)
 
 
 def top_banners_per_campaign(spark: SparkSession, root: str) -> DataFrame:

@@ -386,3 +386,58 @@ WHERE NOT EXISTS (SELECT 1 FROM ({_USER_ROWS}) d GROUP BY user_id HAVING count(*
   AND NOT EXISTS (SELECT 1 FROM ({_USER_ROWS}) d
                   WHERE length(rtrim(user_id)) > 50 OR length(rtrim(segment)) > 50 OR length(rtrim(tariff)) > 50)
 """
+
+_PERIOD_CAMPAIGNS = f"""
+SELECT campaign_id, daily_budget, greatest(COALESCE(start_date, DATE '2024-03-01'), DATE '2024-03-01') AS a,
+       least(COALESCE(end_date, DATE '2024-05-31'), DATE '2024-05-31') AS b
+FROM ({DISTINCT_ON_KEY}) d WHERE campaign_id IS NOT NULL
+"""
+
+BUDGET_PACING = f"""
+WITH days AS (SELECT campaign_id, daily_budget, CAST(unnest(generate_series(a, b, INTERVAL 1 DAY)) AS DATE) AS event_date FROM ({_PERIOD_CAMPAIGNS}) c WHERE a <= b),
+shown AS (SELECT campaign_id, CAST(event_timestamp AS DATE) AS event_date, count(*) AS n FROM ({FACT_ROWS}) f GROUP BY 1, 2),
+paced AS (SELECT d.*, COALESCE(s.n, 0) AS impressions FROM days d LEFT JOIN shown s USING (campaign_id, event_date)),
+shares AS (SELECT *, CAST(sum(impressions) OVER w AS BIGINT) AS total, count(*) OVER w AS k FROM paced WINDOW w AS (PARTITION BY campaign_id))
+SELECT campaign_id, event_date, daily_budget, impressions, total / k AS expected,
+       CASE WHEN impressions = 0 OR impressions * k * 10 < total * 8 THEN 'under' WHEN impressions * k * 10 > total * 12 THEN 'over' ELSE 'on' END AS status,
+       CASE WHEN impressions > 0 THEN daily_budget * 1000 / impressions ELSE 0.0 END AS cpm
+FROM shares
+"""
+
+FREQUENCY_CAPPED_REACH = f"""
+WITH placed AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY event_timestamp NULLS LAST, banner_id NULLS LAST) AS place FROM ({FACT_ROWS}) f)
+SELECT campaign_id, CAST(cap AS INTEGER) AS cap, count(DISTINCT CASE WHEN place <= cap THEN user_id END) AS users,
+       count(CASE WHEN place <= cap THEN 1 END) AS impressions, CAST(COALESCE(sum(CASE WHEN place <= cap THEN is_clicked END), 0) AS BIGINT) AS clicks
+FROM placed CROSS JOIN range(1, 11) caps(cap) GROUP BY 1, 2
+"""
+
+INVALID_TRAFFIC = f"""
+WITH f AS MATERIALIZED (SELECT campaign_id, user_id, CASE WHEN is_clicked > 0 THEN 1 ELSE 0 END AS c FROM ({FACT_ROWS}) r),
+suspects AS (
+  SELECT user_id FROM f, (SELECT avg(c) AS p FROM f) GROUP BY user_id, p
+  HAVING count(*) >= 30 AND sum(c) > count(*) * p + 5 * sqrt(count(*) * p * (1 - p)))
+SELECT campaign_id, count(*) AS impressions, CAST(sum(c) AS BIGINT) AS clicks, count(s.user_id) AS suspect_impressions,
+       CAST(COALESCE(sum(CASE WHEN s.user_id IS NOT NULL THEN c END), 0) AS BIGINT) AS suspect_clicks, count(DISTINCT s.user_id) AS suspect_users
+FROM f LEFT JOIN suspects s USING (user_id) GROUP BY 1
+"""
+
+ACQUISITION_COST = f"""
+WITH o AS (
+  SELECT user_id, min(session_start) AS t FROM ({_ACTION_ROWS}) a WHERE list_contains({_ITEMS}, 'первый заказ') GROUP BY 1
+  HAVING CAST(min(session_start) AS DATE) BETWEEN DATE '2024-03-01' AND DATE '2024-05-31'),
+led AS (SELECT f.campaign_id, 1.0 / count(*) OVER (PARTITION BY f.user_id) AS credit
+  FROM ({FACT_ROWS}) f JOIN o ON f.user_id = o.user_id AND f.event_timestamp BETWEEN o.t - INTERVAL 30 DAY AND o.t),
+c AS (SELECT campaign_id, CAST(greatest(b - a + 1, 0) AS BIGINT) AS days, daily_budget FROM ({_PERIOD_CAMPAIGNS}) p),
+s AS (SELECT c.campaign_id, days, daily_budget * days AS spend, CAST(COALESCE(sum(credit), 0) AS DOUBLE) AS orders
+  FROM c LEFT JOIN led USING (campaign_id) GROUP BY 1, 2, 3)
+SELECT *, CASE WHEN orders > 0 THEN spend / orders ELSE 0.0 END AS cost_per_order FROM s
+"""
+
+INSTALL_RETENTION = f"""
+WITH new AS (SELECT user_id, CAST(min(install_timestamp) AS DATE) AS install_date FROM ({_INSTALL_ROWS}) i GROUP BY 1 HAVING min(install_timestamp) IS NOT NULL),
+grid AS (SELECT install_date, CAST(day AS INTEGER) AS day, count(*) AS users FROM new CROSS JOIN range(0, 31) d(day)
+  WHERE install_date + CAST(day AS INTEGER) <= DATE '2024-05-31' GROUP BY 1, 2),
+back AS (SELECT install_date, CAST(session_start AS DATE) - install_date AS day, count(DISTINCT user_id) AS active
+  FROM new JOIN ({_ACTION_ROWS}) a USING (user_id) GROUP BY 1, 2)
+SELECT install_date, day, users, COALESCE(active, 0) AS active, COALESCE(active, 0) / users AS retention FROM grid LEFT JOIN back USING (install_date, day)
+"""

@@ -9,7 +9,6 @@ across many tasks. Text values are grouped exactly as stored: no trimming or cas
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -108,23 +107,6 @@ def frequency_distribution(fact: DataFrame) -> DataFrame:
     return per_user.groupBy("campaign_id", "shows").agg(F.count(F.lit(1)).alias("users"))
 
 
-def frequency_capped_reach(fact: DataFrame, caps: Sequence[int] = range(1, 11)) -> DataFrame:
-    """What each campaign would have delivered, had every user seen it at most ``cap`` times.
-
-    For each campaign and cap: all ``users`` reached, the ``capped_users`` who saw more than the cap, the
-    ``impressions`` left under it and those ``saved``. The caps multiply the distribution of frequencies,
-    which is small, not the impressions.
-    """
-    shows, cap = F.col("shows"), F.col("cap")
-    capped = frequency_distribution(fact).withColumn("cap", F.explode(F.array(*[F.lit(n) for n in caps])))
-    return capped.groupBy("campaign_id", "cap").agg(
-        F.sum("users").alias("users"),
-        F.sum(F.when(shows > cap, F.col("users")).otherwise(0)).alias("capped_users"),
-        F.sum(F.least(shows, cap) * F.col("users")).alias("impressions"),
-        F.sum(F.greatest(shows - cap, F.lit(0)) * F.col("users")).alias("saved"),
-    )
-
-
 def top_banners_per_campaign(fact: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` best-clicked banners of each campaign (then most shown, then smallest id).
 

@@ -8,7 +8,7 @@ from adlake.operators.clean import asc, best_row_per_key, desc
 from adlake.operators.contract import LoadRejected
 from adlake.plans import incremental
 from adlake.plans.loads import impressions_fact
-from adlake.plans.reports import frequency_capped_reach
+from adlake.plans.planning import frequency_capped_reach
 from adlake.sources import jdbc
 
 COLUMNS = "banner_id string, campaign_id string, user_id string, event_timestamp string, placement string, device_type string, os string, geo string, is_clicked string"
@@ -75,9 +75,11 @@ def test_survivors_keep_every_column(spark):
     assert sorted(map(tuple, kept.collect())) == [("a", 3, "y", 1.5), ("b", None, None, None)]
 
 
-def test_capped_frequencies(spark):
-    fact = spark.createDataFrame([("C1", "U1")] * 3 + [("C1", "U2")], "campaign_id string, user_id string")
-    assert sorted(map(tuple, frequency_capped_reach(fact, [1, 2, 3]).collect())) == [("C1", 1, 2, 1, 2, 2), ("C1", 2, 2, 1, 3, 1), ("C1", 3, 2, 0, 4, 0)]
+def test_frequency_caps_count_over_all_campaigns(spark):
+    rows = [("C1", "U1", 1, "B1", 1), ("C2", "U1", 2, "B1", 0), ("C1", "U1", 2, "B2", None), ("C3", "U1", None, "B1", 1), ("C1", "U2", 5, "B1", 0)]
+    fact = spark.createDataFrame(rows, "campaign_id string, user_id string, event_timestamp int, banner_id string, is_clicked int")
+    found = sorted(map(tuple, frequency_capped_reach(fact, [1, 3]).collect()))
+    assert found == [("C1", 1, 2, 2, 1), ("C1", 3, 2, 3, 1), ("C2", 1, 0, 0, 0), ("C2", 3, 1, 1, 0), ("C3", 1, 0, 0, 0), ("C3", 3, 0, 0, 0)]
 
 
 @pytest.mark.parametrize("mode, attempts", [("overwrite", 2), ("append", 1)])

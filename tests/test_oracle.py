@@ -46,6 +46,11 @@ CASES = {
     "campaign_ctr": (jobs.campaign_ctr, Q.CAMPAIGN_CTR),
     "installs_fact": (jobs.installs_fact, Q.INSTALLS_FACT),
     "actions_fact": (jobs.actions_fact, Q.ACTIONS_FACT),
+    "frequency_capped_reach": (jobs.frequency_capped_reach, Q.FREQUENCY_CAPPED_REACH),
+    "budget_pacing": (jobs.budget_pacing, Q.BUDGET_PACING),
+    "invalid_traffic": (jobs.invalid_traffic, Q.INVALID_TRAFFIC),
+    "acquisition_cost": (jobs.acquisition_cost, Q.ACQUISITION_COST),
+    "install_retention": (jobs.install_retention, Q.INSTALL_RETENTION),
     "user_dimension": (jobs.user_dimension, Q.USER_DIMENSION),
 }
 
