@@ -20,6 +20,7 @@ from adlake.functions.parse import parse_click_flag, parse_dotted_date, parse_ti
 from adlake.operators.clean import require_keys
 from adlake.operators.contract import (
     TARGETS,
+    LoadRejected,
     align_plan,
     key_violations as key_check,
     length_violations as length_check,
@@ -53,14 +54,17 @@ def _empty(spark: SparkSession, target: str) -> DataFrame:
     return spark.createDataFrame([], TARGETS[target].schema())
 
 
-def checked_write(spark: SparkSession, table: str, rows: DataFrame, checks: DataFrame, location: str | None = None) -> DataFrame:
-    """Check a load, then replace its target; a rejected load writes nothing and returns no rows.
+def checked_write(spark: SparkSession, table: str, rows: DataFrame, checks: DataFrame, location: str | None = None, strict: bool = False) -> DataFrame:
+    """Check a load, then replace its target; a rejected load writes nothing and returns no rows, or
+    raises :class:`LoadRejected` if ``strict``.
 
     The rows are persisted first, so the checks and the write share one computation of the load.
     """
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         found = R.report_violations(checks)
+        if found and strict:
+            raise LoadRejected(f"{table} rejected, nothing written: {found}")
         if found:
             log.error("%s rejected: %s", table, found)
             return _empty(spark, table)
@@ -212,14 +216,14 @@ def banner_dimension(spark: SparkSession, root: str, run_date=None, location: st
     return checked_write(spark, "cd_banner", rows, violations(rows, TARGETS["cd_banner"]), location)
 
 
-def _checked_campaigns(spark: SparkSession, metrics: DataFrame, run_date, location: str | None) -> DataFrame:
+def _checked_campaigns(spark: SparkSession, metrics: DataFrame, run_date, location: str | None, strict: bool = False) -> DataFrame:
     """Check and write campaign rows; the unrounded metrics (one row per campaign) are persisted so
     the amount check, the stored rows and the write share one pass over the impressions."""
     metrics = metrics.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rows = L.to_target(L.campaign_rows(metrics), TARGETS["cd_campaign"], run_date)
         checks = violations(rows, TARGETS["cd_campaign"]).unionByName(L.campaign_amount_check(metrics))
-        return checked_write(spark, "cd_campaign", rows, checks, location)
+        return checked_write(spark, "cd_campaign", rows, checks, location, strict)
     finally:
         metrics.unpersist()
 
@@ -634,6 +638,37 @@ def incremental_refresh(spark: SparkSession, root: str, run_date=NEXT_LOAD) -> D
     return _checked_campaigns(spark, L.campaign_metrics(I.upsert_campaigns(current, changes), merged), run_date, None)
 
 
+def refresh_and_merge(spark: SparkSession, root: str, first_load: dt.date = FIRST_LOAD, run_date: dt.date = NEXT_LOAD, location: str | None = None) -> DataFrame:
+    """Fill the six targets, then merge the next impressions and campaigns into the stored tables.
+
+    Returns, per target, the rows refreshed and those inserted, updated and left unchanged by the merge.
+    The counts of the fact come from its load dates, so a run that was stopped and started again reports
+    what an uninterrupted one does; ``run_date`` must therefore be later than ``first_load``. A rejected
+    delivery raises :class:`LoadRejected` and leaves its target as it was.
+    """
+    if run_date <= first_load:
+        raise ValueError("the merge must have a later load date than the refresh")
+    location = location or fresh_location(spark, "targets")
+    refreshed = {r.table_name: r.rows_written for r in R.full_refresh(spark, root, location, first_load).collect()}
+    store = TableStore(spark, location)
+    path = store.current_commit("fct_banners").path
+    I.merge_into_fact(spark, path, read_export(spark, root, "banner_shows_next"), f"{location}/merges/{path.rsplit('/', 1)[-1]}", run_date)
+    fact = spark.read.parquet(path)
+    stored = fact.agg(F.count("*").alias("total"), F.count_if(F.col("processing_date") == F.lit(run_date)).alias("changed")).first()
+
+    before = store.read("cd_campaign")
+    campaigns = I.upsert_campaigns(*[L.distinct_campaigns(read_export(spark, root, t)) for t in ("ad_campaigns", "campaign_changes")])
+    after = _checked_campaigns(spark, L.campaign_metrics(campaigns, fact), run_date, location, strict=True)
+    values = [c for c in after.columns if c not in ("campaign_id", "processing_date")]
+    both = after.select("campaign_id", F.struct(*values).alias("new")).join(before.select("campaign_id", F.struct(*values).alias("old")), "campaign_id", "left")
+    upserted = both.agg(F.count_if(F.col("old").isNull()).alias("inserted"), F.count_if(F.col("old") != F.col("new")).alias("updated")).first()
+
+    inserted = {"fct_banners": stored.total - refreshed["fct_banners"], "cd_campaign": upserted.inserted}
+    updated = {"fct_banners": stored.changed - inserted["fct_banners"], "cd_campaign": upserted.updated}
+    rows = [(t, n, inserted.get(t, 0), updated.get(t, 0), n - updated.get(t, 0), n + inserted.get(t, 0)) for t, n in refreshed.items()]
+    return spark.createDataFrame(rows, "table_name string, refreshed bigint, inserted bigint, updated bigint, unchanged bigint, total bigint")
+
+
 # --- models ---------------------------------------------------------------------------------------------------
 
 

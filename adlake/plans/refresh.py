@@ -120,6 +120,14 @@ def report_violations(problems: DataFrame) -> str:
     return "; ".join(f"{r.table_name}.{r.column_name} {r.check} x{r['count']}" for r in counts) + f"; listed in {path}" if counts else ""
 
 
+def _replace(store: TableStore, table: str, rows: DataFrame, key: str):
+    """Write one target; impressions by event date, so that a later delivery rewrites only the dates it touches."""
+    if table != "fct_banners":
+        return store.replace(table, rows, key)[0]
+    dated = rows.withColumn("event_date", F.to_date("event_timestamp")).repartitionByRange("event_date", "user_id")
+    return store.replace(table, dated, key, ["event_date"])[0]
+
+
 def full_refresh(
     spark: SparkSession,
     root: str,
@@ -146,7 +154,7 @@ def full_refresh(
         loads = build_loads(raw, day)
         written = []
         for table in TARGET_ORDER:
-            commit = done.get(table) or store.replace(table, loads[table].rows, key)[0]
+            commit = done.get(table) or _replace(store, table, loads[table].rows, key)
             written.append((table, commit.rows))
         return spark.createDataFrame(written, "table_name string, rows_written bigint")
 
@@ -178,7 +186,7 @@ def full_refresh(
 
     written = []
     for table in TARGET_ORDER:
-        commit, _ = store.replace(table, persisted[table], key)
+        commit = _replace(store, table, persisted[table], key)
         written.append((table, commit.rows))
         log.info("wrote %s: %d rows to %s", table, commit.rows, commit.path)
     for df in persisted.values():

@@ -1,15 +1,18 @@
 """Merging deliveries into the stored fact, writing to relational targets, and frequency caps, on rows made up here."""
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 
+from adlake import jobs
 from adlake.operators.clean import asc, best_row_per_key, desc
 from adlake.operators.contract import LoadRejected
 from adlake.plans import incremental
 from adlake.plans.loads import impressions_fact
 from adlake.plans.planning import frequency_capped_reach
 from adlake.sources import jdbc
+from adlake.sources.tables import TableStore
 
 COLUMNS = "banner_id string, campaign_id string, user_id string, event_timestamp string, placement string, device_type string, os string, geo string, is_clicked string"
 
@@ -68,6 +71,22 @@ def test_delivery_with_overlong_text_changes_nothing(spark, fact, scratch):
     assert merged(spark, fact, scratch) == before
 
 
+def test_deliveries_merge_into_refreshed_targets_and_can_be_repeated(spark, data_dir, scratch):
+    root = str(data_dir / "sf0.001")
+    report = sorted(map(tuple, jobs.refresh_and_merge(spark, root, location=scratch).collect()))
+    store = TableStore(spark, scratch)
+    fact = store.read("fct_banners").select(*incremental.FACT_COLUMNS)
+    expected = jobs.impressions_incremental_merge(spark, root)
+    campaigns = Counter(map(tuple, store.read("cd_campaign").collect()))
+    assert Counter(map(tuple, fact.collect())) == Counter(map(tuple, expected.collect()))
+    assert campaigns == Counter(map(tuple, jobs.incremental_refresh(spark, root).collect()))
+    counts = {name: rest for name, *rest in report}
+    assert counts["fct_banners"][-1] == expected.count() and min(counts["fct_banners"]) > 0
+    assert counts["cd_campaign"][-1] == sum(campaigns.values())
+    assert sorted(map(tuple, jobs.refresh_and_merge(spark, root, location=scratch).collect())) == report
+    assert Counter(map(tuple, store.read("cd_campaign").collect())) == campaigns
+
+
 def test_survivors_keep_every_column(spark):
     rows = spark.createDataFrame([("a", 1, "x", 0.5), ("a", 3, "y", 1.5), ("a", 3, "z", 2.5), ("b", None, None, None)], "k string, n int, s string, d double")
     kept = best_row_per_key(rows, ["k"], [desc("n"), asc("s")])
