@@ -32,6 +32,9 @@ CANDIDATES = {
 CREDENTIAL_NAMES = ("password", "passwd", "pwd", "token", "secret", "api_key", "apikey", "access_key", "auth")
 CUE_WORDS = ("account", "card", "iban", "login", "key", "credentials", "konto", "karte", "kennwort", "compte", "carte", "cuenta", "tarjeta", "clave")
 LABELERS = ("regex", "gazetteer", "context")
+#: Assumed share of personal data among a kind's candidates; estimated for kinds without one. Credentials are rare
+#: and two labelers are silent on all else, so a low estimate would outweigh every vote for one.
+SHARES = {"secret": 0.5}
 
 
 def _located(text: Column, pattern: str) -> Column:
@@ -67,27 +70,37 @@ def _valid(kind: str, match: Column) -> Column:
 
 
 def _votes(kind: str, text: Column, span: Column) -> Column:
-    """Each labeler's vote on a candidate: 1 for, -1 against, 0 for no opinion."""
+    """Each labeler's vote on a candidate: 1 for, -1 against, 0 for no opinion.
+
+    A credential's name may be part of the candidate or stand before it, as in ``token = "..."``. Only the form
+    speaks against a credential: few digits, or none next to a letter, as in numbers, dates and paths. Words that
+    merely stand before such a form are no evidence.
+    """
     match = span["text"]
     before = F.lower(F.substr(text, F.greatest(span["start"] - 23, F.lit(1)), F.least(span["start"], F.lit(24))))
-    cue = before.rlike(rf"\b(?:{'|'.join(CUE_WORDS)})\b[^.\n]*$")
+    cues = CUE_WORDS + CREDENTIAL_NAMES if kind == "secret" else CUE_WORDS
+    cue = before.rlike(rf"\b(?:{'|'.join(cues)})\b[^.\n]*$")
     if kind == "secret":
-        shape = F.when(match.rlike("^(?:AKIA[0-9A-Z]{16}|gh[a-z]_[0-9A-Za-z]{30,}|sk-[0-9A-Za-z]{20,}|[A-Za-z_]+=[0-9A-Fa-f]{12,})$"), 1).when(match.rlike("[0-9].*[0-9].*[0-9]"), 0).otherwise(-1)
-        listed = F.when(F.lower(match).rlike(rf"^(?:{'|'.join(CREDENTIAL_NAMES)})="), 1).when(match.rlike("^(?:AKIA|gh[a-z]_|sk-)"), 1).otherwise(-1)
+        random = match.rlike("[0-9].*[0-9].*[0-9]") & match.rlike("[0-9][A-Za-z]|[A-Za-z][0-9]")
+        shape = F.when(match.rlike("^(?:AKIA[0-9A-Z]{16}|gh[a-z]_[0-9A-Za-z]{30,}|sk-[0-9A-Za-z]{20,}|[A-Za-z_]+=[0-9A-Fa-f]{12,})$"), 1).when(random, 0).otherwise(-1)
+        cue = cue & (shape >= 0)
+        names = "|".join(CREDENTIAL_NAMES)
+        named = F.lower(match).rlike(f"^(?:{names})=") | before.rlike(rf"(?:{names})[\"'`]?\s*[=:]\s*[\"'`]?$")
+        listed = F.when(named | match.rlike("^(?:AKIA|gh[a-z]_|sk-)"), 1).otherwise(0)
     else:
         shape = F.when(match.rlike("^[0-9]{15,16}$"), 1).otherwise(-1)
         listed = F.when(match.rlike("^(?:4|5[1-5]|3[47]|6011|2[2-7])"), 1).otherwise(-1)
     return F.struct(shape.alias("regex"), listed.alias("gazetteer"), F.when(cue, 1).otherwise(0).alias("context"), F.when(F.length(match) >= 20, 1).otherwise(0).alias("long"))
 
 
-def labeler_reliability(votes: np.ndarray, counts: np.ndarray, rounds: int = 100) -> tuple[np.ndarray, np.ndarray]:
+def labeler_reliability(votes: np.ndarray, counts: np.ndarray, share: float | None = None, rounds: int = 100) -> tuple[np.ndarray, np.ndarray]:
     """Probability of each vote pattern being personal data, and each labeler's reliability, by expectation-maximisation.
 
     ``votes`` has a row for each pattern with 1, -1 or 0 for each labeler, ``counts`` its number of
-    candidates. It starts from labelers that are right four times in five; one pseudo-count for each
+    candidates. ``share`` is the overall share of personal data, estimated if not given. It starts from labelers that are right four times in five; one pseudo-count for each
     outcome keeps every estimate away from 0 and 1.
     """
-    right, prior = np.full(votes.shape[1], 0.8), 0.5
+    right, prior = np.full(votes.shape[1], 0.8), share or 0.5
     chance = np.full(len(votes), 0.5)
     for _ in range(rounds):
         odds = np.log(prior / (1 - prior)) + votes @ np.log(right / (1 - right))
@@ -95,28 +108,38 @@ def labeler_reliability(votes: np.ndarray, counts: np.ndarray, rounds: int = 100
         agree = np.where(votes == 1, chance[:, None], np.where(votes == -1, 1 - chance[:, None], 0)) * counts[:, None]
         given = (votes != 0) * counts[:, None]
         right = np.clip((agree.sum(axis=0) + 4) / (given.sum(axis=0) + 5), 0.55, 0.99)
-        prior = float(np.clip((chance @ counts + 1) / (counts.sum() + 2), 0.05, 0.95))
+        prior = share or float(np.clip((chance @ counts + 1) / (counts.sum() + 2), 0.05, 0.95))
     return chance, right
 
 
 def _fit_classifier(features: np.ndarray, chance: np.ndarray, counts: np.ndarray, rounds: int = 50) -> np.ndarray:
-    """Weights of a regularised logistic regression on soft labels; the last one is the constant."""
+    """Weights of a regularised logistic regression on soft labels; the last one is the constant.
+
+    The penalty shrinks with the number of candidates, so a few stay visible among many others.
+    """
     x = np.hstack([features, np.ones((len(features), 1))])
-    share, weights = counts / counts.sum(), np.zeros(x.shape[1])
+    share, weights, penalty = counts / counts.sum(), np.zeros(x.shape[1]), min(1e-3, 1 / counts.sum())
     for _ in range(rounds):
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        weights += np.linalg.solve((x * (share * p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(len(weights)), x.T @ (share * (chance - p)) - 1e-3 * weights)
+        weights += np.linalg.solve((x * (share * p * (1 - p))[:, None]).T @ x + penalty * np.eye(len(weights)), x.T @ (share * (chance - p)) - penalty * weights)
     return weights
 
 
 def train_span_classifiers(found: DataFrame) -> dict[str, list[float]]:
-    """Classifier weights for each kind of candidate, from the counted vote patterns of all documents."""
+    """Classifier weights for each kind of candidate, from the counted vote patterns of all documents.
+
+    Candidates on which no labeler has an opinion teach nothing and are left out.
+    """
     weights = {}
     for kind in CANDIDATES:
         votes = found.select(F.explode(kind).alias("c")).select("c.votes.*").groupBy(*LABELERS, "long").count().collect()
         if votes:
             table, counts = np.array([row[:4] for row in votes], float), np.array([row[4] for row in votes], float)
-            chance, _ = labeler_reliability(table[:, :3], counts)
+            judged = table[:, :3].any(axis=1)
+            if not judged.any():
+                continue
+            table, counts = table[judged], counts[judged]
+            chance, _ = labeler_reliability(table[:, :3], counts, SHARES.get(kind))
             weights[kind] = _fit_classifier(table, chance, counts).round(6).tolist()
     return weights
 
@@ -134,12 +157,12 @@ def _candidates(kind: str) -> Column:
 
 
 def _accepted(kind: str, weights: list[float]) -> Column:
-    """Candidates that the classifier takes for personal data and that no strict span overlaps."""
+    """Candidates that a labeler votes for, that the classifier takes for personal data and that no strict span overlaps."""
     taken = F.concat(*PATTERNS)
 
     def accept(s: Column) -> Column:
         score = sum((s["votes"][name] * F.lit(w) for name, w in zip((*LABELERS, "long"), weights)), F.lit(weights[-1]))
-        return (score > 0) & ~F.exists(taken, lambda t: (t["start"] < s["end"]) & (s["start"] < t["end"]))
+        return (score > 0) & (F.greatest(*(s["votes"][name] for name in LABELERS)) > 0) & ~F.exists(taken, lambda t: (t["start"] < s["end"]) & (s["start"] < t["end"]))
 
     return F.filter(kind, accept)
 

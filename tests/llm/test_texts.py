@@ -70,6 +70,21 @@ def test_personal_data_equals_plain_patterns(spark):
     assert all(r.spans.startswith(r.base) for r in found)
 
 
+def test_named_credentials_are_found_and_masked(spark):
+    draw = random.Random(6)
+    # The credentials are made up for the test.
+    secrets = ["".join(draw.choices("0123456789abcdef", k=40)) for _ in range(40)]
+    forms = ['so token = "{}" it', "so api_key: '{}' it", 'so "password":"{}" it', "so secret = {} it"]
+    texts = [forms[i % 4].format(secret) for i, secret in enumerate(secrets)]
+    plain = [f"so {draw.randrange(10**15, 10**16)} it" for _ in range(300)] + ["see the token archive/2024-01-02/report", f"commit {secrets[0]} it"]
+    documents = _documents(spark, texts + plain)
+    found = {r.doc_id: r.spans for r in find_personal_data(documents).collect()}
+    assert [found[i] for i in range(40)] == [f"secret:{t.index(s)}:{t.index(s) + 40}" for t, s in zip(texts, secrets)]
+    assert not any("secret" in found[i] for i in range(40, len(found)))
+    masked = [r.text for r in mask_personal_data(documents).orderBy("doc_id").collect()]
+    assert masked[:40] == [t.replace(s, "[secret]") for t, s in zip(texts, secrets)]
+
+
 def test_masking_keeps_the_rest(spark):
     rows = mask_personal_data(_documents(spark, ["write to ann@example.com now", "nothing", None])).orderBy("doc_id").collect()
     assert [r.text for r in rows] == ["write to [email] now", "nothing", None]
