@@ -23,9 +23,11 @@ PATTERNS = {
     "card": r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){15,18}+(?![ -]?[0-9])",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
+#: A signed web token: a header in base64, which starts like this, and further parts joined by dots.
+WEB_TOKEN = r"(?:[A-Za-z_]++=)?+eyJ[A-Za-z0-9_-]++(?:\.[A-Za-z0-9_-]++){2,4}+"
 #: Kinds without a strict form and the patterns of their candidates.
 CANDIDATES = {
-    "secret": r"(?<![A-Za-z0-9_=+/-])(?=[A-Za-z_=+/-]*+[0-9])[A-Za-z0-9_=+/-]{16,200}+(?![A-Za-z0-9_=+/-])",
+    "secret": rf"(?<![A-Za-z0-9_=+/-])(?:{WEB_TOKEN}|(?=[A-Za-z_=+/-]*+[0-9])[A-Za-z0-9_=+/-]{{16,}}+)(?![A-Za-z0-9_=+/-])",
     "account": r"(?<![0-9A-Za-z+.@_-])[0-9]{9,19}+(?![0-9A-Za-z@_-])",
 }
 #: Names of settings that hold credentials, and words that announce an account or a credential.
@@ -82,11 +84,11 @@ def _votes(kind: str, text: Column, span: Column) -> Column:
     cue = before.rlike(rf"\b(?:{'|'.join(cues)})\b[^.\n]*$")
     if kind == "secret":
         random = match.rlike("[0-9].*[0-9].*[0-9]") & match.rlike("[0-9][A-Za-z]|[A-Za-z][0-9]")
-        shape = F.when(match.rlike("^(?:AKIA[0-9A-Z]{16}|gh[a-z]_[0-9A-Za-z]{30,}|sk-[0-9A-Za-z]{20,}|[A-Za-z_]+=[0-9A-Fa-f]{12,})$"), 1).when(random, 0).otherwise(-1)
+        shape = F.when(match.rlike(f"^(?:AKIA[0-9A-Z]{{16}}|gh[a-z]_[0-9A-Za-z]{{30,}}|sk-[0-9A-Za-z]{{20,}}|[A-Za-z_]+=[0-9A-Fa-f]{{12,}}|{WEB_TOKEN})$"), 1).when(random, 0).otherwise(-1)
         cue = cue & (shape >= 0)
         names = "|".join(CREDENTIAL_NAMES)
         named = F.lower(match).rlike(f"^(?:{names})=") | before.rlike(rf"(?:{names})[\"'`]?\s*[=:]\s*[\"'`]?$")
-        listed = F.when(named | match.rlike("^(?:AKIA|gh[a-z]_|sk-)"), 1).otherwise(0)
+        listed = F.when(named | match.rlike(f"^(?:AKIA|gh[a-z]_|sk-|{WEB_TOKEN}$)"), 1).otherwise(0)
     else:
         shape = F.when(match.rlike("^[0-9]{15,16}$"), 1).otherwise(-1)
         listed = F.when(match.rlike("^(?:4|5[1-5]|3[47]|6011|2[2-7])"), 1).otherwise(-1)

@@ -85,6 +85,15 @@ def test_named_credentials_are_found_and_masked(spark):
     assert masked[:40] == [t.replace(s, "[secret]") for t, s in zip(texts, secrets)]
 
 
+def test_long_credentials_are_masked_whole(spark):
+    draw = random.Random(7)
+    # The credentials are made up for the test.
+    session, header, claims, signature = ("".join(draw.choices("abcdefXYZ0123456789", k=k)) for k in (5000, 30, 400, 342))
+    texts = [f'token = "{session}" x', f"Bearer eyJ{header}.eyJ{claims}.{signature} x", f"token=eyJ{header}.eyJ{claims}.{signature}"]
+    rows = mask_personal_data(_documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == ['token = "[secret]" x', "Bearer [secret] x", "[secret]"]
+
+
 def test_masking_keeps_the_rest(spark):
     rows = mask_personal_data(_documents(spark, ["write to ann@example.com now", "nothing", None])).orderBy("doc_id").collect()
     assert [r.text for r in rows] == ["write to [email] now", "nothing", None]
