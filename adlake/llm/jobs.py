@@ -50,7 +50,7 @@ def personal_data_report(spark: SparkSession, root: str) -> DataFrame:
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """The documents drawn for a mix with flattened shares of source, language and topic."""
     mixed = mix_documents(corpus_table(spark, root, "documents"))
-    return mixed.select("doc_id", "source", "lang", "topic", "tokens", "probability")
+    return mixed.select("doc_id", "source", "lang", "topic", "tokens", "mean_draws")
 
 
 def segmentations(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:

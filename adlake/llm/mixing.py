@@ -1,8 +1,8 @@
 """Mixing sources to target weights by iterative proportional fitting.
 
 Documents are summed up into cells of equal source, language and topic. The cells' token weights are
-raked until each of the three marginals meets its target, and documents are then sampled with a
-probability that follows from their cell.
+raked until each of the three marginals meets its target, and documents are then drawn as often as
+their cell needs: some of them where there is plenty, and more than once where tokens are scarce.
 """
 
 from __future__ import annotations
@@ -62,26 +62,21 @@ def rake(cells: pd.DataFrame, targets: Mapping[str, Mapping[str, float]], rounds
     return weights
 
 
-def probabilities(tokens: np.ndarray, weights: np.ndarray, share: float) -> np.ndarray:
-    """Chances in proportion to each cell's need, at most 1, that draw ``share`` of all tokens on average."""
-    need = weights / tokens
-    low, high = 0.0, 1 / need.min()
-    for _ in range(100):
-        scale = (low + high) / 2
-        low, high = (scale, high) if (tokens * np.minimum(1, scale * need)).sum() < share * tokens.sum() else (low, scale)
-    return np.minimum(1, high * need)
+def mean_draws(tokens: np.ndarray, weights: np.ndarray, share: float) -> np.ndarray:
+    """How often a document of each cell is drawn on average, so that ``share`` of all tokens follow the weights."""
+    return share * tokens.sum() * weights / tokens
 
 
 def mix_documents(
     documents: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = None, share: float = 0.75, topic: Column | None = None, seed: int = 17
 ) -> DataFrame:
-    """A sample with ``share`` of all tokens, mixed to target shares of source, language and topic.
+    """A sample as large as ``share`` of all tokens, mixed to target shares of source, language and topic.
 
-    All columns stay; ``topic``, ``tokens`` (a quarter of the bytes, at least 1) and ``probability`` are added
-    and replace columns of these names. A document is taken if the hash of its id, text and ``seed`` is below
-    its probability, so the choice is repeatable and the same for repeated rows. Probabilities follow the
-    raked weights; cells that would need more tokens than they have are taken whole. A null source, language or text counts as empty; an
-    empty table stays empty.
+    All columns stay; ``topic``, ``tokens`` (a quarter of the bytes, at least 1) and ``mean_draws`` are added
+    and replace columns of these names. ``mean_draws`` follows the raked weights. A document has a row for each
+    time it is drawn: the whole part of ``mean_draws``, and once more if the hash of its id, text and ``seed``
+    is below the fraction, so the choice is repeatable and the same for repeated rows. A null source, language
+    or text counts as empty; an empty table stays empty.
     """
     targets = {name: (targets or {}).get(name, {}) for name in MARGINALS}
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -92,10 +87,12 @@ def mix_documents(
     if len(cells) > MOST_CELLS:
         raise ValueError(f"more than {MOST_CELLS} combinations of {', '.join(MARGINALS)}; merge rare values first")
     tokens = cells.tokens.to_numpy(float)
-    chances = probabilities(tokens, rake(cells, targets), share) if len(cells) else tokens
-    table = [(*row[:3], float(p)) for row, p in zip(cells.itertuples(index=False), chances)]
-    known = documents.sparkSession.createDataFrame(table, "_source string, _lang string, _topic string, probability double")
+    draws = mean_draws(tokens, rake(cells, targets), share) if len(cells) else tokens
+    table = [(*row[:3], float(n)) for row, n in zip(cells.itertuples(index=False), draws)]
+    known = documents.sparkSession.createDataFrame(table, "_source string, _lang string, _topic string, mean_draws double")
     match = [c == F.col(f"_{name}") for c, name in zip(cell, MARGINALS)]
-    drawn = F.pmod(F.xxhash64(F.lit(seed), "doc_id", text), F.lit(1 << 40)) / float(1 << 40)
-    names = [c for c in rows.columns if c != "probability"]
-    return rows.select(*names).join(F.broadcast(known), match[0] & match[1] & match[2]).where(drawn < F.col("probability")).select(*names, "probability")
+    chance = F.pmod(F.xxhash64(F.lit(seed), "doc_id", text), F.lit(1 << 40)) / float(1 << 40)
+    times = F.ceil(F.col("mean_draws") - chance).cast("int")
+    names = [c for c in rows.columns if c != "mean_draws"]
+    matched = rows.select(*names).join(F.broadcast(known), match[0] & match[1] & match[2])
+    return matched.select(*names, "mean_draws", F.explode(F.array_repeat(F.lit(True), times)).alias("_drawn")).drop("_drawn")

@@ -35,7 +35,7 @@ def mask_private(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Draw documents so that large sources, languages and topics weigh less."""
+    """Draw documents so that large sources, languages and topics weigh less; scarce ones are repeated."""
     return mix_documents(docs).select(*docs.columns)
 
 

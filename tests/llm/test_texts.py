@@ -165,6 +165,18 @@ def test_mixing_meets_marginals(spark):
     assert mix_documents(rows.limit(0)).collect() == []
 
 
+def test_drawn_shares_meet_flattened_targets(spark):
+    draw = random.Random(9)
+    shares = {"source": {"a": 0.34, "b": 0.33, "c": 0.3, "d": 0.03}, "lang": {"en": 0.8, "de": 0.15, "es": 0.05}, "topic": {"general": 0.87, "markup": 0.1, "technical": 0.03}}
+    rows = [(i, "some text", *(draw.choices(list(s), list(s.values()))[0] for s in shares.values())) for i in range(20_000)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, topic string")
+    drawn = mix_documents(documents, topic=F.col("topic")).select("doc_id", *shares).toPandas()
+    assert abs(len(drawn) - 0.75 * len(rows)) < 0.01 * len(rows)
+    for name in shares:
+        target = documents.toPandas()[name].value_counts(normalize=True) ** 0.7
+        assert (drawn[name].value_counts(normalize=True) - target / target.sum()).abs().max() < 0.01
+
+
 def test_neighbours_have_good_recall_and_exact_scores(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(600, 16)).round(3)
