@@ -60,7 +60,7 @@ def segmentations(spark: SparkSession, root: str, model_path: str | None = None)
 
 def duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to, and whether it is the one to keep."""
-    return near_duplicates(corpus_table(spark, root, "documents"))
+    return near_duplicates(corpus_table(spark, root, "documents"), width=4)
 
 
 def vector_neighbours(spark: SparkSession, root: str) -> DataFrame:

@@ -9,6 +9,7 @@ shingle sets, in blocks of bounded size, and the confirmed links are closed into
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from adlake.llm.common import likely_in, stored
 from adlake.llm.components import connected_components
-from adlake.llm.shingles import linked_groups, shingle_set
+from adlake.llm.shingles import WIDTH, linked_groups, shingle_set
 
 #: Bands and hash minima per band. Texts with a similarity of 0.8 share no band with a probability of
 #: (1 - 0.8 ** 4) ** 28, which is 4e-7.
@@ -43,11 +44,11 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
     return (keys ^ (keys >> np.uint64(29))).view(np.int64)
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _signatures(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         counts, same, bands = [], [], []
         for text in batch.column(1).to_pylist():
-            shingles = shingle_set(text or b"")
+            shingles = shingle_set(text or b"", width)
             counts.append(len(shingles))
             same.append(xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None)
             bands.append(band_keys(shingles) if len(shingles) else None)
@@ -57,13 +58,13 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _confirm(percent: int):
+def _confirm(percent: int, width: int):
     """Compare the rows of each block, which arrive together, and link every row to the first of its group."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def links(rows: list[tuple[int, bytes]]) -> pa.RecordBatch:
             ids = [r[0] for r in rows]
-            group = linked_groups([shingle_set(r[1]) for r in rows], percent)
+            group = linked_groups([shingle_set(r[1], width) for r in rows], percent)
             return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array([ids[g] for g in group], pa.int64())], ["u", "v"])
 
         block, rows = None, []
@@ -80,17 +81,17 @@ def _confirm(percent: int):
     return run
 
 
-def near_duplicates(documents: DataFrame, percent: int = 80, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def near_duplicates(documents: DataFrame, percent: int = 80, block_bytes: int = BLOCK_BYTES, width: int = WIDTH) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row of ``documents``.
 
-    Documents are linked if their sets of distinct 4-word shingles have a Jaccard similarity of at
+    Documents are linked if their sets of distinct ``width``-word shingles have a Jaccard similarity of at
     least ``percent`` / 100, and ``component_id`` is the smallest id reachable over links. One document
     of each component is kept. Null texts and texts without words have an empty set, are linked with
     nothing and kept. A row with a null id belongs to its component but is only kept if no row there
     has an id. Repeated rows give repeated results. Other columns are ignored.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    signed = stored(texts.mapInArrow(_signatures, "doc_id long, n_shingles long, same binary, bands array<long>"), "signatures")
+    signed = stored(texts.mapInArrow(partial(_signatures, width=width), "doc_id long, n_shingles long, same binary, bands array<long>"), "signatures")
     distinct = stored(
         signed.where("same IS NOT NULL AND doc_id IS NOT NULL").groupBy("same").agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands")),
         "distinct-sets",
@@ -110,7 +111,7 @@ def near_duplicates(documents: DataFrame, percent: int = 80, block_bytes: int =
     )
     blocks = blocked.select(F.explode(others).alias("pair"), "component", "node", "text")
     blocks = blocks.select(F.concat_ws(":", "component", "pair.a", "pair.b").alias("block"), "node", "text")
-    links = blocks.repartition("block").sortWithinPartitions("block", "node").mapInArrow(_confirm(percent), "u long, v long")
+    links = blocks.repartition("block").sortWithinPartitions("block", "node").mapInArrow(_confirm(percent, width), "u long, v long")
     groups = connected_components(links)
 
     classes = stored(

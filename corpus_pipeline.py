@@ -17,6 +17,9 @@ from adlake.llm.nbest import segment_documents
 from adlake.llm.personal_data import mask_personal_data
 from adlake.llm.toxicity import train_toxicity, without_toxic
 
+#: Words per shingle when near-duplicates are dropped; fewer would also drop texts that are less alike.
+SHINGLE_WORDS = 5
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Leave out documents that the toxicity model rejects."""
@@ -25,7 +28,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    gone = near_duplicates(docs).where("NOT kept").select(F.col("doc_id").alias("_gone"))
+    gone = near_duplicates(docs, width=SHINGLE_WORDS).where("NOT kept").select(F.col("doc_id").alias("_gone"))
     return docs.join(gone, docs.doc_id == F.col("_gone"), "left_anti")
 
 

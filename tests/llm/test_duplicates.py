@@ -7,6 +7,7 @@ from collections import Counter
 from adlake.llm.components import connected_components
 from adlake.llm.minhash import near_duplicates
 from adlake.llm.repeats import without_repeats
+from corpus_pipeline import drop_near_duplicates
 
 SCHEMA = "doc_id long, text string, component_id string"  # the last name clashes with a result's
 
@@ -26,11 +27,11 @@ def _texts():
     return [(i, text, "x") for i, text in enumerate(texts)]
 
 
-def _expected_groups(rows, percent=80):
+def _expected_groups(rows, percent=80, width=4):
     sets = {}
     for doc_id, text, _ in rows:
         found = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m.group().lower(), text or ""))
-        sets[doc_id] = {tuple(found[i : i + 4]) for i in range(max(1, len(found) - 3))} if found else set()
+        sets[doc_id] = {tuple(found[i : i + width]) for i in range(max(1, len(found) - width + 1))} if found else set()
     group = {i: i for i in sets}
     for _ in sets:
         for a in sets:
@@ -50,6 +51,19 @@ def test_near_duplicates_match_all_pairs(spark):
         assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == _expected_groups(rows)
 
 
+def test_near_duplicates_on_wider_shingles(spark):
+    rows = _texts()
+    found = near_duplicates(spark.createDataFrame(rows, SCHEMA), width=5).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == _expected_groups(rows, width=5)
+
+
+def test_dropping_spares_texts_alike_on_four_words_only(spark):
+    text = [f"w{i}" for i in range(44)]
+    texts = [text, text[:20] + ["new"] + text[21:], text + ["end"]]
+    documents = spark.createDataFrame([(i, " ".join(t), "x") for i, t in enumerate(texts)], SCHEMA)
+    assert sorted(r.doc_id for r in drop_near_duplicates(spark, documents, "").collect()) == [0, 1]
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).collect() == []
 
