@@ -64,6 +64,14 @@ def test_dropping_spares_texts_alike_on_four_words_only(spark):
     assert sorted(r.doc_id for r in drop_near_duplicates(spark, documents, "").collect()) == [0, 1]
 
 
+def test_dropping_keeps_one_row_of_repeated_and_missing_ids(spark):
+    one, two, three = (" ".join(f"{name}{i}" for i in range(60)) for name in "abc")
+    rows = [(None, one, "x"), (7, one, "x"), (7, one, "x"), (3, one + " end", "x"), (None, two, "x"), (None, two, "x"), (3, three, "x"), (None, None, "x"), (None, "", "x")]
+    documents = spark.createDataFrame(rows, SCHEMA).repartition(3)
+    found = [(r.doc_id, r.text) for r in drop_near_duplicates(spark, documents, "").collect()]
+    assert sorted(found, key=str) == sorted([(3, one + " end"), (None, two), (3, three), (None, None), (None, "")], key=str)
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).collect() == []
 
