@@ -127,7 +127,7 @@ class Pieces:
 
     def decode(self, ids: np.ndarray | list[int]) -> str:
         """The text that was encoded, without the space that encoding puts before it."""
-        text = b"".join(self._by_id.get(int(i), b"") for i in ids).decode("utf-8", "replace").replace(SPACE, " ")
+        text = b"".join([self._by_id.get(i, b"") for i in np.asarray(ids).tolist()]).decode("utf-8", "replace").replace(SPACE, " ")
         return text[1:] if text.startswith(" ") else text
 
 
@@ -253,7 +253,7 @@ _ALTERNATIVES = pa.list_(pa.struct([("loss", pa.float64()), ("starts", pa.list_(
 SCHEMA = "doc_id long, n_pieces int, score double, ids binary, alternatives array<struct<loss: double, starts: array<int>, ends: array<int>, ids: array<array<int>>>>"
 
 
-def _segment(batches: Iterator[pa.RecordBatch], model_path: str, n: int) -> Iterator[pa.RecordBatch]:
+def _segment(batches: Iterator[pa.RecordBatch], model_path: str, n: int, with_text: bool) -> Iterator[pa.RecordBatch]:
     known = _words_of(model_path)
     for whole in batches:
         for at in range(0, whole.num_rows, 500):
@@ -268,16 +268,33 @@ def _segment(batches: Iterator[pa.RecordBatch], model_path: str, n: int) -> Iter
                 others = alternatives(text, losses, lengths, known, n)
                 rows.append((int(lengths.sum()), math.fsum(map(known.scores.__getitem__, text)), b"".join(ids), others))
             columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.float64(), pa.binary(), _ALTERNATIVES))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "n_pieces", "score", "ids", "alternatives"])
+            names = ["doc_id", "n_pieces", "score", "ids", "alternatives"]
+            if with_text:
+                columns, names = [*columns, batch.column(1)], [*names, "text"]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names)
 
 
-def segment_documents(documents: DataFrame, model_path: str, n: int = 3) -> DataFrame:
+def segment_documents(documents: DataFrame, model_path: str, n: int = 3, with_text: bool = False) -> DataFrame:
     """The ``n`` best segmentations of every whole text.
 
     ``ids`` holds the best one as little-endian 32-bit integers and ``score`` its log-probability. Each of
     the up to ``n - 1`` ``alternatives`` says how much log-probability it loses and which ranges of the best
     ids it replaces by which others. Null and empty texts have no pieces. Repeated rows and null ids give
-    rows like any other; other columns are ignored. ``model_path`` must be readable on every executor.
+    rows like any other; other columns are ignored. ``with_text`` adds the ``text`` itself. ``model_path`` must
+    be readable on every executor.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return texts.mapInArrow(partial(_segment, model_path=model_path, n=n), SCHEMA)
+    return texts.mapInArrow(partial(_segment, model_path=model_path, n=n, with_text=with_text), SCHEMA + (", text string" if with_text else ""))
+
+
+def decode_documents(segmented: DataFrame, model_path: str) -> DataFrame:
+    """The rows with the whole text that their ``ids`` stand for as ``decoded``; all other columns stay.
+
+    Null ids give null. A text comes back unchanged unless it has the sign that stands for a space in pieces.
+    """
+
+    def decode(ids: pa.Array) -> pa.Array:
+        pieces = _words_of(model_path).pieces
+        return pa.array([None if i is None else pieces.decode(np.frombuffer(i, np.int32)) for i in ids.to_pylist()], pa.string())
+
+    return segmented.withColumn("decoded", F.arrow_udf(decode, "string")("ids"))

@@ -8,9 +8,10 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
+from adlake.llm.jobs import segmentations
 from adlake.llm.mixing import mix_documents, rake
 from adlake.llm.multi_index import nearest_neighbours
-from adlake.llm.nbest import Pieces, segment_documents, split_words
+from adlake.llm.nbest import Pieces, decode_documents, segment_documents, split_words
 from adlake.llm.packing import best_fit_decreasing, load_encoding, pack_documents
 from adlake.llm.personal_data import find_personal_data, mask_personal_data
 from adlake.llm.preference import preference_pairs
@@ -155,6 +156,15 @@ def test_segmentation_is_exact_and_reversible(spark):
     assert all(a.loss >= -1e-6 for r in rows for a in r.alternatives)
 
 
+def test_tables_are_decoded_to_their_texts(spark, scratch):
+    path = _vocabulary("piece_bpe_32k.model")
+    texts = ["reading  Ünder 日本𝄞 a\n\nb ", None, "", " x", "y" * 100, "a▁b"]  # the last has the sign for a space
+    _documents(spark, texts).write.parquet(f"{scratch}/documents.parquet")
+    rows = decode_documents(segment_documents(_documents(spark, texts), path), path).orderBy("doc_id").collect()
+    assert [r.decoded for r in rows] == [*(t or "" for t in texts[:-1]), "a b"]
+    assert [r.unchanged for r in segmentations(spark, scratch, path).orderBy("doc_id").collect()] == [True] * 5 + [False]
+
+
 def test_mixing_meets_marginals(spark):
     cells = pd.DataFrame({"source": list("aabb"), "lang": list("xyxy"), "tokens": [70, 10, 10, 10]})
     weights = rake(cells, {"source": {"a": 0.5, "b": 0.5}, "lang": {"x": 0.4, "y": 0.6}})
