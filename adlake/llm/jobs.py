@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlake.llm.common import corpus_table
+from adlake.llm.filter_audit import audit_filters, document_failures
 from adlake.llm.minhash import near_duplicates
 from adlake.llm.mixing import mix_documents
 from adlake.llm.multi_index import nearest_neighbours
@@ -21,6 +22,7 @@ from adlake.llm.packing import pack_documents
 from adlake.llm.personal_data import find_personal_data
 from adlake.llm.quality import quality_verdicts
 from adlake.llm.repeats import without_repeats
+from adlake.llm.simhash import simhash_groups
 from adlake.llm.toxicity import held_out_toxicity
 
 #: One vector in so many is a query of the neighbour search.
@@ -79,3 +81,13 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality counts and verdict of every document."""
     return quality_verdicts(corpus_table(spark, root, "documents"))
+
+
+def fingerprint_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The SimHash of every document and the group of documents that it is close to."""
+    return simhash_groups(corpus_table(spark, root, "documents"))
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What each of five quality filters removes from every source, in every order of the filters."""
+    return audit_filters(document_failures(corpus_table(spark, root, "documents"), corpus_table(spark, root, "labels")))
