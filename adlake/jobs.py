@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +26,6 @@ from adlake.operators.contract import (
     key_violations as key_check,
     length_violations as length_check,
     resolve_run_date,
-    violations,
 )
 from adlake.operators.metrics import campaign_counts as campaign_counts_of
 from adlake.operators.metrics import cost_ratios as cost_ratios_of
@@ -40,10 +40,11 @@ from adlake.plans import loads as L
 from adlake.plans import planning as N
 from adlake.plans import reports as P
 from adlake.plans import refresh as R
-from adlake.session import fresh_location
+from adlake.plans import subscribers as U
+from adlake.session import fresh_location, written_once
 from adlake.sources.raw import EXPORTS, LOAD_SOURCES, read_export, read_exports, read_table, table_path
 from adlake.streaming import impressions as S
-from adlake.sources.tables import TableStore
+from adlake.sources.tables import DATE, Commit, TableStore, dated, lookup
 
 log = logging.getLogger(__name__)
 
@@ -54,25 +55,37 @@ def _empty(spark: SparkSession, target: str) -> DataFrame:
     return spark.createDataFrame([], TARGETS[target].schema())
 
 
-def checked_write(spark: SparkSession, table: str, rows: DataFrame, checks: DataFrame, location: str | None = None, strict: bool = False) -> DataFrame:
-    """Check a load, then replace its target; a rejected load writes nothing and returns no rows, or
-    raises :class:`LoadRejected` if ``strict``.
+def checked_write(
+    store: TableStore, table: str, rows: DataFrame, key: str = "load", strict: bool = False, before: Commit | None = None
+) -> DataFrame:
+    """Write a load, check it where it is, and make it the rows of its table; returns the table.
 
-    The rows are persisted first, so the checks and the write share one computation of the load.
+    A rejected load leaves the table as it was and returns no rows, or raises :class:`LoadRejected` if
+    ``strict``. With ``before``, the commit keeps how many keys were inserted and updated since then.
     """
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        found = R.report_violations(checks)
-        if found and strict:
-            raise LoadRejected(f"{table} rejected, nothing written: {found}")
-        if found:
-            log.error("%s rejected: %s", table, found)
-            return _empty(spark, table)
-        store = TableStore(spark, location or fresh_location(spark, table))
-        commit, _ = store.replace(table, rows, f"{table}-load", resume=False)
-        return spark.read.parquet(commit.path)
-    finally:
-        rows.unpersist()
+    written = store.write(table, rows, key)
+    found = R.report_violations(L.load_violations(store.read(written, hidden=True), table))
+    if found and strict:
+        raise LoadRejected(f"{table} rejected, nothing written: {found}")
+    if found:
+        log.error("%s rejected: %s", table, found)
+        return _empty(store.spark, table)
+    if before is not None:
+        written = replace(written, changes=_changes(store.read(before), store.read(written), TARGETS[table].key))
+    store.commit(written)
+    return store.read(written).select(*TARGETS[table].column_names)
+
+
+def _changes(old: DataFrame, new: DataFrame, key: str) -> dict[str, int]:
+    """How many keys ``new`` adds to ``old``, and how many it changes in any column but the load date."""
+    values = F.struct(*[c for c in new.columns if c not in (key, "processing_date")])
+    both = new.select(key, values.alias("new")).join(old.select(key, values.alias("old")), key, "left")
+    counts = both.agg(F.count_if(F.col("old").isNull()).alias("inserted"), F.count_if(F.col("old") != F.col("new")).alias("updated"))
+    return counts.first().asDict()
+
+
+def _store(spark: SparkSession, location: str | None, name: str) -> TableStore:
+    return TableStore(spark, location or fresh_location(spark, name))
 
 
 def _fact(spark: SparkSession, root: str, run_date=None) -> DataFrame:
@@ -197,73 +210,56 @@ def cost_ratios(spark: SparkSession, root: str) -> DataFrame:
 
 
 def impressions_fact(spark: SparkSession, root: str, run_date=None, location: str | None = None) -> DataFrame:
-    rows = _fact(spark, root, run_date)
-    return checked_write(spark, "fct_banners", rows, violations(rows, TARGETS["fct_banners"]), location)
+    return checked_write(_store(spark, location, "fct_banners"), "fct_banners", dated(_fact(spark, root, run_date)))
 
 
 def installs_fact(spark: SparkSession, root: str, run_date=None, location: str | None = None) -> DataFrame:
-    rows = L.installs_fact(read_export(spark, root, "app_installs"), run_date)
-    return checked_write(spark, "installs", rows, violations(rows, TARGETS["installs"]), location)
+    return checked_write(_store(spark, location, "installs"), "installs", L.installs_fact(read_export(spark, root, "app_installs"), run_date))
 
 
 def actions_fact(spark: SparkSession, root: str, run_date=None, location: str | None = None) -> DataFrame:
-    rows = L.actions_fact(read_export(spark, root, "user_actions"), run_date)
-    return checked_write(spark, "fct_actions", rows, violations(rows, TARGETS["fct_actions"]), location)
+    return checked_write(_store(spark, location, "fct_actions"), "fct_actions", L.actions_fact(read_export(spark, root, "user_actions"), run_date))
 
 
 def banner_dimension(spark: SparkSession, root: str, run_date=None, location: str | None = None) -> DataFrame:
-    rows = L.banner_dimension(read_export(spark, root, "banner_catalog"), run_date)
-    return checked_write(spark, "cd_banner", rows, violations(rows, TARGETS["cd_banner"]), location)
-
-
-def _checked_campaigns(spark: SparkSession, metrics: DataFrame, run_date, location: str | None, strict: bool = False) -> DataFrame:
-    """Check and write campaign rows; the unrounded metrics (one row per campaign) are persisted so
-    the amount check, the stored rows and the write share one pass over the impressions."""
-    metrics = metrics.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rows = L.to_target(L.campaign_rows(metrics), TARGETS["cd_campaign"], run_date)
-        checks = violations(rows, TARGETS["cd_campaign"]).unionByName(L.campaign_amount_check(metrics))
-        return checked_write(spark, "cd_campaign", rows, checks, location, strict)
-    finally:
-        metrics.unpersist()
+    return checked_write(_store(spark, location, "cd_banner"), "cd_banner", L.banner_dimension(read_export(spark, root, "banner_catalog"), run_date))
 
 
 def campaign_performance(spark: SparkSession, root: str, run_date=None, location: str | None = None) -> DataFrame:
     """Flagship: per campaign, budget and dates with all-time impressions, clicks, CPM and CPC."""
     campaigns = L.distinct_campaigns(read_export(spark, root, "ad_campaigns"))
-    return _checked_campaigns(spark, L.campaign_metrics(campaigns, _facts(spark, root, "campaign_id", "is_clicked")), run_date, location)
+    metrics = L.campaign_metrics(campaigns, _facts(spark, root, "campaign_id", "is_clicked"))
+    return checked_write(_store(spark, location, "cd_campaign"), "cd_campaign", L.campaign_load(metrics, run_date))
 
 
 def user_dimension(spark: SparkSession, root: str, run_date=None, location: str | None = None) -> DataFrame:
-    rows = L.user_dimension(read_export(spark, root, "app_users"), run_date)
-    return checked_write(spark, "cd_user", rows, violations(rows, TARGETS["cd_user"]), location)
+    return checked_write(_store(spark, location, "cd_user"), "cd_user", L.user_dimension(read_export(spark, root, "app_users"), run_date))
 
 
 # --- contracts -------------------------------------------------------------------------------------------
 
 
+def _staged_loads(spark: SparkSession, root: str, run_date=None) -> tuple[TableStore, dict[str, Commit]]:
+    """All six loads, each written once where no table uses it."""
+    store = TableStore(spark, fresh_location(spark, "loads"))
+    return store, R.stage_loads(store, read_exports(spark, root), "loads", resolve_run_date(run_date))
+
+
 def load_date_stamp(spark: SparkSession, root: str, run_date=None) -> DataFrame:
     """Rows and the single load date of each load that passes its contract."""
-    raw = read_exports(spark, root)
-    loads = L.build_loads(raw, resolve_run_date(run_date))
-    parts = []
-    for table in R.TARGET_ORDER:
-        load = loads[table]
-        if load.all_checks().limit(1).count() > 0:
-            continue
-        parts.append(load.rows.agg(F.count(F.lit(1)).alias("rows"), F.max("processing_date").alias("processing_date")).select(F.lit(table).alias("table_name"), "rows", "processing_date"))
-    if not parts:
-        return spark.createDataFrame([], "table_name string, rows bigint, processing_date date")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    store, staged = _staged_loads(spark, root, run_date)
+    found = spark.createDataFrame([], "table_name string, rows bigint, processing_date date")
+    for table, written in staged.items():
+        if L.load_violations(store.read(written, hidden=True), table).isEmpty():
+            stamp = store.read(written).agg(F.count("*").alias("rows"), F.max("processing_date").alias("processing_date"))
+            found = found.unionByName(stamp.withColumn("table_name", F.lit(table)))
+    return found
 
 
 def length_violations(spark: SparkSession, root: str) -> DataFrame:
     """Text values longer than their target column allows, with their counts."""
-    loads = L.build_loads(read_exports(spark, root))
-    parts = [length_check(loads[t].rows, TARGETS[t]) for t in R.TARGET_ORDER]
+    store, staged = _staged_loads(spark, root)
+    parts = [length_check(store.read(written), TARGETS[t]) for t, written in staged.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -272,9 +268,10 @@ def length_violations(spark: SparkSession, root: str) -> DataFrame:
 
 def key_violations(spark: SparkSession, root: str) -> DataFrame:
     """NULL or repeated primary keys of the three dimension loads."""
-    loads = L.build_loads(read_exports(spark, root))
-    parts = [key_check(loads[t].rows, TARGETS[t]) for t in ("cd_banner", "cd_campaign", "cd_user")]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    campaigns = L.distinct_campaigns(read_export(spark, root, "ad_campaigns"))
+    keys = key_check(L.banner_rows(read_export(spark, root, "banner_catalog")), TARGETS["cd_banner"])
+    keys = keys.unionByName(key_check(campaigns, TARGETS["cd_campaign"]))
+    return keys.unionByName(key_check(L.user_rows(read_export(spark, root, "app_users")), TARGETS["cd_user"]))
 
 
 def align_columns(spark: SparkSession, root: str) -> DataFrame:
@@ -356,16 +353,9 @@ def frequency_distribution(spark: SparkSession, root: str) -> DataFrame:
     return P.frequency_distribution(_facts(spark, root, "campaign_id", "user_id"))
 
 
-def _written(rows: DataFrame, name: str) -> DataFrame:
-    """Rows that a report reads several times, written once to the shared folder."""
-    path = fresh_location(rows.sparkSession, name)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.parquet(path)
-
-
 def frequency_capped_reach(spark: SparkSession, root: str) -> DataFrame:
     """Users and impressions each campaign keeps if users are shown at most one to ten impressions in all."""
-    return N.frequency_capped_reach(_written(_facts(spark, root, "campaign_id", "user_id", "event_timestamp", "banner_id", "is_clicked"), "capped-reach"))
+    return N.frequency_capped_reach(written_once(_facts(spark, root, "campaign_id", "user_id", "event_timestamp", "banner_id", "is_clicked"), "capped-reach"))
 
 
 def budget_pacing(spark: SparkSession, root: str, first: dt.date = PERIOD[0], last: dt.date = PERIOD[1]) -> DataFrame:
@@ -375,7 +365,7 @@ def budget_pacing(spark: SparkSession, root: str, first: dt.date = PERIOD[0], la
 
 def invalid_traffic(spark: SparkSession, root: str) -> DataFrame:
     """Per campaign, traffic of users who click far more often than chance allows."""
-    return N.invalid_traffic(_written(N.user_clicks(_facts(spark, root, *_REACH)), "user-clicks"))
+    return N.invalid_traffic(written_once(N.user_clicks(_facts(spark, root, *_REACH)), "user-clicks"))
 
 
 def acquisition_cost(spark: SparkSession, root: str, first: dt.date = PERIOD[0], last: dt.date = PERIOD[1]) -> DataFrame:
@@ -567,16 +557,6 @@ def late_impressions(spark: SparkSession, root: str) -> DataFrame:
 # --- storage -------------------------------------------------------------------------------------------------
 
 
-def table_reload(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
-    """Replace the rows of the file-backed fct_banners table, which holds stale rows of an earlier
-    load, with this load's rows; returns the table read back."""
-    store = TableStore(spark, location or fresh_location(spark, "reload"))
-    raw = read_export(spark, root, "banner_shows")
-    store.replace("fct_banners", L.impressions_fact(raw, dt.date(2024, 6, 1)), "earlier-load")
-    store.replace("fct_banners", L.impressions_fact(raw), "this-load")
-    return store.read("fct_banners")
-
-
 def layout_lookup(
     spark: SparkSession,
     root: str,
@@ -586,12 +566,10 @@ def layout_lookup(
     campaign_id: str | None = "C000000001",
     location: str | None = None,
 ) -> DataFrame:
-    """Store the impressions fact laid out for lookups and answer one lookup from it."""
-    from adlake.sources.tables import lookup_fact, write_fact_layout
-
-    path = f"{location or fresh_location(spark, 'layout')}/fct_banners"
-    write_fact_layout(_fact(spark, root), path)
-    return lookup_fact(spark, path, start, end, user_id, campaign_id)
+    """Store the impressions fact as every load does, and answer one lookup from it."""
+    store = _store(spark, location, "layout")
+    written, _ = store.replace("fct_banners", dated(_fact(spark, root)), "layout", resume=False)
+    return lookup(store.read(written), start, end, user_id=user_id, campaign_id=campaign_id)
 
 
 def refresh_restart(spark: SparkSession, root: str, run_date=None, location: str | None = None) -> DataFrame:
@@ -610,65 +588,138 @@ FIRST_LOAD = dt.date(2024, 6, 1)
 NEXT_LOAD = dt.date(2024, 6, 8)
 
 
+def _merged_fact(store: TableStore, root: str, first_load: dt.date, run_date: dt.date) -> tuple[DataFrame, str]:
+    """The stored impressions after the next delivery, and the key under which it was merged.
+
+    What an earlier run at this location finished is not done again.
+    """
+    first = R.content_key(read_exports(store.spark, root, ["banner_shows"]), first_load)
+    merged = f"{first}+{R.content_key(read_exports(store.spark, root, ['banner_shows_next']), run_date)}"
+    current = store.current_commit("fct_banners")
+    if current is None or current.content_key not in (first, merged):
+        checked_write(store, "fct_banners", dated(_fact(store.spark, root, first_load)), first, strict=True)
+    changes = I.merge_into_fact(store, read_export(store.spark, root, "banner_shows_next"), merged, run_date)
+    log.info("merge: %s", changes)
+    return store.read("fct_banners").select(*I.FACT_COLUMNS), merged
+
+
 def impressions_incremental_merge(spark: SparkSession, root: str, first_load=FIRST_LOAD, run_date=NEXT_LOAD, location: str | None = None) -> DataFrame:
     """Load the impressions fact, then merge the next delivery into it by key, rewriting only the
-    event dates the delivery touches. Returns the merged fact."""
-    base = location or fresh_location(spark, "merge")
-    path = f"{base}/fct_banners"
-    I.write_fact_by_date(_fact(spark, root, first_load), path)
-    changes = I.merge_into_fact(spark, path, read_export(spark, root, "banner_shows_next"), f"{base}/staging", run_date)
-    for r in changes.collect():
-        log.info("merge: %s %s rows", r["_change"], r["rows"])
-    return spark.read.parquet(path).select(*I.FACT_COLUMNS)
+    event dates the delivery touches. Returns the merged fact. Run again at one ``location``, it changes nothing."""
+    return _merged_fact(_store(spark, location, "merge"), root, first_load, run_date)[0]
 
 
-def campaign_upsert(spark: SparkSession, root: str, run_date=NEXT_LOAD) -> DataFrame:
+def _upserted_campaigns(spark: SparkSession, root: str) -> DataFrame:
+    return I.upsert_campaigns(*[L.distinct_campaigns(read_export(spark, root, t)) for t in ("ad_campaigns", "campaign_changes")])
+
+
+def campaign_upsert(spark: SparkSession, root: str, run_date=NEXT_LOAD, location: str | None = None) -> DataFrame:
     """Upsert the later campaign export into the campaigns and recompute their metrics."""
-    current = L.distinct_campaigns(read_export(spark, root, "ad_campaigns"))
-    changes = L.distinct_campaigns(read_export(spark, root, "campaign_changes"))
-    return _checked_campaigns(spark, L.campaign_metrics(I.upsert_campaigns(current, changes), _facts(spark, root, "campaign_id", "is_clicked")), run_date, None)
+    metrics = L.campaign_metrics(_upserted_campaigns(spark, root), _facts(spark, root, "campaign_id", "is_clicked"))
+    return checked_write(_store(spark, location, "cd_campaign"), "cd_campaign", L.campaign_load(metrics, run_date))
 
 
-def incremental_refresh(spark: SparkSession, root: str, run_date=NEXT_LOAD) -> DataFrame:
+def incremental_refresh(spark: SparkSession, root: str, run_date=NEXT_LOAD, location: str | None = None) -> DataFrame:
     """Apply both later deliveries: merge the impressions, upsert the campaigns and recompute every
-    campaign's metrics from the merged fact."""
-    merged = impressions_incremental_merge(spark, root, FIRST_LOAD, run_date)
-    current = L.distinct_campaigns(read_export(spark, root, "ad_campaigns"))
-    changes = L.distinct_campaigns(read_export(spark, root, "campaign_changes"))
-    return _checked_campaigns(spark, L.campaign_metrics(I.upsert_campaigns(current, changes), merged), run_date, None)
+    campaign's metrics from the merged fact. Run again at one ``location`` after a stop, it goes on from there."""
+    store = _store(spark, location, "incremental")
+    fact, merged = _merged_fact(store, root, FIRST_LOAD, run_date)
+    return checked_write(store, "cd_campaign", L.campaign_load(L.campaign_metrics(_upserted_campaigns(spark, root), fact), run_date), merged)
+
+
+def withdraw_delivery(spark: SparkSession, root: str, run_date=NEXT_LOAD, location: str | None = None) -> DataFrame:
+    """Take the next impressions delivery, merged by :func:`incremental_refresh`, back out of the stored tables.
+
+    The impressions are again those of the first load, and the campaigns' metrics are recomputed from them.
+    Returns for each table the rows before, removed, restored to other values, unchanged and after. Run
+    again after a stop, it goes on from there; run again after it finished, it changes nothing.
+    """
+    store = _store(spark, location, "withdrawal")
+    states = store.history()
+    if "fct_banners" not in states or "cd_campaign" not in states:
+        incremental_refresh(spark, root, run_date, store.location)
+        states = store.history()
+    key = states["fct_banners"][-1].content_key.removeprefix("without ")
+    fact = I.withdraw_from_fact(store, key)
+    before, rows = states["cd_campaign"][-1], [("fct_banners", fact.rows + fact.changes["removed"], fact.changes["removed"], fact.changes["restored"], fact.rows)]
+    if before.content_key != fact.content_key:
+        metrics = L.campaign_metrics(_upserted_campaigns(spark, root), store.read(fact))
+        checked_write(store, "cd_campaign", L.campaign_load(metrics, run_date), fact.content_key, strict=True, before=before)
+    after = store.current_commit("cd_campaign")
+    rows.append(("cd_campaign", after.rows, 0, after.changes["updated"], after.rows))
+    found = spark.createDataFrame(rows, "table_name string, before bigint, removed bigint, restored bigint, after bigint")
+    return found.select("table_name", "before", "removed", "restored", (F.col("after") - F.col("restored")).alias("unchanged"), "after")
 
 
 def refresh_and_merge(spark: SparkSession, root: str, first_load: dt.date = FIRST_LOAD, run_date: dt.date = NEXT_LOAD, location: str | None = None) -> DataFrame:
     """Fill the six targets, then merge the next impressions and campaigns into the stored tables.
 
-    Returns, per target, the rows refreshed and those inserted, updated and left unchanged by the merge.
-    The counts of the fact come from its load dates, so a run that was stopped and started again reports
-    what an uninterrupted one does; ``run_date`` must therefore be later than ``first_load``. A rejected
-    delivery raises :class:`LoadRejected` and leaves its target as it was.
+    Returns, per target, the rows refreshed and those inserted, updated and left unchanged by the merge. A run
+    that was stopped is completed by the next one, which repeats no finished step, and a finished run changes nothing
+    more. A rejected delivery raises :class:`LoadRejected` and leaves its target as it was.
     """
-    if run_date <= first_load:
-        raise ValueError("the merge must have a later load date than the refresh")
-    location = location or fresh_location(spark, "targets")
-    refreshed = {r.table_name: r.rows_written for r in R.full_refresh(spark, root, location, first_load).collect()}
-    store = TableStore(spark, location)
-    path = store.current_commit("fct_banners").path
-    I.merge_into_fact(spark, path, read_export(spark, root, "banner_shows_next"), f"{location}/merges/{path.rsplit('/', 1)[-1]}", run_date)
-    fact = spark.read.parquet(path)
-    stored = fact.agg(F.count("*").alias("total"), F.count_if(F.col("processing_date") == F.lit(run_date)).alias("changed")).first()
-
-    before = store.read("cd_campaign")
-    campaigns = I.upsert_campaigns(*[L.distinct_campaigns(read_export(spark, root, t)) for t in ("ad_campaigns", "campaign_changes")])
-    after = _checked_campaigns(spark, L.campaign_metrics(campaigns, fact), run_date, location, strict=True)
-    values = [c for c in after.columns if c not in ("campaign_id", "processing_date")]
-    both = after.select("campaign_id", F.struct(*values).alias("new")).join(before.select("campaign_id", F.struct(*values).alias("old")), "campaign_id", "left")
-    upserted = both.agg(F.count_if(F.col("old").isNull()).alias("inserted"), F.count_if(F.col("old") != F.col("new")).alias("updated")).first()
-
-    inserted = {"fct_banners": stored.total - refreshed["fct_banners"], "cd_campaign": upserted.inserted}
-    updated = {"fct_banners": stored.changed - inserted["fct_banners"], "cd_campaign": upserted.updated}
-    rows = [(t, n, inserted.get(t, 0), updated.get(t, 0), n - updated.get(t, 0), n + inserted.get(t, 0)) for t, n in refreshed.items()]
+    store = _store(spark, location, "targets")
+    first = R.content_key(read_exports(spark, root), first_load)
+    merged = f"{first}+{R.content_key(read_exports(spark, root, ['banner_shows_next', 'campaign_changes']), run_date)}"
+    refreshed = {r.table_name: r.rows_written for r in R.full_refresh(spark, root, store.location, first_load, [merged]).collect()}
+    I.merge_into_fact(store, read_export(spark, root, "banner_shows_next"), merged, run_date)
+    states = store.history()
+    if states["cd_campaign"][-1].content_key != merged:
+        before = next(state for state in reversed(states["cd_campaign"]) if state.content_key == first)
+        metrics = L.campaign_metrics(_upserted_campaigns(spark, root), store.read("fct_banners"))
+        checked_write(store, "cd_campaign", L.campaign_load(metrics, run_date), merged, strict=True, before=before)
+        states = store.history()
+    rows = []
+    for table, n in refreshed.items():
+        changes = states[table][-1].changes
+        inserted, updated = changes.get("inserted", 0), changes.get("updated", 0)
+        rows.append((table, n, inserted, updated, n - updated, n + inserted))
     return spark.createDataFrame(rows, "table_name string, refreshed bigint, inserted bigint, updated bigint, unchanged bigint, total bigint")
 
 
+def rolling_reach(
+    spark: SparkSession, root: str, first: dt.date = PERIOD[0], last: dt.date = dt.date(2024, 6, 7), location: str | None = None
+) -> DataFrame:
+    """Approximate users that each campaign reached in the last 7 and 28 days, for every day.
+
+    One sketch per campaign and day is stored beside the impressions. Each delivery updates the sketches of the
+    days that it touches, and the answer is read from them alone.
+    """
+    store = _store(spark, location, "reach")
+    for export, day in (("banner_shows", FIRST_LOAD), ("banner_shows_next", NEXT_LOAD)):
+        raw = read_exports(spark, root, [export])
+        I.merge_into_fact(store, raw[export], R.content_key(raw, day), day, {"campaign_reach": lambda rows: K.reach_sketches(rows, ["campaign_id", DATE])})
+    return K.rolling_reach(store.read("campaign_reach"), "campaign_id", DATE, {"reach_7": 7, "reach_28": 28}, first, last)
+
+
+# --- subscribers --------------------------------------------------------------------------------------------
+
+
+def _subscriber_tables(spark: SparkSession, root: str, location: str | None) -> TableStore:
+    """The stored tables that name subscribers; those that are missing are loaded, users with repeated ids as well."""
+    store = _store(spark, location, "subscribers")
+    raw, stored = read_exports(spark, root), store.history()
+    missing = [table for table in U.SUBSCRIBER_TABLES if table not in stored]
+    if missing:
+        store.commit(*[store.write(table, R.build_load(table, raw, resolve_run_date(None)), "load") for table in missing])
+    return store
+
+
+def subscriber_erasure(spark: SparkSession, root: str, ended_before: dt.date = PERIOD[0], location: str | None = None) -> DataFrame:
+    """Erase subscribers whose contract ended before a date from every stored table that names them."""
+    return U.erase_subscribers(_subscriber_tables(spark, root, location), ended_before)
+
+
+def subscriber_data_report(
+    spark: SparkSession,
+    root: str,
+    user_ids: Sequence[str] = ("U00000000007", "U00000000021", "U00000000022"),
+    location: str | None = None,
+) -> DataFrame:
+    """Everything the stored tables hold about the given subscribers."""
+    return U.subscriber_data(_subscriber_tables(spark, root, location), user_ids)
+
+
 # --- models ---------------------------------------------------------------------------------------------------
 
 

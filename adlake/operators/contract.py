@@ -7,6 +7,7 @@ touches its target. The checks are aggregates that Spark evaluates in one pass o
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -169,17 +170,18 @@ def stored_text(c, length: int):
     return F.when(fits & (F.length(c) > length), F.substring(c, 1, length)).otherwise(c)
 
 
-def to_target(df: DataFrame, target: Target, run_date: dt.date | str | None) -> DataFrame:
+def to_target(df: DataFrame, target: Target, run_date: dt.date | str | None, keep: Sequence[str] = ()) -> DataFrame:
     """Select a load's columns in target order with target types.
 
     Missing columns load as typed NULLs, ``processing_date`` is the run date, and text longer than
     its limit only through trailing spaces is cut to the limit, as the table would store it.
-    Over-long text itself is reported by :func:`length_violations`, not silently cut.
+    Over-long text itself is reported by :func:`length_violations`, not silently cut. The columns in
+    ``keep`` follow unchanged.
     """
     by_lower = {c.lower(): c for c in df.columns}
     day = resolve_run_date(run_date)
     cols = []
-    for pos, name, source in align_plan(target, list(df.columns)):
+    for pos, name, source in align_plan(target, [c for c in df.columns if c not in keep]):
         spec = target.columns[pos - 1]
         if source == "default":
             expr = F.lit(day)
@@ -190,7 +192,7 @@ def to_target(df: DataFrame, target: Target, run_date: dt.date | str | None) ->
             if spec.length is not None:
                 expr = stored_text(expr, spec.length)
         cols.append(expr.alias(name))
-    return df.select(*cols)
+    return df.select(*cols, *keep)
 
 
 def length_violations(rows: DataFrame, target: Target) -> DataFrame:
@@ -226,16 +228,18 @@ def key_violations(rows: DataFrame, target: Target) -> DataFrame:
     )
 
 
-def amount_violations(rows: DataFrame, table: str, key: str, amounts: list[str]) -> DataFrame:
-    """One row per (key, amount column) whose unrounded double cannot be stored as DECIMAL(15,2)."""
+def amount_violations(rows: DataFrame, table: str, key: str, amounts: dict[str, str]) -> DataFrame:
+    """One row per (key, amount column) whose unrounded double cannot be stored as DECIMAL(15,2).
+
+    ``amounts`` names, for each column of the table, the column of ``rows`` with its unrounded value."""
     checks = F.filter(
         F.array(
             *[
                 F.when(
-                    F.isnan(F.col(a)) | (F.abs(F.col(a)) >= F.lit(MONEY_LIMIT)),
-                    F.struct(F.lit(a).alias("column_name"), F.col(a).cast("string").alias("detail")),
+                    F.isnan(F.col(exact)) | (F.abs(F.col(exact)) >= F.lit(MONEY_LIMIT)),
+                    F.struct(F.lit(column).alias("column_name"), F.col(exact).cast("string").alias("detail")),
                 )
-                for a in amounts
+                for column, exact in amounts.items()
             ]
         ),
         lambda x: x.isNotNull(),

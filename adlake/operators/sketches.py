@@ -8,9 +8,10 @@ registers), whatever the number of users.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # 2^14 registers: relative standard error about 0.8%.
@@ -22,9 +23,24 @@ def reach_sketches(df: DataFrame, groups: Sequence[str | F.Column], user: str =
     return df.groupBy(*groups).agg(F.hll_sketch_agg(F.col(user), lg_k).alias("sketch"))
 
 
-def merge_reach(sketches: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Merge sketches of separately processed pieces into one sketch per group."""
-    return sketches.groupBy(*groups).agg(F.hll_union_agg("sketch", True).alias("sketch"))
+def rolling_reach(sketches: DataFrame, group: str, date: str, days: dict[str, int], first: dt.date, last: dt.date) -> DataFrame:
+    """Approximate distinct users of each group in the days up to each date, from one sketch per group and date.
+
+    ``days`` names the result's columns and how many days each looks back, its own date included. A group has a
+    row for every date from ``first`` to ``last`` on which its longest look back finds a sketch. Rows without a date
+    count nowhere. A group's sketches are merged in order of their dates, at most one for each day.
+    """
+    longest = max(days.values())
+    known = sketches.where(F.col(date).isNotNull()).select(group, date, "sketch")
+    reached = known.select(group, F.explode(F.sequence(date, F.date_add(date, longest - 1))).alias(date)).distinct()
+    every = known.unionByName(reached.withColumn("sketch", F.lit(None).cast("binary")))
+    daily = every.groupBy(group, date).agg(F.first("sketch", ignorenulls=True).alias("sketch"))
+    day = F.datediff(F.col(date), F.lit("1970-01-01"))
+    merged = {
+        name: F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("sketch").over(Window.partitionBy(group).orderBy(day).rangeBetween(1 - n, 0))), F.lit(0))
+        for name, n in days.items()
+    }
+    return daily.select(group, date, *[c.cast("double").alias(name) for name, c in merged.items()]).where(F.col(date).between(F.lit(first), F.lit(last)))
 
 
 def reach_estimate(sketches: DataFrame, groups: Sequence[str]) -> DataFrame:

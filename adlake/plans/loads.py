@@ -8,7 +8,7 @@ and writing happen in :mod:`adlake.plans.refresh`.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ from adlake.functions.parse import (
     parse_timestamp,
 )
 from adlake.operators.clean import asc, best_row_per_key, desc, require_keys
-from adlake.operators.contract import TARGETS, Target, amount_violations, stored_text, to_target, violations
+from adlake.operators.contract import TARGETS, amount_violations, stored_text, to_target, violations
 from adlake.operators.metrics import campaign_counts, cost_ratios, left_join_zero_fill
 
 IMPRESSION_KEY = ("banner_id", "user_id", "event_timestamp")
@@ -62,14 +62,10 @@ def first_row_per_key(typed: DataFrame, count_as: str | None = None) -> DataFram
     return best_row_per_key(require_keys(typed, "user_id"), IMPRESSION_KEY, IMPRESSION_ORDER, count_as)
 
 
-def impressions_rows(raw: DataFrame) -> DataFrame:
-    """Typed, user-filtered, de-duplicated impressions in fact column order (no load date)."""
-    rows = first_row_per_key(typed_impressions(raw))
-    return rows.select(*[c for c in TARGETS["fct_banners"].column_names if c != "processing_date"])
-
-
-def impressions_fact(raw: DataFrame, run_date: dt.date | str | None = None) -> DataFrame:
-    return to_target(impressions_rows(raw), TARGETS["fct_banners"], run_date)
+def impressions_fact(raw: DataFrame, run_date: dt.date | str | None = None, count_as: str | None = None) -> DataFrame:
+    """The typed impressions with a user, one for each key; ``count_as`` adds how many rows each stands for."""
+    rows = first_row_per_key(typed_impressions(raw), count_as)
+    return to_target(rows, TARGETS["fct_banners"], run_date, [count_as] if count_as else [])
 
 
 def impressions_columns(raw: DataFrame, columns: list[str]) -> DataFrame:
@@ -149,7 +145,7 @@ def campaign_metrics(campaigns: DataFrame, fact: DataFrame) -> DataFrame:
     return cost_ratios(left_join_zero_fill(campaigns, campaign_counts(fact)))
 
 
-def campaign_rows(metrics: DataFrame) -> DataFrame:
+def campaign_rows(metrics: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
     """Round budget, CPM and CPC to cents as the table stores them (ratios use the unrounded budget)."""
     return metrics.select(
         "campaign_id",
@@ -160,11 +156,18 @@ def campaign_rows(metrics: DataFrame) -> DataFrame:
         "clicks",
         money_cents("cpm").alias("calculated_cpm"),
         money_cents("cpc").alias("calculated_cpc"),
+        *keep,
     )
 
 
-def campaign_amount_check(metrics: DataFrame) -> DataFrame:
-    return amount_violations(metrics, "cd_campaign", "campaign_id", ["daily_budget", "cpm", "cpc"])
+#: Columns that are stored beside the campaigns' own, with the amounts before they were rounded.
+EXACT_AMOUNTS = {"daily_budget": "_daily_budget", "calculated_cpm": "_calculated_cpm", "calculated_cpc": "_calculated_cpc"}
+
+
+def campaign_load(metrics: DataFrame, run_date: dt.date | str | None = None) -> DataFrame:
+    """Rows of the campaign table, with the unrounded amounts that its check needs."""
+    exact = dict(zip(EXACT_AMOUNTS.values(), map(F.col, ("daily_budget", "cpm", "cpc"))))
+    return to_target(campaign_rows(metrics.withColumns(exact), exact), TARGETS["cd_campaign"], run_date, list(exact))
 
 
 # --- users -----------------------------------------------------------------------------------------
@@ -186,45 +189,13 @@ def user_dimension(raw: DataFrame, run_date: dt.date | str | None = None) -> Dat
     return to_target(user_rows(raw), TARGETS["cd_user"], run_date)
 
 
-# --- loads as checked units --------------------------------------------------------------------------
-
-
-@dataclass
-class Load:
-    """The rows one load would write, and the contract violations that would reject it."""
-
-    target: Target
-    rows: DataFrame
-    checks: DataFrame
-    extra_checks: list[DataFrame] = field(default_factory=list)
-
-    def all_checks(self) -> DataFrame:
-        out = self.checks
-        for extra in self.extra_checks:
-            out = out.unionByName(extra)
-        return out
-
-
-def build_loads(raw: dict[str, DataFrame], run_date: dt.date | str | None = None) -> dict[str, Load]:
-    """All six loads over canonical raw exports keyed by export name. cd_campaign counts over the
-    same impressions fact plan as fct_banners."""
-    fact = impressions_fact(raw["banner_shows"], run_date)
-    campaigns = distinct_campaigns(raw["ad_campaigns"])
-    metrics = campaign_metrics(campaigns, fact)
-    rows = {
-        "fct_banners": fact,
-        "installs": installs_fact(raw["app_installs"], run_date),
-        "fct_actions": actions_fact(raw["user_actions"], run_date),
-        "cd_banner": banner_dimension(raw["banner_catalog"], run_date),
-        "cd_campaign": to_target(campaign_rows(metrics), TARGETS["cd_campaign"], run_date),
-        "cd_user": user_dimension(raw["app_users"], run_date),
-    }
-    loads = {}
-    for name, df in rows.items():
-        target = TARGETS[name]
-        loads[name] = Load(target, df, violations(df, target))
-    loads["cd_campaign"].extra_checks.append(campaign_amount_check(metrics))
-    return loads
+# --- checks ------------------------------------------------------------------------------------------
+
+
+def load_violations(rows: DataFrame, table: str) -> DataFrame:
+    """Everything that keeps a load's rows out of its table. Campaigns come with their unrounded amounts."""
+    found = violations(rows, TARGETS[table])
+    return found.unionByName(amount_violations(rows, table, "campaign_id", EXACT_AMOUNTS)) if table == "cd_campaign" else found
 
 
 def budget_flags(raw_campaigns: DataFrame) -> DataFrame:

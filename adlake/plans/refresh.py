@@ -1,9 +1,8 @@
-"""Full refresh of the six targets: build every load, check every contract, then write.
+"""Full refresh of the six targets: write every load beside its table, check all, then publish them at once.
 
-Nothing is written until all six loads pass their checks, so a rejected refresh leaves every target
-with its previous rows. Each load's rows are materialised once (persisted) by the same action that
-evaluates its checks; the writes then read the persisted rows instead of scanning the raw exports
-again.
+Each export is read once, by the write of its load. The written rows are checked where they are, and one
+commit makes all six loads the rows of their tables. A rejected refresh publishes nothing, so every target
+keeps its previous rows.
 """
 
 from __future__ import annotations
@@ -11,24 +10,18 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import logging
+from collections.abc import Collection
+from dataclasses import replace
 from urllib.parse import unquote
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlake.operators.contract import (
-    TARGETS,
-    VIOLATION_SCHEMA,
-    LoadRejected,
-    UnknownColumn,
-    align_plan,
-    resolve_run_date,
-)
-from adlake.plans.loads import IMPRESSION_KEY, build_loads, typed_impressions
+from adlake.operators.contract import TARGETS, VIOLATION_SCHEMA, LoadRejected, resolve_run_date
+from adlake.plans import loads as L
 from adlake.session import fresh_location
 from adlake.sources.raw import LOAD_SOURCES, read_exports
-from adlake.sources.tables import TableStore
+from adlake.sources.tables import Commit, TableStore, dated
 
 log = logging.getLogger(__name__)
 
@@ -45,6 +38,12 @@ STAGES = {
     "cd_user": ["read", "with_user"],
 }
 
+#: Stored beside the impressions: how many rows of the export each stands for.
+ROWS = "_rows"
+#: Prefix of the names under which loads are logged that are written but not published.
+STAGED = "staged_"
+
+
 def stage_counts(raw: dict[str, DataFrame]) -> DataFrame:
     """Row counts of every load at each cleaning stage, as one DataFrame.
 
@@ -52,13 +51,12 @@ def stage_counts(raw: dict[str, DataFrame]) -> DataFrame:
     impressions comes from the same grouping that de-duplicates them: NULL-user rows are grouped too
     (they are few), so a single scan and shuffle yields all three counts.
     """
-    spark = next(iter(raw.values())).sparkSession
     parts = []
     for table, export in LOAD_SOURCES.items():
         df = raw[export]
         if table == "fct_banners":
-            typed = typed_impressions(df).withColumn("_has_user", F.col("user_id").isNotNull())
-            groups = typed.groupBy(*IMPRESSION_KEY, "_has_user").agg(F.count(F.lit(1)).alias("_n"))
+            typed = L.typed_impressions(df).withColumn("_has_user", F.col("user_id").isNotNull())
+            groups = typed.groupBy(*L.IMPRESSION_KEY, "_has_user").agg(F.count(F.lit(1)).alias("_n"))
             agg = groups.agg(
                 F.sum("_n").alias("read"),
                 F.sum(F.when(F.col("_has_user"), F.col("_n")).otherwise(0)).alias("with_user"),
@@ -81,21 +79,53 @@ def stage_counts(raw: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def check_all(raw: dict[str, DataFrame], run_date=None) -> DataFrame:
-    """Every contract violation of the six loads, before any write: lengths, keys, amounts and
-    unknown columns. Empty output means the refresh may write."""
-    spark = next(iter(raw.values())).sparkSession
-    column_rows = []
+def build_load(table: str, raw: dict[str, DataFrame], run_date: dt.date, fact: DataFrame | None = None) -> DataFrame:
+    """The rows that one load writes. Campaigns are counted over ``fact``, the impressions of the same refresh."""
+    export = raw[LOAD_SOURCES[table]]
+    if table == "fct_banners":
+        return dated(L.impressions_fact(export, run_date, ROWS))
+    if table == "cd_campaign":
+        return L.campaign_load(L.campaign_metrics(L.distinct_campaigns(export), fact), run_date)
+    rows = {"installs": L.installs_fact, "fct_actions": L.actions_fact, "cd_banner": L.banner_dimension, "cd_user": L.user_dimension}
+    return rows[table](export, run_date)
+
+
+def stage_loads(store: TableStore, raw: dict[str, DataFrame], key: str, run_date: dt.date) -> dict[str, Commit]:
+    """Write all six loads without publishing them; those that a stopped run already wrote under ``key`` are taken over."""
+    earlier, staged = store.history(), {}
+    for table in TARGET_ORDER:
+        last = earlier.get(STAGED + table, [None])[-1]
+        if last is not None and last.content_key == key:
+            staged[table] = replace(last, table_name=table)
+            continue
+        fact = store.read(staged["fct_banners"]) if table == "cd_campaign" else None
+        staged[table] = store.write(table, build_load(table, raw, run_date, fact), key)
+        store.commit(replace(staged[table], table_name=STAGED + table))
+    return staged
+
+
+def unknown_columns(raw: dict[str, DataFrame]) -> DataFrame:
+    """Columns of the exports that their target tables don't have, as violations."""
+    rows = []
     for table, export in LOAD_SOURCES.items():
-        produced = list(raw[export].columns)
-        if table == "cd_campaign":
-            produced += ["impressions", "clicks", "calculated_cpm", "calculated_cpc"]
         known = {c.lower() for c in TARGETS[table].column_names}
-        column_rows += [(table, "column", c, c, 1) for c in produced if c.lower() not in known]
-    checks = spark.createDataFrame(column_rows, VIOLATION_SCHEMA)
-    for load in build_loads(raw, run_date).values():
-        checks = checks.unionByName(load.all_checks())
-    return checks
+        rows += [(table, "column", c, c, 1) for c in raw[export].columns if c.lower() not in known]
+    return next(iter(raw.values())).sparkSession.createDataFrame(rows, VIOLATION_SCHEMA)
+
+
+def staged_violations(store: TableStore, staged: dict[str, Commit], raw: dict[str, DataFrame]) -> DataFrame:
+    """Every contract violation of written loads: lengths, keys, amounts and unknown columns. Empty if they may be published."""
+    found = unknown_columns(raw)
+    for table, written in staged.items():
+        found = found.unionByName(L.load_violations(store.read(written, hidden=True), table))
+    return found
+
+
+def check_all(raw: dict[str, DataFrame], run_date: dt.date | str | None = None) -> DataFrame:
+    """Every contract violation of the six loads, found on a copy of their rows that no table uses."""
+    spark, day = next(iter(raw.values())).sparkSession, resolve_run_date(run_date)
+    store = TableStore(spark, fresh_location(spark, "validation"))
+    return staged_violations(store, stage_loads(store, raw, "validation", day), raw)
 
 
 def content_key(raw: dict[str, DataFrame], run_date: dt.date) -> str:
@@ -103,10 +133,12 @@ def content_key(raw: dict[str, DataFrame], run_date: dt.date) -> str:
     A rerun with the same inputs and date gets the same key, which is how a restarted refresh
     recognises targets it already wrote; a corrected file under the same name gives another key."""
     paths = sorted({unquote(f) for df in raw.values() for f in df.inputFiles()})
-    spark = next(iter(raw.values())).sparkSession
-    found = spark.read.format("binaryFile").load(paths).select("path", "length", F.col("modificationTime").cast("double")).collect() if paths else []
-    files = sorted(f"{path} {size} {changed}" for path, size, changed in found)
-    digest = hashlib.sha256("\n".join([run_date.isoformat(), *files]).encode()).hexdigest()[:16]
+    found = []
+    if paths:
+        files = next(iter(raw.values())).sparkSession.read.format("binaryFile").load(paths)
+        mark = F.xxhash64("path", "length", "modificationTime")
+        found = files.agg(F.count("*"), F.bit_xor(mark), F.sum(mark.cast("decimal(38,0)"))).first()
+    digest = hashlib.sha256(" ".join(map(str, [run_date.isoformat(), *found])).encode()).hexdigest()[:16]
     return f"{run_date.isoformat()}-{digest}"
 
 
@@ -120,97 +152,48 @@ def report_violations(problems: DataFrame) -> str:
     return "; ".join(f"{r.table_name}.{r.column_name} {r.check} x{r['count']}" for r in counts) + f"; listed in {path}" if counts else ""
 
 
-def _replace(store: TableStore, table: str, rows: DataFrame, key: str):
-    """Write one target; impressions by event date, so that a later delivery rewrites only the dates it touches."""
-    if table != "fct_banners":
-        return store.replace(table, rows, key)[0]
-    dated = rows.withColumn("event_date", F.to_date("event_timestamp")).repartitionByRange("event_date", "user_id")
-    return store.replace(table, dated, key, ["event_date"])[0]
-
-
 def full_refresh(
     spark: SparkSession,
     root: str,
     location: str,
     run_date: dt.date | str | None = None,
+    later_keys: Collection[str] = (),
 ) -> DataFrame:
     """Run the six loads from the exports under ``root`` into targets under ``location``.
 
-    Each export is read once. All loads are checked before the first write; any violation raises
-    :class:`LoadRejected` with their counts and the folder that lists each, and no target changes. Otherwise each target's rows
-    are replaced in order. Returns ``(table_name, rows_written)`` per target. Rerunning with the same
-    inputs and date (for instance after a stop part-way) completes the refresh without writing any
-    target twice, so targets end as after one uninterrupted run.
+    Each export is read once. All loads are checked before they are published together; any violation raises
+    :class:`LoadRejected` with their counts and the folder that lists each, and no target changes. Returns
+    ``(table_name, rows_written)`` per target. Run again with the same inputs and date after a stop, it takes
+    over the loads that were written; run again after it finished, it changes nothing. Targets changed since, say by
+    a merge, get their refreshed rows back, unless their last change has one of ``later_keys``.
     """
     day = resolve_run_date(run_date)
     raw = read_exports(spark, root)
-    key = content_key(raw, day)
-    store = TableStore(spark, location)
-    done = {t: c for t in TARGET_ORDER if (c := store.current_commit(t)) is not None and c.content_key == key}
-    if done:
-        # A commit with this run's key means these exact inputs already passed every check, so a
-        # restarted run only writes the targets the stopped run did not reach.
-        log.info("resuming refresh %s: %s already written", key, sorted(done))
-        loads = build_loads(raw, day)
-        written = []
-        for table in TARGET_ORDER:
-            commit = done.get(table) or _replace(store, table, loads[table].rows, key)
-            written.append((table, commit.rows))
-        return spark.createDataFrame(written, "table_name string, rows_written bigint")
-
-    for table, export in LOAD_SOURCES.items():
-        produced = list(raw[export].columns)
-        if table == "cd_campaign":
-            produced += ["impressions", "clicks", "calculated_cpm", "calculated_cpc"]
-        try:
-            align_plan(TARGETS[table], produced)
-        except UnknownColumn as err:
-            raise LoadRejected(str(err)) from err
-
-    loads = build_loads(raw, day)
-    persisted = {}
-    for table in TARGET_ORDER:
-        persisted[table] = loads[table].rows.persist(StorageLevel.MEMORY_AND_DISK)
-    loads = build_loads_over(loads, persisted)
-    problems = None
-    for table in TARGET_ORDER:
-        checks = loads[table].all_checks()
-        problems = checks if problems is None else problems.unionByName(checks)
-    found = report_violations(problems)
-    counts = {t: persisted[t].count() for t in TARGET_ORDER}
-    _log_stages(raw, counts)
-    if found:
-        for df in persisted.values():
-            df.unpersist()
-        raise LoadRejected(f"refresh rejected, nothing written: {found}")
-
-    written = []
-    for table in TARGET_ORDER:
-        commit = _replace(store, table, persisted[table], key)
-        written.append((table, commit.rows))
-        log.info("wrote %s: %d rows to %s", table, commit.rows, commit.path)
-    for df in persisted.values():
-        df.unpersist()
-    return spark.createDataFrame(written, "table_name string, rows_written bigint")
-
-
-def build_loads_over(loads, persisted):
-    """The same loads with their checks evaluated over the persisted rows."""
-    from adlake.operators.contract import violations
-
-    out = {}
-    for table, load in loads.items():
-        rows = persisted[table]
-        load.rows = rows
-        load.checks = violations(rows, load.target)
-        out[table] = load
-    return out
-
-
-def _log_stages(raw: dict[str, DataFrame], counts: dict[str, int]) -> None:
-    """Log rows read, with a user, and written per target; one light aggregate per export."""
-    for table, export in LOAD_SOURCES.items():
-        df = raw[export]
-        with_user = F.count("user_id") if "user_id" in df.columns else F.lit(None)
-        got = df.agg(F.count(F.lit(1)).alias("read"), with_user.alias("with_user")).first()
-        log.info("%s: read %s, with user %s, written %s", table, got["read"], got["with_user"], counts[table])
+    key, store = content_key(raw, day), TableStore(spark, location)
+    refreshed = {}
+    for table, states in store.history().items():
+        own = [state for state in states if state.content_key == key]
+        if table in TARGET_ORDER and own and states[-1].content_key in (key, *later_keys):
+            refreshed[table] = own[-1]
+    if len(refreshed) < len(TARGET_ORDER):
+        staged = stage_loads(store, raw, key, day)
+        found = report_violations(staged_violations(store, staged, raw))
+        _log_stages(store, staged, raw)
+        if found:
+            raise LoadRejected(f"refresh rejected, nothing written: {found}")
+        store.commit(*[staged[table] for table in TARGET_ORDER if table not in refreshed])
+        refreshed = staged | refreshed
+    return spark.createDataFrame([(t, refreshed[t].rows) for t in TARGET_ORDER], "table_name string, rows_written bigint")
+
+
+def _log_stages(store: TableStore, staged: dict[str, Commit], raw: dict[str, DataFrame]) -> None:
+    """Log rows read, with a user, and written per target.
+
+    Rows read come from the footers of the exports' files. Impressions carry how many rows with a user
+    they stand for; the other exports with users keep every such row.
+    """
+    for table, written in staged.items():
+        with_user = written.rows if "with_user" in STAGES[table] else None
+        if table == "fct_banners":
+            with_user = store.read(written, hidden=True).agg(F.sum(ROWS)).first()[0]
+        log.info("%s: read %s, with user %s, written %s", table, raw[LOAD_SOURCES[table]].count(), with_user, written.rows)

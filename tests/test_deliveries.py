@@ -1,6 +1,7 @@
 """Merging deliveries into the stored fact, writing to relational targets, and frequency caps, on rows made up here."""
 
 import datetime as dt
+import re
 from collections import Counter
 
 import pytest
@@ -12,7 +13,7 @@ from adlake.plans import incremental
 from adlake.plans.loads import impressions_fact
 from adlake.plans.planning import frequency_capped_reach
 from adlake.sources import jdbc
-from adlake.sources.tables import TableStore
+from adlake.sources.tables import TableStore, dated, on_dates
 
 COLUMNS = "banner_id string, campaign_id string, user_id string, event_timestamp string, placement string, device_type string, os string, geo string, is_clicked string"
 
@@ -25,66 +26,119 @@ FIRST = [("B1", "U1", "2024-05-01 10:00:00", "0"), ("B1", "U1", "2024-05-02 10:0
 NEXT = [("B1", "U1", "2024-05-02 10:00:00", "1"), ("B2", "U1", "2024-05-03 10:00:00", "0")]
 
 
-def merged(spark, path, base):
-    rows = spark.read.parquet(path).select("banner_id", "user_id", "event_timestamp", "is_clicked", "processing_date").collect()
-    return sorted(map(str, rows))
+def stored(rows):
+    return Counter(map(tuple, rows.collect()))
+
+
+def fact_of(store):
+    return stored(store.read("fct_banners").select(*incremental.FACT_COLUMNS))
 
 
 @pytest.fixture
-def fact(spark, scratch):
-    path = f"{scratch}/fact"
-    incremental.write_fact_by_date(impressions_fact(shows(spark, *FIRST), dt.date(2024, 6, 1)), path)
-    return path
+def store(spark, scratch):
+    filled = TableStore(spark, scratch)
+    filled.replace("fct_banners", dated(impressions_fact(shows(spark, *FIRST), dt.date(2024, 6, 1))), "first")
+    return filled
 
 
-def test_merge_reads_touched_dates_only_and_can_be_repeated(spark, fact, scratch):
+def test_merge_writes_touched_dates_only_and_can_be_repeated(spark, store):
     delivery = shows(spark, *NEXT, placement="site" + " " * 120)
-    changes = incremental.merge_into_fact(spark, fact, delivery, f"{scratch}/staging", dt.date(2024, 6, 8))
-    assert {r["_change"]: r["rows"] for r in changes.collect()} == {"updated": 1, "inserted": 1}
-    once = merged(spark, fact, scratch)
-    assert len(once) == 4
-    assert spark.read.parquet(fact).selectExpr("max(length(placement))").first()[0] == 100
-    again = incremental.merge_into_fact(spark, fact, delivery, f"{scratch}/staging", dt.date(2024, 6, 9))
-    assert {r["_change"]: r["rows"] for r in again.collect()} == {"unchanged": 2}
-    assert merged(spark, fact, scratch) == once
-    plan = incremental.stored_on(spark.read.parquet(fact), incremental.delivery_dates(delivery))._jdf.queryExecution().toString()
-    assert "PartitionFilters: [event_date" in plan
-
-
-def test_merge_stopped_before_the_replacement_is_completed_by_the_next(spark, fact, scratch, monkeypatch):
+    before = {part.name: part.path for part in store.current_commit("fct_banners").parts}
+    assert incremental.merge_into_fact(store, delivery, "next", dt.date(2024, 6, 8)) == {"updated": 1, "inserted": 1}
+    after = {part.name: part.path for part in store.current_commit("fct_banners").parts}
+    assert {name for name in after if after[name] != before.get(name)} == {"event_date=2024-05-02", "event_date=2024-05-03"}
+    once = fact_of(store)
+    assert sum(once.values()) == 4
+    assert store.read("fct_banners").selectExpr("max(length(placement))").first()[0] == 100
+    assert incremental.merge_into_fact(store, delivery, "next", dt.date(2024, 6, 9)) == {"updated": 1, "inserted": 1}  # merged before
+    assert incremental.merge_into_fact(store, delivery, "again", dt.date(2024, 6, 9)) == {"unchanged": 2}
+    assert fact_of(store) == once
+    plan = on_dates(store.read("fct_banners"), [dt.date(2024, 5, 2)])._jdf.queryExecution().toString()
+    assert re.search(r"PartitionFilters: \[[^]]*event_date", plan)
+
+
+def test_readers_see_the_rows_from_before_a_merge_until_it_is_committed(spark, store, monkeypatch):
+    reader, before = store.read("fct_banners").select(*incremental.FACT_COLUMNS), fact_of(store)
+
     def stop(*_):
         raise KeyboardInterrupt
 
     with monkeypatch.context() as m:
-        m.setattr(incremental, "_apply_staged", stop)
+        m.setattr(TableStore, "commit", stop)
         with pytest.raises(KeyboardInterrupt):
-            incremental.merge_into_fact(spark, fact, shows(spark, *NEXT), f"{scratch}/staging", dt.date(2024, 6, 8))
-    assert len(merged(spark, fact, scratch)) == 3
-    incremental.merge_into_fact(spark, fact, shows(spark, ("B3", "U3", "2024-05-09", "0")), f"{scratch}/staging", dt.date(2024, 6, 9))
-    assert len(merged(spark, fact, scratch)) == 5
+            incremental.merge_into_fact(store, shows(spark, *NEXT), "next", dt.date(2024, 6, 8))
+    assert fact_of(store) == before
+    incremental.merge_into_fact(store, shows(spark, *NEXT), "next", dt.date(2024, 6, 8))
+    assert stored(reader) == before != fact_of(store)
+    assert sum(fact_of(store).values()) == 4
 
 
-def test_delivery_with_overlong_text_changes_nothing(spark, fact, scratch):
-    before = merged(spark, fact, scratch)
+def test_delivery_with_overlong_text_changes_nothing(spark, store):
+    before = fact_of(store)
     with pytest.raises(LoadRejected, match="campaign_id length x1"):
-        incremental.merge_into_fact(spark, fact, shows(spark, *NEXT, campaign="C" * 80), f"{scratch}/staging")
-    assert merged(spark, fact, scratch) == before
-
-
-def test_deliveries_merge_into_refreshed_targets_and_can_be_repeated(spark, data_dir, scratch):
-    root = str(data_dir / "sf0.001")
-    report = sorted(map(tuple, jobs.refresh_and_merge(spark, root, location=scratch).collect()))
-    store = TableStore(spark, scratch)
-    fact = store.read("fct_banners").select(*incremental.FACT_COLUMNS)
-    expected = jobs.impressions_incremental_merge(spark, root)
-    campaigns = Counter(map(tuple, store.read("cd_campaign").collect()))
-    assert Counter(map(tuple, fact.collect())) == Counter(map(tuple, expected.collect()))
-    assert campaigns == Counter(map(tuple, jobs.incremental_refresh(spark, root).collect()))
-    counts = {name: rest for name, *rest in report}
-    assert counts["fct_banners"][-1] == expected.count() and min(counts["fct_banners"]) > 0
-    assert counts["cd_campaign"][-1] == sum(campaigns.values())
-    assert sorted(map(tuple, jobs.refresh_and_merge(spark, root, location=scratch).collect())) == report
-    assert Counter(map(tuple, store.read("cd_campaign").collect())) == campaigns
+        incremental.merge_into_fact(store, shows(spark, *NEXT, campaign="C" * 80), "next")
+    assert fact_of(store) == before
+
+
+def test_withdrawn_delivery_leaves_the_first_load(spark, store):
+    before = fact_of(store)
+    incremental.merge_into_fact(store, shows(spark, *NEXT), "next", dt.date(2024, 6, 8))
+    merged = fact_of(store)
+    for _ in range(2):
+        assert incremental.withdraw_from_fact(store, "next").changes == {"removed": 1, "restored": 1}
+        assert fact_of(store) == before
+    incremental.merge_into_fact(store, shows(spark, *NEXT), "next", dt.date(2024, 6, 8))
+    assert fact_of(store) == merged
+    incremental.merge_into_fact(store, shows(spark, ("B7", "U7", "2024-05-01", "0")), "later")
+    with pytest.raises(LookupError):
+        incremental.withdraw_from_fact(store, "next")
+
+
+def test_refresh_after_a_merge_restores_the_refreshed_rows(spark, data_dir, scratch):
+    root, day, store = str(data_dir / "sf0.001"), dt.date(2024, 6, 1), TableStore(spark, scratch)
+    report = stored(jobs.refresh_and_merge(spark, root, location=scratch))
+    merged, campaigns = fact_of(store), stored(store.read("cd_campaign"))
+    assert merged == stored(jobs.impressions_incremental_merge(spark, root))
+    assert campaigns == stored(jobs.incremental_refresh(spark, root))
+    assert stored(jobs.refresh_and_merge(spark, root, location=scratch)) == report
+    assert (fact_of(store), stored(store.read("cd_campaign"))) == (merged, campaigns)
+
+    counts = {r.table_name: r.rows_written for r in jobs.full_refresh(spark, root, day, scratch).collect()}
+    assert fact_of(store) == stored(jobs.impressions_fact(spark, root, day))
+    assert stored(store.read("cd_campaign")) == stored(jobs.campaign_performance(spark, root, day))
+    assert counts == {table: store.current_commit(table).rows for table in counts}
+
+
+def test_stopped_refresh_and_merge_goes_on_where_it_stopped(spark, data_dir, scratch, monkeypatch):
+    root, store = str(data_dir / "sf0.001"), TableStore(spark, scratch)
+    stop_at = ["fct_banners", "cd_campaign"]
+    writes = []
+    write = TableStore.write
+
+    def stopping(self, table, rows, key, *rest, **named):
+        if "+" in key:
+            writes.append(table)
+            if stop_at[:1] == [table]:
+                raise KeyboardInterrupt(stop_at.pop(0))
+        return write(self, table, rows, key, *rest, **named)
+
+    monkeypatch.setattr(TableStore, "write", stopping)
+    for _ in range(2):
+        with pytest.raises(KeyboardInterrupt):
+            jobs.refresh_and_merge(spark, root, location=scratch)
+    after_merge = fact_of(store)
+    report = stored(jobs.refresh_and_merge(spark, root, location=scratch))
+    assert writes == ["fct_banners", "fct_banners", "cd_campaign", "cd_campaign"]
+    assert fact_of(store) == after_merge
+    assert report == stored(jobs.refresh_and_merge(spark, root))
+
+
+def test_withdrawal_recomputes_the_campaigns(spark, data_dir, scratch):
+    root, store = str(data_dir / "sf0.001"), TableStore(spark, scratch)
+    report = stored(jobs.withdraw_delivery(spark, root, location=scratch))
+    assert fact_of(store) == stored(jobs.impressions_fact(spark, root, jobs.FIRST_LOAD))
+    assert stored(store.read("cd_campaign")) == stored(jobs.campaign_upsert(spark, root))
+    assert stored(jobs.withdraw_delivery(spark, root, location=scratch)) == report
 
 
 def test_survivors_keep_every_column(spark):

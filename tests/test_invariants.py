@@ -14,7 +14,7 @@ from adlake.plans import incremental as I
 from adlake.plans import loads as L
 from adlake.plans import refresh as R
 from adlake.sources.raw import read_export
-from adlake.sources.tables import TableStore
+from adlake.sources.tables import TableStore, dated
 
 
 def _bag(df):
@@ -107,26 +107,25 @@ def test_stream_equals_batch(spark, data_dir):
     assert _bag(jobs.campaign_counters_stream(spark, root)) == counts
 
 
-def test_merge_is_idempotent(spark, data_dir, scratch):
+def test_merge_equals_one_load_of_both_deliveries(spark, data_dir, scratch):
     root = str(data_dir / "sf0.001")
-    path = f"{scratch}/fct"
-    I.write_fact_by_date(jobs._fact(spark, root, dt.date(2024, 6, 1)), path)
+    store = TableStore(spark, scratch)
+    store.replace("fct_banners", dated(jobs._fact(spark, root, dt.date(2024, 6, 1))), "first")
     delivery = read_export(spark, root, "banner_shows_next")
-    I.merge_into_fact(spark, path, delivery, f"{scratch}/s1", dt.date(2024, 6, 8))
-    once = _bag(spark.read.parquet(path).select(*I.FACT_COLUMNS))
-    again = {r["_change"]: r["rows"] for r in I.merge_into_fact(spark, path, delivery, f"{scratch}/s2", dt.date(2024, 6, 9)).collect()}
-    assert set(again) == {"unchanged"}
-    assert _bag(spark.read.parquet(path).select(*I.FACT_COLUMNS)) == once
+    I.merge_into_fact(store, delivery, "next", dt.date(2024, 6, 8))
+    once = _bag(store.read("fct_banners").select(*I.FACT_COLUMNS))
+    assert set(I.merge_into_fact(store, delivery, "next again", dt.date(2024, 6, 9))) == {"unchanged"}
+    assert _bag(store.read("fct_banners").select(*I.FACT_COLUMNS)) == once
     union = read_export(spark, root, "banner_shows").unionByName(delivery)
     expected = Counter(r[:-1] for r in _bag(L.impressions_fact(union)).elements())
     assert Counter(r[:-1] for r in once.elements()) == expected
 
 
-def test_table_reload_replaces_and_repeats(spark, data_dir, scratch):
+def test_replace_is_repeatable(spark, data_dir, scratch):
     root = str(data_dir / "sf0.001")
     store = TableStore(spark, scratch)
-    stale = jobs._fact(spark, root, dt.date(2024, 1, 1))
-    fresh = jobs._fact(spark, root, dt.date(2024, 6, 1))
+    stale = dated(jobs._fact(spark, root, dt.date(2024, 1, 1)))
+    fresh = dated(jobs._fact(spark, root, dt.date(2024, 6, 1)))
     store.replace("fct_banners", stale, "old")
     store.replace("fct_banners", fresh, "new")
     first = _bag(store.read("fct_banners"))
@@ -149,9 +148,9 @@ def test_refresh_restart_is_idempotent(spark, data_dir, scratch):
     root = str(data_dir / "sf0.001")
     first = _bag(R.full_refresh(spark, root, scratch, "2024-06-01"))
     store = TableStore(spark, scratch)
-    before = {t: store.current_commit(t).path for t in R.TARGET_ORDER}
+    before = {t: store.current_commit(t).parts for t in R.TARGET_ORDER}
     assert _bag(R.full_refresh(spark, root, scratch, "2024-06-01")) == first
-    assert {t: store.current_commit(t).path for t in R.TARGET_ORDER} == before
+    assert {t: store.current_commit(t).parts for t in R.TARGET_ORDER} == before
 
 
 def test_layout_lookup_equals_filter(spark, data_dir):
