@@ -19,6 +19,7 @@ from adlake.llm.mixing import mix_documents
 from adlake.llm.multi_index import nearest_neighbours
 from adlake.llm.nbest import decode_documents, segment_documents
 from adlake.llm.packing import pack_documents
+from adlake.llm.passages import shared_windows
 from adlake.llm.personal_data import find_personal_data
 from adlake.llm.quality import quality_verdicts
 from adlake.llm.repeats import without_repeats
@@ -73,9 +74,13 @@ def vector_neighbours(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
-    """How much of every document repeats elsewhere, with a digest of what is left."""
-    found = without_repeats(corpus_table(spark, root, "documents"))
-    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    """How much of every document repeats elsewhere, with a digest of what is left.
+
+    ``n_shared_windows`` also counts what documents share in passages too short to be removed, from fifty words on.
+    """
+    documents = corpus_table(spark, root, "documents")
+    found = without_repeats(documents).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return found.join(shared_windows(documents), "doc_id", "left").fillna(0, ["n_shared_windows"])
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

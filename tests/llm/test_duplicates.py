@@ -6,6 +6,7 @@ from collections import Counter
 
 from adlake.llm.components import connected_components
 from adlake.llm.minhash import near_duplicates
+from adlake.llm.passages import shared_windows
 from adlake.llm.repeats import without_repeats
 from corpus_pipeline import drop_near_duplicates
 
@@ -105,3 +106,18 @@ def test_repeats_match_brute_force(spark):
     documents = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], SCHEMA).repartition(3)
     found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in without_repeats(documents, length=80).collect()}
     assert found == _without([(i, (t or "").encode()) for i, t in enumerate(texts)], 80)
+
+
+def test_every_shared_passage_is_noticed(spark):
+    draw = random.Random(9)
+    words = [f"w{i}" for i in range(3000)]
+    texts = [draw.choices(words, k=draw.randint(30, 300)) for _ in range(60)]
+    texts[50:] = [draw.choices(words, k=60) for _ in range(10)]
+    for source, target in zip(range(0, 40, 2), range(1, 40, 2)):
+        passage = draw.choices(words, k=50)
+        for at in (source, target):
+            place = draw.randint(0, len(texts[at]))
+            texts[at][place:place] = passage
+    rows = [(i, " ".join(text), "x") for i, text in enumerate(texts)] + [(100, None, "x"), (101, "", "x"), (None, " ".join(texts[50]), "x"), (51, " ".join(texts[51]), "x")]
+    found = shared_windows(spark.createDataFrame(rows, "doc_id long, text string, key string").repartition(3)).collect()
+    assert {r.doc_id for r in found} == set(range(40)) and all(r.n_shared_windows > 0 for r in found)
