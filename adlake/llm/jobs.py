@@ -17,7 +17,7 @@ from adlake.llm.filter_audit import audit_filters, document_failures
 from adlake.llm.minhash import near_duplicates
 from adlake.llm.mixing import mix_documents
 from adlake.llm.multi_index import nearest_neighbours
-from adlake.llm.nbest import decode_documents, segment_documents
+from adlake.llm.nbest import segment_documents
 from adlake.llm.packing import pack_documents
 from adlake.llm.passages import shared_windows
 from adlake.llm.personal_data import find_personal_data
@@ -58,9 +58,7 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 
 def segmentations(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """The best segmentations of every document into SentencePiece pieces, and whether decoding gives back its text."""
-    path = model_path or vocabulary("piece_bpe_32k.model")
-    found = decode_documents(segment_documents(corpus_table(spark, root, "documents"), path, with_text=True), path)
-    return found.withColumn("unchanged", F.col("decoded") == F.coalesce("text", F.lit(""))).drop("text", "decoded")
+    return segment_documents(corpus_table(spark, root, "documents"), model_path or vocabulary("piece_bpe_32k.model"), check=True)
 
 
 def duplicate_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -54,7 +54,10 @@ class Pieces:
         self.unknown = model.unk_id()
         self.byte_score = float(np.float32(min(scores) - 10))
         self.longest = max(map(len, self.ids))
-        self._by_id = {i: piece.encode() for piece, i in self.ids.items()} | {i: bytes([b]) for b, i in self.bytes.items()}
+        texts = {i: piece.encode() for piece, i in self.ids.items()} | {i: bytes([b]) for b, i in self.bytes.items()}
+        self._text_sizes = np.array([len(texts.get(i, b"")) for i in range(size)])
+        self._text_starts = np.cumsum(self._text_sizes) - self._text_sizes
+        self._texts = np.frombuffer(b"".join(texts.get(i, b"") for i in range(size)), np.uint8)
         self._tables()
 
     def _tables(self) -> None:
@@ -69,17 +72,19 @@ class Pieces:
         order = np.argsort(keys)
         self._keys = keys[order]
         self._key_scores = np.array([self.scores[n] for n in names], np.float32)[order]
+        self._key_ids = np.array([self.ids[n] for n in names], np.int32)[order]
         self._filter = np.zeros(1 << 22, bool)
         self._filter[keys >> np.uint64(42)] = True
 
-    def look_up(self, keys: np.ndarray) -> np.ndarray:
-        """Scores of the strings with the given fingerprints, very low where there is no such piece."""
-        scores = np.full(keys.shape, _NONE, np.float32)
+    def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Scores and ids of the strings with the given fingerprints; a very low score and -1 where there is no such piece."""
+        scores, ids = np.full(keys.shape, _NONE, np.float32), np.full(keys.shape, -1, np.int32)
         some = np.nonzero(self._filter[keys >> np.uint64(42)])
         wanted = keys[some]
         at = np.minimum(np.searchsorted(self._keys, wanted), len(self._keys) - 1)
-        scores[some] = np.where(self._keys[at] == wanted, self._key_scores[at], _NONE)
-        return scores
+        known = self._keys[at] == wanted
+        scores[some], ids[some] = np.where(known, self._key_scores[at], _NONE), np.where(known, self._key_ids[at], -1)
+        return scores, ids
 
     def ids_of(self, piece: str) -> tuple[int, ...]:
         """The id of a piece, or those of the bytes of a character that has none."""
@@ -127,18 +132,23 @@ class Pieces:
 
     def decode(self, ids: np.ndarray | list[int]) -> str:
         """The text that was encoded, without the space that encoding puts before it."""
-        text = b"".join([self._by_id.get(i, b"") for i in np.asarray(ids).tolist()]).decode("utf-8", "replace").replace(SPACE, " ")
+        text = self._texts[_ranges(self._text_starts[ids], self._text_sizes[ids])].tobytes().decode("utf-8", "replace").replace(SPACE, " ")
         return text[1:] if text.startswith(" ") else text
 
 
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All places of consecutive ranges, one range after the other."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
 def _step(keys: np.ndarray, characters: np.ndarray) -> np.ndarray:
     """Fingerprints of strings made one character longer."""
     keys = (keys + characters + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
     return keys ^ (keys >> np.uint64(29))
 
 
-def score_words(words: list[str], pieces: Pieces) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Best score of each short word, what its second-best segmentation loses, and where the best one's pieces end.
+def score_words(words: list[str], pieces: Pieces) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Best score of each short word, what its second-best segmentation loses, and the number and ids of the best one's pieces.
 
     A second-best path has a piece that the best one lacks, and the best path over a piece has the score up
     to its start, its own and the score from its end, so one pass in each direction is enough.
@@ -148,10 +158,11 @@ def score_words(words: list[str], pieces: Pieces) -> tuple[np.ndarray, np.ndarra
     lengths = np.fromiter(map(len, words), np.int64, len(words))
     longest = min(pieces.longest, width)
     scores = np.full((longest + 1, width, len(words)), _NONE, np.float32)
+    ids = np.full(scores.shape, -1, np.int32)
     keys = np.zeros(letters.shape, np.uint64)
     for size in range(1, longest + 1):
         keys = _step(keys[: width - size + 1], letters[size - 1 :])
-        scores[size, : width - size + 1] = pieces.look_up(keys)
+        scores[size, : width - size + 1], ids[size, : width - size + 1] = pieces.look_up(keys)
     bare = (scores[1] == _NONE) & (letters > 0)
     size = 1 + (letters >= 0x80) + (letters >= 0x800) + (letters >= 0x10000) if pieces.bytes else np.ones_like(letters)
     scores[1][bare] = pieces.byte_score * size[bare]
@@ -183,44 +194,45 @@ def score_words(words: list[str], pieces: Pieces) -> tuple[np.ndarray, np.ndarra
     for start in range(width):
         for size in range(1, min(width - start, longest) + 1):
             np.maximum(second, forward[start] + scores[size, start] + backward[start + size], out=second)
-    return best, best - second, ends
+    of, cuts = np.nonzero(ends.T)
+    starts = np.where(np.append(-1, of[:-1]) == of, np.append(0, cuts[:-1]), 0)
+    found, counts = ids[cuts - starts, starts, of], np.ones(len(of), np.int64)
+    bare_ids = {at: pieces.ids_of(words[of[at]][starts[at]]) for at in np.flatnonzero(found < 0).tolist()}
+    counts[list(bare_ids)] = [len(own) for own in bare_ids.values()]
+    found = np.repeat(found, counts)
+    found[found < 0] = list(chain.from_iterable(bare_ids.values()))
+    return best, best - second, np.bincount(of, counts, len(words)).astype(np.int64), found
 
 
 class _Words:
-    """What a task has learned about words: best score, loss of the second best, and best ids as bytes."""
+    """What a task has learned about words, by a number for each: best score, loss of the second best, and best ids."""
 
     def __init__(self, pieces: Pieces):
         self.pieces = pieces
-        self.scores: dict[str, float] = {}
-        self.losses: dict[str, float] = {}
-        self.ids: dict[str, bytes] = {}
-        self.id_bytes = {piece: np.int32(i).tobytes() for piece, i in pieces.ids.items()}
         self.n_best = lru_cache(50_000)(pieces.n_best)
+        self._forget()
+
+    def _forget(self) -> None:
+        self.numbers: dict[str, int] = {}
+        self.scores, self.losses = np.empty(0), np.empty(0)
+        self.ids, self.starts, self.sizes = np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, np.int64)
 
     def learn(self, words: set[str]) -> None:
         """Segment the words that are new, those of like length together."""
-        if len(self.ids) > _REMEMBERED:
-            for known in (self.scores, self.losses, self.ids):
-                known.clear()
-        new = sorted(words.difference(self.ids), key=len)
+        if len(self.numbers) > _REMEMBERED:
+            self._forget()
+        new = sorted(words.difference(self.numbers), key=len)
         short = bisect(new, _TOGETHER, key=len)
+        found = [score_words(new[at : min(at + 8192, short)], self.pieces) for at in range(0, short, 8192)]
         for word in new[short:]:
             (score, ids), *others = self.pieces.n_best(word, 2)
-            self.scores[word], self.losses[word] = score, score - others[0][0] if others else math.inf
-            self.ids[word] = np.array(ids, np.int32).tobytes()
-        for at in range(0, short, 8192):
-            some = new[at : min(at + 8192, short)]
-            best, loss, ends = score_words(some, self.pieces)
-            self.scores.update(zip(some, best.tolist()))
-            self.losses.update(zip(some, loss.tolist()))
-            of, cuts = np.nonzero(ends.T)
-            starts = np.where(np.append(-1, of[:-1]) == of, np.append(0, cuts[:-1]), 0)
-            found = [self._bytes(some[i][a:b]) for i, a, b in zip(of.tolist(), starts.tolist(), cuts.tolist())]
-            bounds = np.searchsorted(of, np.arange(len(some) + 1)).tolist()
-            self.ids.update((word, b"".join(found[a:b])) for word, a, b in zip(some, bounds, bounds[1:]))
-
-    def _bytes(self, piece: str) -> bytes:
-        return self.id_bytes.get(piece) or np.array(self.pieces.ids_of(piece), np.int32).tobytes()
+            found.append(([score], [score - others[0][0] if others else math.inf], [len(ids)], ids))
+        if found:
+            scores, losses, sizes, ids = map(np.concatenate, zip(*found))
+            self.numbers.update(zip(new, range(len(self.numbers), len(self.numbers) + len(new))))
+            self.starts = np.append(self.starts, len(self.ids) + np.cumsum(sizes) - sizes)
+            self.sizes, self.ids = np.append(self.sizes, sizes), np.append(self.ids, ids.astype(np.int32))
+            self.scores, self.losses = np.append(self.scores, scores), np.append(self.losses, losses)
 
 
 @lru_cache(1)
@@ -253,38 +265,44 @@ _ALTERNATIVES = pa.list_(pa.struct([("loss", pa.float64()), ("starts", pa.list_(
 SCHEMA = "doc_id long, n_pieces int, score double, ids binary, alternatives array<struct<loss: double, starts: array<int>, ends: array<int>, ids: array<array<int>>>>"
 
 
-def _segment(batches: Iterator[pa.RecordBatch], model_path: str, n: int, with_text: bool) -> Iterator[pa.RecordBatch]:
+def _segment(batches: Iterator[pa.RecordBatch], model_path: str, n: int, check: bool) -> Iterator[pa.RecordBatch]:
     known = _words_of(model_path)
     for whole in batches:
         for at in range(0, whole.num_rows, 500):
             batch = whole.slice(at, 500)
-            texts = [split_words(text or "") for text in batch.column(1).to_pylist()]
-            known.learn(set(chain.from_iterable(texts)))
-            rows = []
-            for text in texts:
-                ids = list(map(known.ids.__getitem__, text))
-                lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-                losses = np.fromiter(map(known.losses.__getitem__, text), np.float64, len(ids))
-                others = alternatives(text, losses, lengths, known, n)
-                rows.append((int(lengths.sum()), math.fsum(map(known.scores.__getitem__, text)), b"".join(ids), others))
-            columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.float64(), pa.binary(), _ALTERNATIVES))]
-            names = ["doc_id", "n_pieces", "score", "ids", "alternatives"]
-            if with_text:
-                columns, names = [*columns, batch.column(1)], [*names, "text"]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names)
-
-
-def segment_documents(documents: DataFrame, model_path: str, n: int = 3, with_text: bool = False) -> DataFrame:
+            texts = batch.column(1).to_pylist()
+            split = [split_words(text or "") for text in texts]
+            known.learn(set(chain.from_iterable(split)))
+            counts = list(map(len, split))
+            numbers = np.fromiter(map(known.numbers.__getitem__, chain.from_iterable(split)), np.int64, sum(counts))
+            sizes = known.sizes[numbers]
+            ids = known.ids[_ranges(known.starts[numbers], sizes)]
+            rows, first, used = [], 0, 0
+            for text, words, count in zip(texts, split, counts):
+                some = numbers[first : first + count]
+                lengths = sizes[first : first + count]
+                own = ids[used : used + int(lengths.sum())]
+                others = alternatives(words, known.losses[some], lengths, known, n)
+                row = (len(own), float(known.scores[some].sum()), own.tobytes(), others)
+                rows.append((*row, known.pieces.decode(own) == (text or "")) if check else row)
+                first, used = first + count, used + len(own)
+            types = (pa.int32(), pa.float64(), pa.binary(), _ALTERNATIVES, pa.bool_())
+            names = ["doc_id", "n_pieces", "score", "ids", "alternatives", "unchanged"]
+            columns = [batch.column(0), *(pa.array(c, t) for c, t in zip(zip(*rows), types))]
+            yield pa.RecordBatch.from_arrays(columns, names[: len(columns)])
+
+
+def segment_documents(documents: DataFrame, model_path: str, n: int = 3, check: bool = False) -> DataFrame:
     """The ``n`` best segmentations of every whole text.
 
     ``ids`` holds the best one as little-endian 32-bit integers and ``score`` its log-probability. Each of
     the up to ``n - 1`` ``alternatives`` says how much log-probability it loses and which ranges of the best
     ids it replaces by which others. Null and empty texts have no pieces. Repeated rows and null ids give
-    rows like any other; other columns are ignored. ``with_text`` adds the ``text`` itself. ``model_path`` must
-    be readable on every executor.
+    rows like any other; other columns are ignored. With ``check``, the ids of every whole text are decoded again and
+    ``unchanged`` says whether the text came back. ``model_path`` must be readable on every executor.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return texts.mapInArrow(partial(_segment, model_path=model_path, n=n, with_text=with_text), SCHEMA + (", text string" if with_text else ""))
+    return texts.mapInArrow(partial(_segment, model_path=model_path, n=n, check=check), SCHEMA + (", unchanged boolean" if check else ""))
 
 
 def decode_documents(segmented: DataFrame, model_path: str) -> DataFrame:
