@@ -20,6 +20,25 @@ from adlake.llm.words import distinct, mix, windows, words
 
 #: Words of a group that may be an anchor, and of the window compared there.
 _ANCHOR, _WINDOW = 4, 20
+#: Low bits of a fingerprint that carry its place.
+_PLACE = np.uint64(2**24 - 1)
+_FACTORS = np.random.default_rng(20).integers(0, 2**63, _WINDOW, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+
+def smallest_places(values: np.ndarray, run: int) -> np.ndarray:
+    """The places that hold the smallest value of any ``run`` neighbours, ties to the first, in order.
+
+    Running minima from both ends of fixed blocks give each run's minimum at once. Places travel in the low bits.
+    """
+    every = np.arange(len(values), dtype=np.uint64)
+    marked = np.full(-(-len(values) // run) * run, 2**64 - 1, np.uint64)
+    marked[: len(values)] = values & ~_PLACE | every & _PLACE
+    blocks = marked.reshape(-1, run)
+    before = np.minimum.accumulate(blocks, axis=1).ravel()
+    after = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
+    starts = every[: len(values) - run + 1]
+    least = np.minimum(after[: len(starts)], before[run - 1 : run - 1 + len(starts)])
+    return np.unique(starts + ((least - starts) & _PLACE)).astype(np.int64)
 
 
 def chosen_windows(text: bytes, length: int) -> np.ndarray:
@@ -28,14 +47,9 @@ def chosen_windows(text: bytes, length: int) -> np.ndarray:
     if len(hashes) < _WINDOW:
         return hashes[:0]
     groups = windows(hashes, _ANCHOR)
-    run = min(length - _WINDOW + 1, len(groups))
-    anchors = np.lib.stride_tricks.sliding_window_view(groups, run).argmin(axis=1)
-    anchors = np.unique(anchors + np.arange(len(anchors)))
+    anchors = smallest_places(groups, min(length - _WINDOW + 1, len(groups)))
     anchors = anchors[anchors <= len(hashes) - _WINDOW]
-    found = np.zeros(len(anchors), np.uint64)
-    for at in range(_WINDOW):
-        found = mix(found + hashes[anchors + at])
-    return distinct(found)
+    return distinct(mix((hashes[anchors[:, None] + np.arange(_WINDOW)] * _FACTORS).sum(axis=1, dtype=np.uint64)))
 
 
 def _windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -49,11 +63,11 @@ def shared_windows(documents: DataFrame, length: int = 50) -> DataFrame:
     """``doc_id`` and ``n_shared_windows`` of every document that shares windows of 20 words with others.
 
     Only windows at anchors count, about one in sixteen words. A document that has a passage of ``length`` words in
-    common with another one, but for the case of A-Z and white space, always shares at least one. Rows with the same
-    id are one document, and rows without id or text take no part. Other columns are ignored.
+    common with another one, but for the case of A-Z and white space, always shares at least one. Repeated rows
+    share all they have, and rows without id or text take no part. Other columns are ignored.
     """
     texts = documents.where("doc_id IS NOT NULL AND text IS NOT NULL")
     texts = texts.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     found = stored(texts.mapInArrow(partial(_windows, length=length), "doc_id long, key long"), "windows")
-    shared = stored(found.groupBy("key").agg((F.min("doc_id") < F.max("doc_id")).alias("shared")).where("shared").select("key"), "shared-windows")
+    shared = stored(found.groupBy("key").count().where("count > 1").select("key"), "shared-windows")
     return likely_in(found, shared, "key").join(shared, "key").distinct().groupBy("doc_id").agg(F.count("*").alias("n_shared_windows"))

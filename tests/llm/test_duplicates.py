@@ -4,9 +4,11 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+
 from adlake.llm.components import connected_components
 from adlake.llm.minhash import near_duplicates
-from adlake.llm.passages import shared_windows
+from adlake.llm.passages import shared_windows, smallest_places
 from adlake.llm.repeats import without_repeats
 from corpus_pipeline import drop_near_duplicates
 
@@ -118,6 +120,13 @@ def test_every_shared_passage_is_noticed(spark):
         for at in (source, target):
             place = draw.randint(0, len(texts[at]))
             texts[at][place:place] = passage
-    rows = [(i, " ".join(text), "x") for i, text in enumerate(texts)] + [(100, None, "x"), (101, "", "x"), (None, " ".join(texts[50]), "x"), (51, " ".join(texts[51]), "x")]
+    rows = [(i, " ".join(text), "x") for i, text in enumerate(texts)] + [(100, None, "x"), (101, "", "x"), (None, " ".join(texts[50]), "x")]
     found = shared_windows(spark.createDataFrame(rows, "doc_id long, text string, key string").repartition(3)).collect()
     assert {r.doc_id for r in found} == set(range(40)) and all(r.n_shared_windows > 0 for r in found)
+
+
+def test_smallest_places_of_runs():
+    values = np.random.default_rng(1).integers(0, 2**64, 500, dtype=np.uint64)
+    values[100:140] = values[0]
+    for run in (1, 7, 31, 500):
+        assert smallest_places(values, run).tolist() == sorted({at + int(values[at : at + run].argmin()) for at in range(501 - run)})
