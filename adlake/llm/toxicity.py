@@ -8,9 +8,11 @@ summed weights are divided by the text's length and turned into a probability.
 from __future__ import annotations
 
 import math
+from bisect import bisect
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import ahocorasick
 import numpy as np
@@ -80,7 +82,9 @@ def weighted_share(text: str, automaton: ahocorasick.Automaton) -> float:
         else:
             hits.append((start, weight))
     if spared:
-        hits = [(at, weight) for at, weight in hits if not any(a <= at <= b for a, b in spared)]
+        spared.sort()
+        starts, reach = [start for start, _ in spared], list(accumulate((end for _, end in spared), max))
+        hits = [(at, weight) for at, weight in hits if not (before := bisect(starts, at)) or reach[before - 1] < at]
     return 1000 * sum(weight for _, weight in hits) / (len(folded) + 200)
 
 

@@ -16,7 +16,7 @@ from adlake.llm.packing import best_fit_decreasing, load_encoding, pack_document
 from adlake.llm.personal_data import find_personal_data, mask_personal_data
 from adlake.llm.preference import preference_pairs
 from adlake.llm.quality import quality_verdicts
-from adlake.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
+from adlake.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity, weighted_share
 
 SCHEMA = "doc_id long, text string, score string"  # the last name clashes with a result's
 
@@ -35,6 +35,12 @@ def test_toxicity_folds_and_spares_exceptions(spark):
     assert [r.predicted for r in score_toxicity(_documents(spark, texts), model).orderBy("doc_id").collect()] == [1, 1, 0, 0, 0, 0, 1]
 
 
+def test_many_exceptions_spare_only_what_they_cover():
+    automaton = ToxicityModel({"moron": 5.0, "trash": 5.0}).automaton()
+    text = "trash can moron " * 300
+    assert weighted_share(text, automaton) == 1000 * 5.0 * 300 / (len(text) + 200)
+
+
 def test_toxicity_learns_words_from_labels(spark):
     draw = random.Random(4)
     plain = [f"{a}{b}" for a in ("tar", "mel", "os", "quin", "bel") for b in ("do", "ra", "lim", "sut", "ven")]
