@@ -379,6 +379,16 @@ def install_retention(spark: SparkSession, root: str, last: dt.date = PERIOD[1])
     return N.install_retention(_installs(spark, root), _actions(spark, root), last)
 
 
+def banner_click_test(spark: SparkSession, root: str) -> DataFrame:
+    """Per campaign, which banners are clicked more or less than its other banners beyond chance."""
+    return N.banner_click_test(written_once(N.banner_users(_facts(spark, root, "campaign_id", "banner_id", "user_id", "is_clicked")), "banner-users"))
+
+
+def reach_plan(spark: SparkSession, root: str, size: int = 20) -> DataFrame:
+    """The campaigns that together reach the most users, each chosen for the users it adds."""
+    return N.reach_plan(written_once(N.campaigns_of_users(_facts(spark, root, "campaign_id", "user_id")), "reached-users"), size)
+
+
 def top_banners_per_campaign(spark: SparkSession, root: str) -> DataFrame:
     return P.top_banners_per_campaign(_facts(spark, root, "campaign_id", "banner_id", "is_clicked"), 3)
 

@@ -441,3 +441,22 @@ back AS (SELECT install_date, CAST(session_start AS DATE) - install_date AS day,
   FROM new JOIN ({_ACTION_ROWS}) a USING (user_id) GROUP BY 1, 2)
 SELECT install_date, day, users, COALESCE(active, 0) AS active, COALESCE(active, 0) / users AS retention FROM grid LEFT JOIN back USING (install_date, day)
 """
+
+BANNER_CLICK_TEST = f"""
+WITH u AS MATERIALIZED (
+  SELECT campaign_id, banner_id, user_id, count(*) AS n, count(*) FILTER (is_clicked > 0) AS k
+  FROM ({FACT_ROWS}) r WHERE campaign_id IS NOT NULL AND banner_id IS NOT NULL GROUP BY 1, 2, 3),
+b AS (SELECT campaign_id, banner_id, sum(n) AS n, sum(k) AS k FROM u GROUP BY 1, 2),
+t AS (SELECT b.*, o.n - b.n AS on_, o.k - b.k AS ok FROM b JOIN (SELECT campaign_id, sum(n) AS n, sum(k) AS k FROM u GROUP BY 1) o USING (campaign_id) WHERE o.n > b.n),
+e AS (
+  SELECT t.campaign_id, t.banner_id, t.n, t.k, t.on_, t.ok, u.user_id,
+    COALESCE(sum(u.n) FILTER (u.banner_id = t.banner_id), 0) AS n1, COALESCE(sum(u.k) FILTER (u.banner_id = t.banner_id), 0) AS k1,
+    COALESCE(sum(u.n) FILTER (u.banner_id <> t.banner_id), 0) AS n2, COALESCE(sum(u.k) FILTER (u.banner_id <> t.banner_id), 0) AS k2
+  FROM t JOIN u USING (campaign_id) GROUP BY ALL),
+s AS (
+  SELECT campaign_id, banner_id, CAST(n AS BIGINT) AS impressions, CAST(k AS BIGINT) AS clicks, k / n - ok / on_ AS difference,
+    CASE WHEN count(*) FILTER (k1 > 0) >= 10 AND count(*) FILTER (k2 > 0) >= 10
+      THEN sqrt(sum(pow((k1 - n1 * k / n) / n - (k2 - n2 * ok / on_) / on_, 2))) END AS error
+  FROM e GROUP BY campaign_id, banner_id, n, k, on_, ok)
+SELECT *, CASE WHEN difference > 3 * error THEN 'better' WHEN difference < -3 * error THEN 'worse' ELSE 'open' END AS verdict FROM s
+"""

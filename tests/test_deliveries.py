@@ -11,7 +11,7 @@ from adlake.operators.clean import asc, best_row_per_key, desc
 from adlake.operators.contract import LoadRejected
 from adlake.plans import incremental
 from adlake.plans.loads import impressions_fact
-from adlake.plans.planning import frequency_capped_reach
+from adlake.plans.planning import campaigns_of_users, frequency_capped_reach, reach_plan
 from adlake.sources import jdbc
 from adlake.sources.tables import TableStore, dated, on_dates
 
@@ -155,6 +155,20 @@ def test_frequency_caps_count_over_all_campaigns(spark):
     assert found == [("C1", 1, 2, 2, 1), ("C1", 3, 2, 3, 1), ("C2", 1, 0, 0, 0), ("C2", 3, 1, 1, 0), ("C3", 1, 0, 0, 0), ("C3", 3, 0, 0, 0)]
 
 
+def test_reach_plan_takes_the_campaign_that_adds_most(spark):
+    reached = {"C1": range(0, 50), "C2": range(30, 80), "C3": range(30, 75), "C4": range(75, 85), "C5": range(80, 90), "C6": range(5)}
+    rows = [(campaign, f"U{user}") for campaign, users in reached.items() for user in users] * 2 + [(None, "U999")]
+    users = campaigns_of_users(spark.createDataFrame(rows, "campaign_id string, user_id string"))
+    chosen, left = [], {campaign: set(users) for campaign, users in reached.items()}
+    while any(left.values()):
+        best = min(left, key=lambda campaign: (-len(left[campaign]), campaign))
+        total = len(left[best]) + (chosen[-1][3] if chosen else 0)
+        chosen.append((len(chosen) + 1, best, len(left[best]), total, total / 90))
+        left = {campaign: users - left[best] for campaign, users in left.items()}
+    assert list(map(tuple, reach_plan(users).collect())) == chosen
+    assert list(map(tuple, reach_plan(users, 2).collect())) == chosen[:2]
+
+
 @pytest.mark.parametrize("mode, attempts", [("overwrite", 2), ("append", 1)])
 def test_only_a_truncating_write_is_tried_again(monkeypatch, mode, attempts):
     calls = []

@@ -51,6 +51,7 @@ CASES = {
     "invalid_traffic": (jobs.invalid_traffic, Q.INVALID_TRAFFIC),
     "acquisition_cost": (jobs.acquisition_cost, Q.ACQUISITION_COST),
     "install_retention": (jobs.install_retention, Q.INSTALL_RETENTION),
+    "banner_click_test": (jobs.banner_click_test, Q.BANNER_CLICK_TEST),
     "user_dimension": (jobs.user_dimension, Q.USER_DIMENSION),
 }
 
