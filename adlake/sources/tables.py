@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import time
 import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
@@ -111,8 +112,7 @@ class TableStore:
 
     def commit(self, *written: Commit) -> None:
         """Make written rows part of their tables, all at once."""
-        now, records = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), self._records()
-        version = records[-1].version + 1 if records else 1
+        now, version = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), time.time_ns()
         rows = [(version, c.table_name, c.content_key, c.columns, c.whole, [(p.name, p.path, p.rows) for p in c.parts], c.changes, now) for c in written]
         self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").json(f"{self.location}/_commits")
 
@@ -137,7 +137,7 @@ class TableStore:
             rows = rows.hint("rebalance", layout.order[0])
         if layout.order:
             rows = rows.sortWithinPartitions(*([DATE] if layout.by_date else []), *layout.order)
-        writer = rows.write.mode("errorifexists")
+        writer = rows.write.mode("errorifexists").option("parquet.bloom.filter.adaptive.enabled", "true")
         for column in layout.order:
             writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true")
         (writer.partitionBy(DATE) if layout.by_date else writer).parquet(path)
