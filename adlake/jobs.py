@@ -389,6 +389,13 @@ def reach_plan(spark: SparkSession, root: str, size: int = 20) -> DataFrame:
     return N.reach_plan(written_once(N.campaigns_of_users(_facts(spark, root, "campaign_id", "user_id")), "reached-users"), size)
 
 
+def campaign_user_overlap_sketch(spark: SparkSession, root: str, size: int = 100) -> DataFrame:
+    """The campaign pairs that share the most users, estimated from one small summary per campaign."""
+    summaries = written_once(K.user_summaries(_facts(spark, root, "campaign_id", "user_id"), "campaign_id"), "user-summaries")
+    found = K.top_overlaps(summaries, "campaign_id", size)
+    return found.withColumnsRenamed({"campaign_id_a": "campaign_a", "campaign_id_b": "campaign_b"})
+
+
 def top_banners_per_campaign(spark: SparkSession, root: str) -> DataFrame:
     return P.top_banners_per_campaign(_facts(spark, root, "campaign_id", "banner_id", "is_clicked"), 3)
 

@@ -57,3 +57,52 @@ def shows_quantiles(per_user: DataFrame, group: str, quantiles: Sequence[float]
     out = per_user.groupBy(group).agg(F.count(F.lit(1)).alias("users"), q.alias("_q"))
     names = [f"p{round(x * 100)}" for x in quantiles]
     return out.select(group, "users", *[F.col("_q")[i].cast("bigint").alias(n) for i, n in enumerate(names)])
+
+
+#: Users that a summary for overlaps keeps at least, as a power of two. Estimates of shared users then have a
+#: standard error of 0.4 % of both groups' users together; smaller groups are kept whole, so they are exact.
+OVERLAP_LG_K = 16
+#: Groups whose summaries meet in one task when overlaps are estimated.
+OVERLAP_BLOCK = 128
+#: The largest groups, whose pairs set the mark that all others have to reach.
+LARGEST_GROUPS = 32
+
+
+def user_summaries(df: DataFrame, group: str, user: str = "user_id", lg_k: int = OVERLAP_LG_K) -> DataFrame:
+    """One summary of distinct users per group, of bounded size, from which shared users can be estimated.
+
+    Rows without a group count nowhere, and NULL is no user.
+    """
+    return df.where(F.col(group).isNotNull()).groupBy(group).agg(F.theta_sketch_agg(user, lg_k).alias("summary"))
+
+
+def merged_summaries(pieces: DataFrame, group: str, lg_k: int = OVERLAP_LG_K) -> DataFrame:
+    """The summaries of separately processed pieces, merged into one per group."""
+    return pieces.groupBy(group).agg(F.theta_union_agg("summary", lg_k).alias("summary"))
+
+
+def _shared_users(summaries: DataFrame, group: str, blocks: int) -> DataFrame:
+    """Estimated shared users of every pair of groups. Groups are dealt into blocks, and each pair of blocks is a join key."""
+    dealt = summaries.withColumn("_own", F.pmod(F.xxhash64(group), F.lit(blocks)).cast("int"))
+    left = dealt.select(F.col("_own").alias("x"), F.explode(F.sequence("_own", F.lit(blocks - 1))).alias("y"), F.col(group).alias("a"), F.col("summary").alias("of_a"))
+    right = dealt.select(F.explode(F.sequence(F.lit(0), "_own")).alias("x"), F.col("_own").alias("y"), F.col(group).alias("b"), F.col("summary").alias("of_b"))
+    pairs = left.join(right, ["x", "y"]).where("x < y OR a < b")
+    shared = F.theta_sketch_estimate(F.theta_intersection("of_a", "of_b")).cast("double")
+    return pairs.select(F.least("a", "b").alias(f"{group}_a"), F.greatest("a", "b").alias(f"{group}_b"), shared.alias("shared_estimate"))
+
+
+def top_overlaps(summaries: DataFrame, group: str, size: int = 100) -> DataFrame:
+    """The ``size`` pairs of groups that share the most users, from the rows of :func:`user_summaries`.
+
+    A pair shares no more users than its smaller group has. The pairs of the largest groups therefore set a mark,
+    and groups with fewer users than the mark are never paired. ``summaries`` is read several times. Pairs that
+    share nobody have no row; ties go by name.
+    """
+    order = [F.desc("shared_estimate"), f"{group}_a", f"{group}_b"]
+    sized = summaries.withColumn("_users", F.theta_sketch_estimate("summary"))
+    largest = sized.orderBy(F.desc("_users"), group).limit(LARGEST_GROUPS)
+    first = _shared_users(largest, group, 1).orderBy(*order).limit(size).agg(F.count("*").alias("n"), F.min("shared_estimate").alias("least")).first()
+    mark = max(1.0, first.least) if first.n == size else 1.0
+    paired = sized.where(F.col("_users") >= mark)
+    found = _shared_users(paired, group, max(1, -(-paired.count() // OVERLAP_BLOCK))).where("shared_estimate > 0").orderBy(*order).limit(size)
+    return found.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), f"{group}_a", f"{group}_b", "shared_estimate")
