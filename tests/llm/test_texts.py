@@ -5,11 +5,10 @@ import random
 import re
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import functions as F
 
 from adlake.llm.jobs import segmentations
-from adlake.llm.mixing import mix_documents, rake
+from adlake.llm.mixing import document_cells, mix_documents, rake, reached_shares
 from adlake.llm.multi_index import nearest_neighbours
 from adlake.llm.nbest import Pieces, decode_documents, segment_documents, split_words
 from adlake.llm.packing import best_fit_decreasing, load_encoding, pack_documents
@@ -172,9 +171,10 @@ def test_tables_are_decoded_to_their_texts(spark, scratch):
 
 
 def test_mixing_meets_marginals(spark):
-    cells = pd.DataFrame({"source": list("aabb"), "lang": list("xyxy"), "tokens": [70, 10, 10, 10]})
-    weights = rake(cells, {"source": {"a": 0.5, "b": 0.5}, "lang": {"x": 0.4, "y": 0.6}})
-    assert np.allclose([weights[:2].sum(), weights[[0, 2]].sum()], [0.5, 0.4], atol=1e-6)
+    cells = spark.createDataFrame([("a", "x", 70), ("a", "y", 10), ("b", "x", 10), ("b", "y", 10)], "source string, lang string, tokens long")
+    raked = rake(cells, {"source": {"a": 0.5, "b": 0.5}, "lang": {"x": 0.4, "y": 0.6}}, most_draws=10, tolerance=1e-7)
+    reached = {r.value: r.reached for r in reached_shares(raked, ["source", "lang"]).collect()}
+    assert np.allclose([reached["a"], reached["x"]], [0.5, 0.4], atol=1e-6)
     rows = spark.range(4000).selectExpr("id AS doc_id", "'some text' AS text", "IF(id % 4 = 0, 'b', 'a') AS source", "CAST(NULL AS string) AS lang", "1 AS tokens")
     found = {r.source: r["count"] for r in mix_documents(rows, {"source": {"a": 0.5, "b": 0.5}}, share=0.5).groupBy("source").count().collect()}
     assert abs(found["a"] - 1000) < 120 and abs(found["b"] - 1000) < 120
@@ -193,6 +193,23 @@ def test_drawn_shares_meet_flattened_targets(spark):
         assert (drawn[name].value_counts(normalize=True) - target / target.sum()).abs().max() < 0.01
 
 
+def test_scarce_documents_are_repeated_up_to_the_limit(spark):
+    rows = spark.range(20_000).selectExpr("id AS doc_id", "repeat('word ', 20) AS text", "IF(id = 7, 'rare', concat('s', id % 3)) AS source", "'en' AS lang", "'mine' AS topic", "id AS cell")
+    drawn = mix_documents(rows.withColumnRenamed("topic", "row"))
+    counts = {r.source: (r.n, r.docs) for r in drawn.groupBy("source").agg(F.count("*").alias("n"), F.countDistinct("doc_id").alias("docs")).collect()}
+    assert counts.pop("rare") == (4, 1)
+    assert all(abs(n - 5000) < 150 for n, _ in counts.values())
+    assert drawn.columns == ["doc_id", "text", "source", "lang", "row", "cell", "topic", "tokens", "mean_draws"]
+    reached = {r.value: (r.goal, r.reached) for r in reached_shares(rake(document_cells(rows), {"source": {}, "lang": {}, "topic": {}})).collect()}
+    assert reached["rare"][0] > reached["rare"][1] and abs(sum(reached[s][1] for s in ("s0", "s1", "s2", "rare")) - 1) < 1e-6
+
+
+def test_many_sources_are_mixed(spark):
+    cells = spark.range(1_000_000).selectExpr("concat('site', id % 250000) AS source", "concat('l', id % 4) AS lang", "concat('t', id % 7) AS topic", "1 + id % 90 AS tokens")
+    raked = rake(cells, {"source": {}, "lang": {"l0": 0.4, "l1": 0.3, "l2": 0.2, "l3": 0.1}, "topic": {}}, rounds=3)
+    assert raked.count() == 1_000_000 and raked.where("mean_draws > 4.000001").isEmpty()
+
+
 def test_neighbours_have_good_recall_and_exact_scores(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(600, 16)).round(3)
