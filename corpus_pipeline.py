@@ -48,7 +48,8 @@ def mask_private(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Draw documents so that large sources, languages and topics weigh less; scarce ones are repeated."""
-    return mix_documents(docs).select(*docs.columns)
+    columns = ["doc_id", "text", "source", "lang"]
+    return mix_documents(docs.select(*columns, F.struct(*docs.columns).alias("document"))).select("document.*")
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
