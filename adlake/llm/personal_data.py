@@ -9,6 +9,8 @@ handled by Spark's own functions; what reaches the driver is one row for each pa
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,24 +36,50 @@ CANDIDATES = {
 CREDENTIAL_NAMES = ("password", "passwd", "pwd", "token", "secret", "api_key", "apikey", "access_key", "auth")
 CUE_WORDS = ("account", "card", "iban", "login", "key", "credentials", "konto", "karte", "kennwort", "compte", "carte", "cuenta", "tarjeta", "clave")
 LABELERS = ("regex", "gazetteer", "context")
+#: Characters before a candidate that the labelers read.
+LOOK_BACK = 24
+#: Characters of the pieces from which a masked text is put together.
+PIECE = 1024
 #: Assumed share of personal data among a kind's candidates; estimated for kinds without one. Credentials are rare
 #: and two labelers are silent on all else, so a low estimate would outweigh every vote for one.
 SHARES = {"secret": 0.5}
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often it is used."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _running(rows: Column, field: str, combine: Callable[[Column, Column], Column], back: bool = False) -> Column:
+    """An array of structs whose ``field`` is combined with that of all elements before it, or after it if ``back``.
+
+    Each step doubles how far an element has looked, so n elements take n log n time.
+    """
+
+    def step(done: Column, far: Column) -> Column:
+        def one(row: Column, i: Column) -> Column:
+            other = F.get(done, i + far if back else i - far)[field]
+            return row.withField(field, F.when(other.isNull(), row[field]).otherwise(combine(row[field], other)))
+
+        return F.when(far < F.size(done), F.transform(done, one)).otherwise(done)
+
+    return F.aggregate(F.array(*[F.lit(1 << k) for k in range(31)]), rows, step)
+
+
 def _located(text: Column, pattern: str) -> Column:
-    """Matches of a pattern as an array of text, start and end, counted in characters, the end exclusive."""
+    """Matches of a pattern with their start and end, counted in characters, the end exclusive, and the ``gap`` before.
+
+    The gap is the end of the text between a match and the one before it, as far as the labelers look back.
+    """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    between = F.transform(F.split(text, pattern, -1), lambda part: F.length(part))
-    empty = F.array().cast("array<struct<text:string,start:int,end:int>>")
+    empty = F.array().cast("array<struct<text:string,gap:string,start:int,end:int>>")
 
-    def add(done: Column, pair: Column) -> Column:
-        start = F.when(F.size(done) > 0, F.element_at(done, -1)["end"]).otherwise(0) + pair["gap"]
-        one = F.struct(pair["match"].alias("text"), start.alias("start"), (start + F.length(pair["match"])).alias("end"))
-        return F.concat(done, F.array(one))
+    def pair(match: Column, gap: Column) -> Column:
+        return F.struct(match.alias("text"), F.right(gap, F.lit(LOOK_BACK)).alias("gap"), F.lit(0).alias("start"), (F.length(gap) + F.length(match)).alias("end"))
 
-    pairs = F.zip_with(found, F.slice(between, 1, F.size(found)), lambda m, gap: F.struct(m.alias("match"), gap.alias("gap")))
-    return F.when(F.size(found) > 0, F.aggregate(pairs, empty, add)).otherwise(empty)
+    pairs = F.zip_with(found, F.slice(F.split(text, pattern, -1), 1, F.size(found)), pair)
+    placed = F.transform(_running(pairs, "end", lambda a, b: a + b), lambda m: m.withField("start", m["end"] - F.length(m["text"])))
+    return F.when(F.size(found) > 0, placed).otherwise(empty)
 
 
 def _passes_luhn(number: Column) -> Column:
@@ -71,15 +99,20 @@ def _valid(kind: str, match: Column) -> Column:
     return F.lit(True)
 
 
-def _votes(kind: str, text: Column, span: Column) -> Column:
+def _before(found: Column, i: Column) -> Column:
+    """The characters before a candidate. Three candidates are always longer than the labelers look back."""
+    parts = [F.get(found, i - back)[name] for back, name in ((3, "text"), (2, "gap"), (2, "text"), (1, "gap"), (1, "text"), (0, "gap"))]
+    return F.right(F.concat(*[F.coalesce(part, F.lit("")) for part in parts]), F.lit(LOOK_BACK))
+
+
+def _votes(kind: str, match: Column, before: Column) -> Column:
     """Each labeler's vote on a candidate: 1 for, -1 against, 0 for no opinion.
 
     A credential's name may be part of the candidate or stand before it, as in ``token = "..."``. Only the form
     speaks against a credential: few digits, or none next to a letter, as in numbers, dates and paths. Words that
     merely stand before such a form are no evidence.
     """
-    match = span["text"]
-    before = F.lower(F.substr(text, F.greatest(span["start"] - 23, F.lit(1)), F.least(span["start"], F.lit(24))))
+    before = F.lower(before)
     cues = CUE_WORDS + CREDENTIAL_NAMES if kind == "secret" else CUE_WORDS
     cue = before.rlike(rf"\b(?:{'|'.join(cues)})\b[^.\n]*$")
     if kind == "secret":
@@ -154,19 +187,33 @@ def _strict(kind: str) -> Column:
 
 def _candidates(kind: str) -> Column:
     """Places of all candidates of a loose kind with the labelers' votes."""
-    found, text = _located(F.col("text"), CANDIDATES[kind]), F.col("text")
-    return F.transform(found, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), _votes(kind, text, s).alias("votes"))).alias(kind)
+
+    def voted(found: Column) -> Column:
+        return F.transform(found, lambda s, i: F.struct(s["start"].alias("start"), s["end"].alias("end"), _votes(kind, s["text"], _before(found, i)).alias("votes")))
+
+    return _let(_located(F.col("text"), CANDIDATES[kind]), voted).alias(kind)
 
 
 def _accepted(kind: str, weights: list[float]) -> Column:
     """Candidates that a labeler votes for, that the classifier takes for personal data and that no strict span overlaps."""
-    taken = F.concat(*PATTERNS)
 
     def accept(s: Column) -> Column:
         score = sum((s["votes"][name] * F.lit(w) for name, w in zip((*LABELERS, "long"), weights)), F.lit(weights[-1]))
-        return (score > 0) & (F.greatest(*(s["votes"][name] for name in LABELERS)) > 0) & ~F.exists(taken, lambda t: (t["start"] < s["end"]) & (s["start"] < t["end"]))
+        return (score > 0) & (F.greatest(*(s["votes"][name] for name in LABELERS)) > 0)
 
-    return F.filter(kind, accept)
+    def placed(own: bool) -> Callable[[Column], Column]:
+        """A span with the furthest end of strict spans up to it and the nearest start of those from it on."""
+        return lambda s: F.struct(
+            s["start"].alias("start"), s["end"].alias("end"), F.lit(own).alias("own"),
+            (F.lit(0) if own else s["end"]).alias("reached"), (F.lit(2**31 - 1) if own else s["start"]).alias("next"),
+        )
+
+    def apart(own: Column) -> Column:
+        among = F.array_sort(F.concat(own, F.transform(F.concat(*PATTERNS), placed(False))))
+        among = _running(_running(among, "reached", F.greatest), "next", F.least, back=True)
+        return F.when(F.size(own) > 0, F.filter(among, lambda s: s["own"] & (s["reached"] <= s["start"]) & (s["next"] >= s["end"]))).otherwise(own)
+
+    return _let(F.transform(F.filter(kind, accept), placed(True)), apart)
 
 
 def _listed(kind: str, spans: Column) -> Column:
@@ -206,17 +253,26 @@ def mask_personal_data(documents: DataFrame) -> DataFrame:
     places = [F.transform(c, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))) for c in spans.values()]
     named = [F.transform(p, _with_kind(kind)) for kind, p in zip(spans, places)]
     found = found.select("row", "text", F.array_sort(F.concat(*named)).alias("spans"))
-    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))
-
-    def replace(done: Column, span: Column) -> Column:
-        begin = F.greatest(span["start"], done["end"])
-        masked = F.concat(done["text"], F.substr("text", done["end"] + 1, begin - done["end"]), F.lit("["), span["kind"], F.lit("]"))
-        return F.struct(masked.alias("text"), F.greatest(span["end"], done["end"]).alias("end"))
-
-    masked = F.aggregate("spans", start, replace, lambda done: F.concat(done["text"], F.substr("text", done["end"] + 1)))
+    parts = F.struct(_running(F.col("spans"), "reached", F.greatest).alias("spans"), F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0)).alias("pieces"))
+    masked = _let(parts, lambda p: _without_spans(p["spans"], p["pieces"], F.length("text")))
     text = F.when(F.size("spans") > 0, masked).otherwise(F.col("text")).alias("text")
     return found.select(*(text if c == "text" else F.col("row")[c].alias(c) for c in documents.columns))
 
 
-def _with_kind(kind: str):
-    return lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(kind).alias("kind"))
+def _with_kind(kind: str) -> Callable[[Column], Column]:
+    return lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(kind).alias("kind"), s["end"].alias("reached"))
+
+
+def _without_spans(spans: Column, pieces: Column, length: Column) -> Column:
+    """The text in ``pieces`` of equal length with its spans replaced; ``reached`` is the furthest end up to a span."""
+
+    def between(start: Column, end: Column) -> Column:
+        first, last = F.floor(start / PIECE).cast("int"), F.floor((end - 1) / PIECE).cast("int")
+        near = F.array_join(F.slice(pieces, first + 1, last - first + 1), "")
+        return F.when(end > start, F.substr(near, start - first * PIECE + 1, end - start)).otherwise("")
+
+    def replaced(span: Column, i: Column) -> Column:
+        done = F.coalesce(F.get(spans, i - 1)["reached"], F.lit(0))
+        return F.concat(between(done, span["start"]), F.lit("["), span["kind"], F.lit("]"))
+
+    return F.concat(F.array_join(F.transform(spans, replaced), ""), between(F.element_at(spans, -1)["reached"], length))

@@ -100,6 +100,17 @@ def test_long_credentials_are_masked_whole(spark):
     assert [r.text for r in rows] == ['token = "[secret]" x', "Bearer [secret] x", "[secret]"]
 
 
+def test_long_logs_are_searched_and_masked_whole(spark):
+    # Addresses and credentials are made up for the test.
+    line = "from 10.{0}.{1}.7 by u{0}@example.com token=f{2:015x} and 1.2.3.4@example.com é\n"
+    log = "".join(line.format(i % 250, i % 200, 10**17 + i * 7919) for i in range(20_000))
+    documents = _documents(spark, [log, "short " + log[:70]])
+    found = find_personal_data(documents).orderBy("doc_id").first()
+    assert found.base == _strict_spans(log) and found.spans.count("secret:") == 20_000
+    masked = mask_personal_data(documents).orderBy("doc_id").first().text
+    assert masked == "from [ip] by [email] [secret] and [ip][email] é\n" * 20_000
+
+
 def test_masking_keeps_the_rest(spark):
     rows = mask_personal_data(_documents(spark, ["write to ann@example.com now", "nothing", None])).orderBy("doc_id").collect()
     assert [r.text for r in rows] == ["write to [email] now", "nothing", None]
