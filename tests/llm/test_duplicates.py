@@ -3,13 +3,15 @@
 import random
 import re
 from collections import Counter
+from functools import partial
 
 import numpy as np
 
 from adlake.llm.components import connected_components
-from adlake.llm.minhash import near_duplicates
+from adlake.llm.minhash import hash_minima, least_agreement, links_within, near_duplicates, signature_groups
 from adlake.llm.passages import shared_windows, smallest_places
 from adlake.llm.repeats import without_repeats
+from adlake.llm.shingles import shingle_set
 from corpus_pipeline import drop_near_duplicates
 
 SCHEMA = "doc_id long, text string, component_id string"  # the last name clashes with a result's
@@ -75,6 +77,33 @@ def test_dropping_keeps_one_row_of_repeated_and_missing_ids(spark):
     assert sorted(found, key=str) == sorted([(3, one + " end"), (None, two), (3, three), (None, None), (None, "")], key=str)
 
 
+def test_signatures_part_texts_that_share_a_template_only():
+    draw = random.Random(5)
+    template = [f"t{i}" for i in range(100)]
+    texts = [template + [f"w{draw.randrange(10**9)}" for _ in range(100)] for _ in range(400)]
+    texts += [text[:150] + ["new"] + text[151:] for text in texts[:100]]
+    signatures = [hash_minima(shingle_set(" ".join(text).encode())).astype(np.uint8).tobytes() for text in texts]
+    assert signature_groups(signatures, least_agreement(80)).tolist() == [*range(400), *range(100)]
+
+
+def test_links_within_large_components_join_what_one_comparison_would(spark):
+    draw = np.random.default_rng(4)
+    kinds = draw.integers(0, 256, (12, 16), dtype=np.uint8)
+    contents = []
+    for i in range(300):  # half the rows are like the first one
+        content = kinds[0 if i % 2 == 0 else draw.integers(12)].copy()
+        content[draw.integers(16, size=2)] = draw.integers(0, 256, 2)
+        contents.append(content.tobytes())
+    expected = signature_groups(contents, 13).tolist()
+    rows = [(1000, 1000 + i, content) for i, content in enumerate(contents)] + [(5, 5, contents[0]), (5, 6, contents[0])]
+    members = spark.createDataFrame(rows, "component long, node long, content binary")
+    for block_bytes in (100, 1000, 100_000):
+        joined = connected_components(links_within(members, partial(signature_groups, least=13), block_bytes))
+        found = {r.node: r.component for r in joined.collect()}
+        assert (found.pop(5), found.pop(6)) == (5, 5)
+        assert [found.get(1000 + i, 1000 + i) - 1000 for i in range(300)] == expected
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).collect() == []
 
