@@ -186,3 +186,19 @@ def near_duplicates(documents: DataFrame, percent: int = 80, block_bytes: int =
     )
     result = signed.join(classes, "same", "left").withColumn("component_id", F.coalesce("component", "doc_id"))
     return result.select("doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.col("component_id").isNull()).alias("kept"))
+
+
+def without_near_duplicates(documents: DataFrame, width: int = WIDTH) -> DataFrame:
+    """The rows of ``documents`` less all but one of each group of near-duplicates; the smallest ``doc_id`` stays.
+
+    Rows are told apart by a number of their own, as ids may be repeated or missing; a row without an id only stays
+    if no row of its group has one. Rows with a null text or no words stay. All columns are returned as they are.
+    """
+    rows = stored(documents.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), "numbered")
+    groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), "document.text"), width=width)
+    groups = groups.select(F.col("doc_id").alias("row"), "component_id")
+    members = stored(rows.select("row", "document.doc_id").join(groups, "row"), "row-groups")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "row"))["row"]
+    firsts = members.groupBy("component_id").agg(first.alias("first"), F.count("row").alias("n")).where("n > 1")
+    gone = members.join(stored(firsts, "firsts"), "component_id").where("row != first").select("row")
+    return rows.join(gone, "row", "left_anti").select("document.*")

@@ -1,7 +1,8 @@
 """Words of whole texts as 64-bit fingerprints, computed on the UTF-8 bytes with numpy.
 
 A word is a run of bytes other than ASCII white space; only A-Z may be lower-cased. A word's fingerprint
-is the polynomial of its bytes' fixed random values, so all words of a text come from one running sum.
+is the polynomial of its bytes' fixed random values, so all words of a text come from one running sum. Modulo
+2**64, such polynomials can agree for different words of about a thousand bytes, so long words are hashed one by one.
 """
 
 from __future__ import annotations
@@ -9,10 +10,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import xxhash
 
 _BASE = 0x9E3779B97F4A7C15
 #: Bytes hashed at once; a longer text is cut at white space, so the tables stay small.
 _PIECE = 1 << 20
+#: Longest word, in bytes, whose fingerprint is a polynomial.
+_LONGEST = 256
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -79,7 +83,11 @@ def words(text: bytes, fold: bool = True) -> tuple[np.ndarray, np.ndarray, np.nd
         _SPACE.take(data, out=space[1:-1])
         edges = np.flatnonzero(space[1:] != space[:-1])
         starts, ends = edges[::2], edges[1::2]
-        found.append((starts + at, ends + at, Fingerprints(data, _FOLDED if fold else _VALUE).of(starts, ends)))
+        hashes = Fingerprints(data, _FOLDED if fold else _VALUE).of(starts, ends)
+        for i in np.flatnonzero(ends - starts > _LONGEST):
+            word = data[starts[i] : ends[i]].tobytes()
+            hashes[i] = xxhash.xxh3_64_intdigest(word.lower() if fold else word)
+        found.append((starts + at, ends + at, hashes))
     return found[0] if len(found) == 1 else tuple(map(np.concatenate, zip(*found)))
 
 

@@ -8,10 +8,11 @@ from functools import partial
 import numpy as np
 
 from adlake.llm.components import connected_components
-from adlake.llm.minhash import hash_minima, least_agreement, links_within, near_duplicates, signature_groups
+from adlake.llm.minhash import hash_minima, least_agreement, links_within, near_duplicates, signature_groups, without_near_duplicates
 from adlake.llm.passages import shared_windows, smallest_places
 from adlake.llm.repeats import without_repeats
 from adlake.llm.shingles import shingle_set
+from adlake.llm.words import words
 from corpus_pipeline import drop_near_duplicates
 
 SCHEMA = "doc_id long, text string, component_id string"  # the last name clashes with a result's
@@ -104,8 +105,26 @@ def test_links_within_large_components_join_what_one_comparison_would(spark):
         assert [found.get(1000 + i, 1000 + i) - 1000 for i in range(300)] == expected
 
 
+def test_long_words_that_a_polynomial_confuses_are_told_apart():
+    one = "a"
+    for _ in range(11):
+        one += one.translate(str.maketrans("ab", "ba"))
+    other = one.translate(str.maketrans("ab", "ba"))
+    hashes = words(f"{one} {other} {one.upper()}".encode())[2]
+    assert hashes[0] == hashes[2] != hashes[1]
+
+
+def test_dropping_keeps_all_columns_whatever_their_names(spark):
+    text = " ".join(f"w{i}" for i in range(40))
+    rows = [(i, text if i < 3 else None, i * 10, "x", "y") for i in range(5)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, row long, _row string, component_id string")
+    kept = without_near_duplicates(documents)
+    assert kept.columns == documents.columns and sorted(map(tuple, kept.collect())) == [rows[0], rows[3], rows[4]]
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).collect() == []
+    assert without_near_duplicates(spark.createDataFrame([], SCHEMA)).collect() == []
 
 
 def test_components_of_a_long_chain(spark):
