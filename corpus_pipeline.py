@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from adlake.llm.common import corpus_table, stored
 from adlake.llm.jobs import vocabulary
-from adlake.llm.minhash import near_duplicates
+from adlake.llm.minhash import without_near_duplicates
 from adlake.llm.mixing import mix_documents
 from adlake.llm.nbest import segment_documents
 from adlake.llm.personal_data import mask_personal_data
@@ -27,18 +27,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep exactly one row of each group of near-duplicates, the one with the smallest id.
-
-    Rows are told apart by a number of their own, as ids may be repeated or missing.
-    """
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), width=SHINGLE_WORDS)
-    groups = groups.select(F.col("doc_id").alias("_row"), "component_id")
-    members = stored(rows.select("_row", "doc_id").join(groups, "_row"), "members")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_row"))["_row"]
-    firsts = members.groupBy("component_id").agg(first.alias("_first"), F.count("_row").alias("n")).where("n > 1")
-    gone = members.join(stored(firsts, "firsts"), "component_id").where("_row != _first").select("_row")
-    return rows.join(gone, "_row", "left_anti").select(*docs.columns)
+    """Keep exactly one row of each group of near-duplicates, the one with the smallest id."""
+    return without_near_duplicates(docs, width=SHINGLE_WORDS)
 
 
 def mask_private(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
