@@ -43,23 +43,24 @@ def _parse(data: np.ndarray, length: int) -> Iterator[tuple[int, Fingerprints, n
         piece = data[at : at + PIECE + 2 * length]
         n = min(PIECE, len(data) - length + 1 - at)
         prints = Fingerprints(piece, _VALUES)
-        every = np.arange(len(piece) - TRIGGER + 1)
-        triggers = np.flatnonzero(prints.of(every, every + TRIGGER) % np.uint64(SPACING) == 0)
+        triggers = np.flatnonzero(prints.rolling(TRIGGER) < np.uint64(2**64 // SPACING))
         before = np.concatenate([[-1], triggers[:-1]])[: len(triggers)]
         found, reach = [], -1
         for after in (max(TRIGGER, int(share * length)) for share in SHARED):
             lows = np.maximum(before + 1, triggers + after - length)
             highs = np.minimum(triggers - reach - 1, n - 1)
             some = (lows <= highs) & (triggers + after <= len(piece))
-            found.append((lows[some], highs[some], prints.of(triggers[some], triggers[some] + after)))
+            found.append((lows[some], highs[some], triggers[some], triggers[some] + after))
             reach = length - after
-        lows, highs, first = map(np.concatenate, zip(*found))
+        lows, highs, starts, ends = map(np.concatenate, zip(*found))
         near = np.zeros(n + 1, np.int8)
         np.add.at(near, lows, 1)
         np.add.at(near, highs + 1, -1)
-        alone = np.flatnonzero(np.cumsum(near[:-1]) == 0)
-        first = np.concatenate([first, prints.of(alone, alone + length // 2)])
-        lows, highs = np.concatenate([lows, alone]), np.concatenate([highs, alone])
+        alone = np.flatnonzero(np.cumsum(near[:-1], dtype=np.int8) == 0)
+        if len(alone):
+            lows, highs = np.concatenate([lows, alone]), np.concatenate([highs, alone])
+            starts, ends = np.concatenate([starts, alone]), np.concatenate([ends, alone + length // 2])
+        first = prints.of(starts, ends)
         yield at, prints, lows, highs, first, prints.of(lows, highs + length)
 
 

@@ -41,11 +41,15 @@ class Fingerprints:
     def __init__(self, data: np.ndarray, values: np.ndarray):
         power, self._inverse = _power_tables(len(data) + 1)
         self._total = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(values[data] * power[: len(data)], out=self._total[1:])
+        np.cumsum(values.take(data) * power[: len(data)], out=self._total[1:])
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self._total[ends] - self._total[starts]) * self._inverse[starts])
 
+    def rolling(self, size: int) -> np.ndarray:
+        """Unmixed fingerprints of all ranges of ``size`` bytes; their high bits are the well spread ones."""
+        return (self._total[size:] - self._total[:-size]) * self._inverse[: len(self._total) - size]
+
 
 def _power_tables(n: int) -> list[np.ndarray]:
     """Powers of the base and of its inverse modulo 2**64, at least ``n`` of each."""
