@@ -59,50 +59,66 @@ def shows_quantiles(per_user: DataFrame, group: str, quantiles: Sequence[float]
     return out.select(group, "users", *[F.col("_q")[i].cast("bigint").alias(n) for i, n in enumerate(names)])
 
 
-#: Users that a summary for overlaps keeps at least, as a power of two. Estimates of shared users then have a
-#: standard error of 0.4 % of both groups' users together; smaller groups are kept whole, so they are exact.
+#: Users that a summary for overlaps keeps at most, give or take chance, as a power of two. Estimates of shared users
+#: then have a standard error of 0.4 % of both groups' users together; smaller groups are kept whole, so they are exact.
 OVERLAP_LG_K = 16
-#: Groups whose summaries meet in one task when overlaps are estimated.
-OVERLAP_BLOCK = 128
-#: The largest groups, whose pairs set the mark that all others have to reach.
-LARGEST_GROUPS = 32
+
+
+def _summarised(hashes: DataFrame, group: str, lg_k: int) -> DataFrame:
+    """One row per group with the smallest of its distinct ``_hash`` values, and the share of all values that they come from.
+
+    ``_share`` of a row is the share that its hash was chosen from; a group goes by its least.
+    """
+    place = F.expr("shiftrightunsigned(_hash, 1)") / F.lit(2.0**63)
+    least = hashes.groupBy(group).agg(F.min("_share").alias("_least"))
+    kept = hashes.join(least, group).where(place < F.col("_least")).select(group, "_hash", "_least").distinct()
+    sizes = kept.groupBy(group).agg((F.min("_least") * F.least(F.lit(1.0), F.lit(2.0**lg_k) / F.count("*"))).alias("share"))
+    text = F.array_join(F.collect_list(F.lpad(F.hex("_hash"), 16, "0")), "")
+    return kept.join(sizes, group).where(place < F.col("share")).groupBy(group).agg(F.unhex(text).alias("summary"), F.min("share").alias("share"))
 
 
 def user_summaries(df: DataFrame, group: str, user: str = "user_id", lg_k: int = OVERLAP_LG_K) -> DataFrame:
     """One summary of distinct users per group, of bounded size, from which shared users can be estimated.
 
-    Rows without a group count nowhere, and NULL is no user.
+    A summary holds the users' 8-byte hashes below a bound, and ``share`` is the part of all users that it stands for. The
+    same users are kept in every group. Rows without a group count nowhere, and NULL is no user.
     """
-    return df.where(F.col(group).isNotNull()).groupBy(group).agg(F.theta_sketch_agg(user, lg_k).alias("summary"))
+    users = df.where(F.col(group).isNotNull() & F.col(user).isNotNull()).select(group, F.xxhash64(user).alias("_hash")).distinct()
+    return _summarised(users.withColumn("_share", F.lit(1.0)), group, lg_k)
 
 
 def merged_summaries(pieces: DataFrame, group: str, lg_k: int = OVERLAP_LG_K) -> DataFrame:
     """The summaries of separately processed pieces, merged into one per group."""
-    return pieces.groupBy(group).agg(F.theta_union_agg("summary", lg_k).alias("summary"))
+    return _summarised(_members(pieces, group).select(group, F.expr("bigint(conv(_hash, 16, -10))").alias("_hash"), "_share"), group, lg_k)
+
+
+def _members(summaries: DataFrame, group: str) -> DataFrame:
+    """The hashes in each summary, one to a row, as hexadecimal text."""
+    return summaries.select(group, F.col("share").alias("_share"), F.expr("explode(regexp_extract_all(hex(summary), '.{16}', 0))").alias("_hash"))
 
 
-def _shared_users(summaries: DataFrame, group: str, blocks: int) -> DataFrame:
-    """Estimated shared users of every pair of groups. Groups are dealt into blocks, and each pair of blocks is a join key."""
-    dealt = summaries.withColumn("_own", F.pmod(F.xxhash64(group), F.lit(blocks)).cast("int"))
-    left = dealt.select(F.col("_own").alias("x"), F.explode(F.sequence("_own", F.lit(blocks - 1))).alias("y"), F.col(group).alias("a"), F.col("summary").alias("of_a"))
-    right = dealt.select(F.explode(F.sequence(F.lit(0), "_own")).alias("x"), F.col("_own").alias("y"), F.col(group).alias("b"), F.col("summary").alias("of_b"))
-    pairs = left.join(right, ["x", "y"]).where("x < y OR a < b")
-    shared = F.theta_sketch_estimate(F.theta_intersection("of_a", "of_b")).cast("double")
-    return pairs.select(F.least("a", "b").alias(f"{group}_a"), F.greatest("a", "b").alias(f"{group}_b"), shared.alias("shared_estimate"))
+def _shared_users(members: DataFrame, group: str) -> DataFrame:
+    """Estimated shared users of every pair of groups that share any. Only groups with a hash in common meet."""
+    a = members.select("_hash", F.col(group).alias(f"{group}_a"), F.col("_share").alias("_share_a"))
+    b = members.select("_hash", F.col(group).alias(f"{group}_b"), F.col("_share").alias("_share_b"))
+    pairs = a.join(b, "_hash").where(F.col(f"{group}_a") < F.col(f"{group}_b"))
+    shared = F.count("*") / F.min(F.least("_share_a", "_share_b"))
+    return pairs.groupBy(f"{group}_a", f"{group}_b").agg(shared.alias("shared_estimate"))
 
 
 def top_overlaps(summaries: DataFrame, group: str, size: int = 100) -> DataFrame:
     """The ``size`` pairs of groups that share the most users, from the rows of :func:`user_summaries`.
 
-    A pair shares no more users than its smaller group has. The pairs of the largest groups therefore set a mark,
-    and groups with fewer users than the mark are never paired. ``summaries`` is read several times. Pairs that
-    share nobody have no row; ties go by name.
+    A pair shares no more users than its smaller group has. One hash in sixteen finds pairs that probably share many;
+    what these share sets a mark, and groups with fewer users than the mark are never paired. So the work grows with the
+    users that large groups have in common, not with the number of pairs. ``summaries`` is read several times. Pairs
+    that share nobody have no row; ties go by name.
     """
     order = [F.desc("shared_estimate"), f"{group}_a", f"{group}_b"]
-    sized = summaries.withColumn("_users", F.theta_sketch_estimate("summary"))
-    largest = sized.orderBy(F.desc("_users"), group).limit(LARGEST_GROUPS)
-    first = _shared_users(largest, group, 1).orderBy(*order).limit(size).agg(F.count("*").alias("n"), F.min("shared_estimate").alias("least")).first()
+    likely = _shared_users(_members(summaries, group).where("_hash LIKE '%0'"), group).orderBy(*order).limit(size).collect()
+    named = summaries.where(F.col(group).isin(sorted({name for pair in likely for name in pair[:2]})))
+    first = _shared_users(_members(named, group), group).orderBy(*order).limit(size).agg(F.count("*").alias("n"), F.min("shared_estimate").alias("least")).first()
     mark = max(1.0, first.least) if first.n == size else 1.0
-    paired = sized.where(F.col("_users") >= mark)
-    found = _shared_users(paired, group, max(1, -(-paired.count() // OVERLAP_BLOCK))).where("shared_estimate > 0").orderBy(*order).limit(size)
+    paired = summaries.where(F.octet_length("summary") / 8 / F.col("share") >= mark)
+    found = _shared_users(_members(paired, group), group).orderBy(*order).limit(size)
     return found.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), f"{group}_a", f"{group}_b", "shared_estimate")

@@ -5,7 +5,7 @@ from itertools import combinations
 
 from pyspark.sql import functions as F
 
-from adlake.operators.sketches import merged_summaries, top_overlaps, user_summaries
+from adlake.operators.sketches import _members, _shared_users, merged_summaries, top_overlaps, user_summaries
 
 
 def test_small_groups_are_exact_and_merge(spark):
@@ -30,3 +30,9 @@ def test_large_groups_stay_within_two_percent(spark):
     found = {(r.part_a, r.part_b): r.shared_estimate for r in top_overlaps(summaries, "part").collect()}
     for pair, shared, either in ((("a", "b"), 300_000, 600_000), (("a", "c"), 10_000, 420_000), (("b", "c"), 30_000, 500_000)):
         assert abs(found[pair] - shared) <= 0.02 * either
+
+
+def test_only_groups_with_a_common_user_meet(spark):
+    ids = spark.range(3_000).select(F.explode(F.array(F.col("id"), F.col("id") - F.col("id") % 10)).alias("part"), F.col("id").cast("string").alias("user_id"))
+    summaries = user_summaries(ids.withColumn("part", F.format_string("p%04d", "part")), "part")
+    assert _shared_users(_members(summaries, "part"), "part").count() == 2_700
