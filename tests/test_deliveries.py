@@ -182,3 +182,10 @@ def test_only_a_truncating_write_is_tried_again(monkeypatch, mode, attempts):
         jdbc.reload_table(None, "installs", mode, url="jdbc:none:")
     assert len(calls) == attempts and calls[0] == {}
     assert calls[1:] == [{"batchsize": "1000", "numPartitions": "4"}] * (attempts - 1)
+
+
+def test_first_delivery_is_written_only_to_its_table(spark, scratch, monkeypatch):
+    monkeypatch.setattr(incremental, "written_once", lambda *_: pytest.fail("written twice"))
+    empty = TableStore(spark, scratch)
+    assert incremental.merge_into_fact(empty, shows(spark, *FIRST, FIRST[0]), "first", dt.date(2024, 6, 1)) == {"inserted": 3}
+    assert fact_of(empty) == stored(impressions_fact(shows(spark, *FIRST), dt.date(2024, 6, 1)))
