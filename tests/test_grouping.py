@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from adlake.plans import incremental, loads
+from adlake.plans.reports import repeated_rows
 from adlake.sources.tables import DATE, SHARES, TableStore, dated
 
 COLUMNS = ["banner_id", "campaign_id", "user_id", "event_timestamp", "placement", "device_type", "os", "geo", "is_clicked"]
@@ -22,6 +23,12 @@ def below_last_exchange(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString().split("Exchange")[-1]
 
 
+def test_repeated_rows_are_grouped_after_they_are_dealt_out(shows):
+    found = repeated_rows(shows, "shows")
+    assert "Aggregate" not in below_last_exchange(found)
+    assert found.first().asDict() == {"table_name": "shows", "rows": 203, "distinct_rows": 122, "repeated": 81, "max_copies": 2}
+
+
 def test_impressions_are_moved_once_to_be_cleaned_and_stored(spark, shows, scratch):
     fact = dated(loads.impressions_fact(shows, dt.date(2024, 6, 1)))
     plan = fact._jdf.queryExecution().executedPlan().toString()
