@@ -5,7 +5,9 @@ import datetime as dt
 import pytest
 
 from adlake.plans import incremental, loads
+from adlake.plans.refresh import stage_counts
 from adlake.plans.reports import repeated_rows
+from adlake.sources.raw import LOAD_SOURCES
 from adlake.sources.tables import DATE, SHARES, TableStore, dated
 
 COLUMNS = ["banner_id", "campaign_id", "user_id", "event_timestamp", "placement", "device_type", "os", "geo", "is_clicked"]
@@ -29,6 +31,13 @@ def test_repeated_rows_are_grouped_after_they_are_dealt_out(shows):
     assert found.first().asDict() == {"table_name": "shows", "rows": 203, "distinct_rows": 122, "repeated": 81, "max_copies": 2}
 
 
+def test_stages_are_counted_after_impressions_are_dealt_out(spark, shows):
+    other = spark.createDataFrame([], "user_id string, banner_id string, campaign_id string")
+    found = stage_counts({export: other for export in LOAD_SOURCES.values()} | {"banner_shows": shows}).where("table_name = 'fct_banners'")
+    assert "Aggregate" not in below_last_exchange(found)
+    assert {r.stage: r.rows for r in found.collect()} == {"read": 203, "with_user": 201, "deduplicated": 121}
+
+
 def test_impressions_are_moved_once_to_be_cleaned_and_stored(spark, shows, scratch):
     fact = dated(loads.impressions_fact(shows, dt.date(2024, 6, 1)))
     plan = fact._jdf.queryExecution().executedPlan().toString()
