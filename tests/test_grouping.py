@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from adlake.plans import incremental, loads
+from adlake.plans.planning import banner_users
 from adlake.plans.refresh import stage_counts
 from adlake.plans.reports import repeated_rows
 from adlake.sources.raw import LOAD_SOURCES
@@ -38,6 +39,12 @@ def test_stages_are_counted_after_impressions_are_dealt_out(spark, shows):
     assert {r.stage: r.rows for r in found.collect()} == {"read": 203, "with_user": 201, "deduplicated": 121}
 
 
+def test_clicks_of_banners_are_counted_after_impressions_are_dealt_out(shows):
+    found = banner_users(loads.impressions_columns(shows, ["campaign_id", "banner_id", "user_id", "is_clicked"]))
+    assert "Aggregate" not in below_last_exchange(found)
+    assert found.selectExpr("sum(n)").first()[0] == 121
+
+
 def test_impressions_are_moved_once_to_be_cleaned_and_stored(spark, shows, scratch):
     fact = dated(loads.impressions_fact(shows, dt.date(2024, 6, 1)))
     plan = fact._jdf.queryExecution().executedPlan().toString()
