@@ -62,3 +62,13 @@ def test_a_merge_moves_impressions_once(shows):
     plan = dated(incremental.merge_impressions(fact, fact))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
     assert "Aggregate" not in plan.split("Exchange hashpartitioning")[1]
+
+
+def test_impressions_are_sorted_once_to_be_cleaned_and_stored(spark, shows, scratch):
+    load = loads.impressions_load(shows, dt.date(2024, 6, 1))
+    assert load._jdf.queryExecution().executedPlan().toString().count(" Sort [") == 1
+    store = TableStore(spark, scratch)
+    rows = store.read(store.write("fct_banners", load, "load", dealt=True)).select("user_id", "_metadata.file_path", "_metadata.row_index").collect()
+    assert len(rows) == 121
+    stored = [(r.file_path, r.user_id) for r in sorted(rows, key=lambda r: (r.file_path, r.row_index))]
+    assert stored == sorted(stored)
