@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from adlake.operators.ordered import with_positions
 from adlake.plans import incremental, loads
 from adlake.plans.planning import banner_users
 from adlake.plans.refresh import stage_counts
@@ -72,3 +73,11 @@ def test_impressions_are_sorted_once_to_be_cleaned_and_stored(spark, shows, scra
     assert len(rows) == 121
     stored = [(r.file_path, r.user_id) for r in sorted(rows, key=lambda r: (r.file_path, r.row_index))]
     assert stored == sorted(stored)
+
+
+def test_rows_get_their_positions_where_they_are_read(spark, scratch):
+    spark.range(0, 100, numPartitions=3).write.parquet(f"{scratch}/rows")
+    numbered = with_positions(spark, f"{scratch}/rows", chunk_rows=10)
+    plan = numbered._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert sorted((r.position, r.id) for r in numbered.collect()) == [(i, i) for i in range(100)]
