@@ -189,3 +189,17 @@ def test_first_delivery_is_written_only_to_its_table(spark, scratch, monkeypatch
     empty = TableStore(spark, scratch)
     assert incremental.merge_into_fact(empty, shows(spark, *FIRST, FIRST[0]), "first", dt.date(2024, 6, 1)) == {"inserted": 3}
     assert fact_of(empty) == stored(impressions_fact(shows(spark, *FIRST), dt.date(2024, 6, 1)))
+
+
+def test_a_micro_batch_is_not_moved_before_it_is_merged(spark, store, monkeypatch):
+    plans, write = [], incremental.written_once
+
+    def noted(rows, name):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write(rows, name)
+
+    monkeypatch.setattr(incremental, "written_once", noted)
+    batch = shows(spark, *NEXT, ("B1", "U1", "2024-05-02 10:00:00", "0"), *NEXT)
+    assert incremental.merge_into_fact(store, batch, "batch", dt.date(2024, 6, 8), checked=False) == {"updated": 1, "inserted": 1}
+    assert len(plans) == 1 and "Exchange" not in plans[0]
+    assert store.read("fct_banners").where("is_clicked = 1").count() == 1
