@@ -7,12 +7,12 @@ import json
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adlake.operators.contract import TARGETS
 from adlake.plans.refresh import STAGED
-from adlake.sources.tables import Commit, TableStore
+from adlake.sources.tables import DATE, SHARE, Commit, TableStore, dealt_by_date
 
 #: Tables with a ``user_id``, and the time of their events.
 SUBSCRIBER_TABLES = {"fct_banners": "event_timestamp", "installs": "install_timestamp", "fct_actions": "session_start", "cd_user": None}
@@ -46,6 +46,20 @@ def ended_subscribers(users: DataFrame, before: dt.date | str) -> DataFrame:
     return users.groupBy("user_id").agg(F.min(ended).alias("_ended")).where("_ended").select("user_id")
 
 
+def remaining_impressions(rows: DataFrame, ended: DataFrame) -> DataFrame:
+    """Stored impressions without those of ended subscribers, dealt out and sorted as the fact is stored.
+
+    A join by user would move every impression to its user and then back to its date. Here only users and dates are joined. What
+    that finds marks the impressions that go, and meets them where they are dealt out to be stored.
+    """
+    marks = rows.select("user_id", DATE).join(ended, "user_id", "left_semi")
+    marks = marks.select("user_id", F.col(DATE).cast("timestamp_ntz").alias("event_timestamp"), F.lit(True).alias("_erased"))
+    marked = rows.withColumn("_erased", F.lit(False)).unionByName(marks, allowMissingColumns=True)
+    of_user = Window.partitionBy(DATE, "user_id", SHARE)
+    kept = dealt_by_date(marked).withColumn("_erased", F.max("_erased").over(of_user)).where("NOT _erased")
+    return kept.select(rows.columns).sortWithinPartitions(DATE, "user_id")
+
+
 def erase_subscribers(store: TableStore, before: dt.date | str) -> DataFrame:
     """Delete every stored row of subscribers whose contract ended before a date.
 
@@ -66,9 +80,10 @@ def erase_subscribers(store: TableStore, before: dt.date | str) -> DataFrame:
         current = states[table][-1]
         rows = store.read(current)
         users = rows.select("user_id").join(ended, "user_id", "left_semi").distinct().count()
-        after = current
+        after, by_date = current, table == "fct_banners"
         if users:
-            after = store.write(table, rows.join(ended, "user_id", "left_anti").select(rows.columns), _ERASURE)
+            left = remaining_impressions(rows, ended) if by_date else rows.join(ended, "user_id", "left_anti").select(rows.columns)
+            after = store.write(table, left, _ERASURE, dealt=by_date)
             written += [after, replace(after, table_name=STAGED + table)]
         report.append((table, current.rows, current.rows - after.rows, users, after.rows))
     if written:

@@ -9,6 +9,7 @@ from adlake.plans import incremental, loads
 from adlake.plans.planning import banner_users
 from adlake.plans.refresh import stage_counts
 from adlake.plans.reports import repeated_rows
+from adlake.plans.subscribers import remaining_impressions
 from adlake.sources.raw import LOAD_SOURCES
 from adlake.sources.tables import DATE, SHARES, TableStore, dated
 
@@ -81,3 +82,12 @@ def test_rows_get_their_positions_where_they_are_read(spark, scratch):
     plan = numbered._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
     assert sorted((r.position, r.id) for r in numbered.collect()) == [(i, i) for i in range(100)]
+
+
+def test_an_erasure_moves_whole_impressions_once(spark, shows):
+    fact = loads.impressions_load(shows, dt.date(2024, 6, 1)).localCheckpoint()
+    left = remaining_impressions(fact, spark.createDataFrame([("U1",), ("U2",), ("U77",)], "user_id string"))
+    moves = [line for line in left._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning(event_date" in line]
+    joins = left._jdf.queryExecution().optimizedPlan().toString().split("Join LeftSemi")
+    assert len(moves) == 1 and len(joins) == 2 and "placement" not in joins[1].split("LogicalRDD")[0]
+    assert sorted(map(str, left.collect())) == sorted(map(str, fact.where("user_id NOT IN ('U1', 'U2')").collect()))
