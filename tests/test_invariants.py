@@ -180,3 +180,12 @@ def test_pruned_fact_equals_projection(spark, data_dir):
     full = L.impressions_fact(raw)
     for cols in (["campaign_id", "is_clicked"], ["user_id", "event_timestamp"], ["campaign_id", "placement", "device_type", "is_clicked"], ["banner_id", "geo"]):
         assert _bag(L.impressions_columns(raw, cols)) == _bag(full.select(*cols)), cols
+
+
+def test_only_users_with_installs_have_their_impressions_cleaned_for_attribution(spark, data_dir, monkeypatch):
+    root, cleaned, clean = str(data_dir / "sf0.001"), [], L.impressions_columns
+    monkeypatch.setattr(L, "impressions_columns", lambda raw, columns: cleaned.append(raw) or clean(raw, columns))
+    jobs.install_last_touch(spark, root)
+    users = {r.user_id for r in jobs.installs_fact(spark, root).select("user_id").collect()}
+    shown = {r.user_id for r in cleaned[0].select("user_id").collect()}
+    assert shown and shown <= users
