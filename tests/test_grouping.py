@@ -6,7 +6,7 @@ import pytest
 
 from adlake.operators.ordered import with_positions
 from adlake.plans import incremental, loads
-from adlake.plans.planning import banner_users
+from adlake.plans.planning import banner_click_test, banner_users
 from adlake.plans.refresh import stage_counts
 from adlake.plans.reports import repeated_rows
 from adlake.plans.subscribers import remaining_impressions
@@ -47,6 +47,13 @@ def test_clicks_of_banners_are_counted_after_impressions_are_dealt_out(shows):
     assert found.selectExpr("sum(n)").first()[0] == 121
 
 
+def test_users_of_banners_are_read_once(shows):
+    fact = loads.impressions_columns(shows, ["campaign_id", "banner_id", "user_id", "is_clicked"])
+    tested = banner_click_test(banner_users(fact), least_users=1)
+    assert tested._jdf.queryExecution().executedPlan().toString().count("Scan") == 1
+    assert {(r.banner_id, r.impressions, r.clicks) for r in tested.collect()} == {("B0", 40, 20), ("B1", 41, 20), ("B2", 40, 20)}
+
+
 def test_impressions_are_moved_once_to_be_cleaned_and_stored(spark, shows, scratch):
     fact = dated(loads.impressions_fact(shows, dt.date(2024, 6, 1)))
     plan = fact._jdf.queryExecution().executedPlan().toString()
