@@ -151,6 +151,14 @@ def test_rolling_reach_counts_users_of_the_last_days(spark, exports):
     assert reached == expected
 
 
+@pytest.mark.parametrize("job", [jobs.hourly_clicks_stream])
+def test_counts_store_only_what_they_need_of_impressions(spark, exports, monkeypatch, job):
+    stored, write = set(), TableStore.write
+    monkeypatch.setattr(TableStore, "write", lambda store, table, rows, *args, **named: stored.update(rows.columns) or write(store, table, rows, *args, **named))
+    job(spark, exports())
+    assert {"campaign_id", "user_id"} <= stored and not {"placement", "device_type", "os", "geo"} & stored
+
+
 @pytest.mark.parametrize("stopped", [False, True])
 def test_erasure_leaves_no_row_in_any_version(spark, exports, scratch, monkeypatch, stopped):
     users = ROWS["app_users"] + [("U1", "vip", None, None, "2024-05-01"), ("U3 ", None, None, None, None)]
