@@ -28,13 +28,13 @@ def rolling_reach(sketches: DataFrame, group: str, date: str, days: dict[str, in
 
     ``days`` names the result's columns and how many days each looks back, its own date included. A group has a
     row for every date from ``first`` to ``last`` on which its longest look back finds a sketch. Rows without a date
-    count nowhere. A group's sketches are merged in order of their dates, at most one for each day.
+    count nowhere. A group's sketches are moved once, and merged in order of their dates, at most one for each day.
     """
     longest = max(days.values())
     known = sketches.where(F.col(date).isNotNull()).select(group, date, "sketch")
     reached = known.select(group, F.explode(F.sequence(date, F.date_add(date, longest - 1))).alias(date)).distinct()
     every = known.unionByName(reached.withColumn("sketch", F.lit(None).cast("binary")))
-    daily = every.groupBy(group, date).agg(F.first("sketch", ignorenulls=True).alias("sketch"))
+    daily = every.repartition(group).groupBy(group, date).agg(F.first("sketch", ignorenulls=True).alias("sketch"))
     day = F.datediff(F.col(date), F.lit("1970-01-01"))
     merged = {
         name: F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("sketch").over(Window.partitionBy(group).orderBy(day).rangeBetween(1 - n, 0))), F.lit(0))

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from adlake import jobs
-from adlake.operators.contract import TARGETS, UnknownColumn, to_target
+from adlake.operators.contract import TARGETS, LoadRejected, UnknownColumn, to_target
 from adlake.plans.subscribers import SUBSCRIBER_TABLES
 from adlake.session import fresh_location
 from adlake.sources.delimited import read_delimited, write_delimited
@@ -151,7 +151,7 @@ def test_rolling_reach_counts_users_of_the_last_days(spark, exports):
     assert reached == expected
 
 
-@pytest.mark.parametrize("job", [jobs.hourly_clicks_stream])
+@pytest.mark.parametrize("job", [jobs.hourly_clicks_stream, jobs.rolling_reach])
 def test_counts_store_only_what_they_need_of_impressions(spark, exports, monkeypatch, job):
     stored, write = set(), TableStore.write
     monkeypatch.setattr(TableStore, "write", lambda store, table, rows, *args, **named: stored.update(rows.columns) or write(store, table, rows, *args, **named))
@@ -159,6 +159,13 @@ def test_counts_store_only_what_they_need_of_impressions(spark, exports, monkeyp
     assert {"campaign_id", "user_id"} <= stored and not {"placement", "device_type", "os", "geo"} & stored
 
 
+def test_rolling_reach_rejects_text_that_the_fact_cannot_hold(spark, exports):
+    # Text over its limit, made up for the test.
+    long = ("B1", "C1", "U1", "2024-03-01 10:00:00", "p" * 101, "phone", "ios", "77", "0")
+    with pytest.raises(LoadRejected, match="placement length"):
+        jobs.rolling_reach(spark, exports(banner_shows=[long]))
+
+
 @pytest.mark.parametrize("stopped", [False, True])
 def test_erasure_leaves_no_row_in_any_version(spark, exports, scratch, monkeypatch, stopped):
     users = ROWS["app_users"] + [("U1", "vip", None, None, "2024-05-01"), ("U3 ", None, None, None, None)]
