@@ -151,7 +151,7 @@ def test_rolling_reach_counts_users_of_the_last_days(spark, exports):
     assert reached == expected
 
 
-@pytest.mark.parametrize("job", [jobs.hourly_clicks_stream, jobs.rolling_reach])
+@pytest.mark.parametrize("job", [jobs.hourly_clicks_stream, jobs.campaign_counters_stream, jobs.rolling_reach])
 def test_counts_store_only_what_they_need_of_impressions(spark, exports, monkeypatch, job):
     stored, write = set(), TableStore.write
     monkeypatch.setattr(TableStore, "write", lambda store, table, rows, *args, **named: stored.update(rows.columns) or write(store, table, rows, *args, **named))
